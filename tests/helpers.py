@@ -37,7 +37,7 @@ def norm(v):
             v = v.replace(tzinfo=dt.timezone.utc)
         return v.astimezone(dt.timezone.utc).isoformat()
     if isinstance(v, dict):
-        return tuple(sorted((k, norm(x)) for k, x in v.items()))
+        return tuple(norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if hasattr(v, "asDict"):
