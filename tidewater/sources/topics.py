@@ -101,3 +101,8 @@ def encode_records(df: DataFrame, cols: list[str]) -> Column:
     record gives null bytes."""
     record = F.struct(*[F.col(c) for c in cols])
     return utf8_bytes(F.to_json(record))
+
+
+def assign_all(records: DataFrame, topic: str) -> DataFrame:
+    """Every partition of one topic."""
+    return records.where(F.col("topic") == topic)
