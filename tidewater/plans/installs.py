@@ -411,3 +411,23 @@ SELECT 'country_codes' AS topic, CAST(NULL AS BLOB) AS key, encode(country) AS v
        CAST(NULL AS INTEGER) AS partition
 FROM (SELECT {NORMALIZED_COUNTRY_SQL} AS country FROM install_status) WHERE country IS NOT NULL
 """
+
+
+# ---------------------------------------------------------------- catalog
+
+def catalog_create_load(spark: SparkSession, folder: str, database: str = "apps",
+                        table: str = "install_status_orc", runs: int = 2) -> DataFrame:
+    """Create the database and the commented ORC install table when absent, then
+    append the install file; each of ``runs`` runs does both, so rows accumulate.
+    Returns the table's content."""
+    from tidewater.sources.catalog import INSTALL_COLUMNS, append_rows, create_database, create_table
+
+    location = run_dir(spark, "catalog")
+    for _ in range(runs):
+        create_database(spark, database, location)
+        create_table(spark, database, table, INSTALL_COLUMNS, comment="app install status records")
+        append_rows(installs(spark, folder).select(*[c for c, _, _ in INSTALL_COLUMNS]), database, table)
+    return spark.table(f"`{database}`.`{table}`")
+
+
+CATALOG_CREATE_LOAD_SQL = "SELECT * FROM install_status UNION ALL SELECT * FROM install_status"
