@@ -1,46 +1,16 @@
-import os
 
-import pandas as pd
 import pytest
 
 from tests.helpers import assert_same_rows, duck_rows, spark_rows
 from tidewater.plans import streams as s
-from tidewater.plans.installs import DICTIONARY_SQL
-
-TOKENS_SQL = """
-tok AS (
-  SELECT topic, partition, "offset", CAST(generate_subscripts(t, 1) - 1 AS INTEGER) AS pos, unnest(t) AS code
-  FROM (SELECT topic, partition, "offset",
-               CASE WHEN decode(value) = '' THEN ['']
-                    WHEN rtrim(decode(value), ' ') = '' THEN []::VARCHAR[]
-                    ELSE string_split(rtrim(decode(value), ' '), ' ') END AS t
-        FROM topic_records WHERE topic = '{topic}' AND value IS NOT NULL))"""
-
-ENRICH_SQL = f"""WITH {DICTIONARY_SQL}, {TOKENS_SQL.format(topic='country_codes')}
-SELECT tok.*, dict.name FROM tok LEFT JOIN dict ON tok.code = dict.code"""
-
-METRICS_SQL = f"""WITH {DICTIONARY_SQL}, {TOKENS_SQL.format(topic='country_codes')}
-SELECT CAST(count(*) FILTER (WHERE dict.code IS NOT NULL) AS BIGINT) AS hits,
-       CAST(count(*) FILTER (WHERE dict.code IS NULL) AS BIGINT) AS misses
-FROM tok LEFT JOIN dict ON tok.code = dict.code"""
-
-HOURLY_SQL = f"""WITH {TOKENS_SQL.format(topic='text_lines')}
-SELECT strftime(timezone('UTC', r.timestamp), '%Y%m%d%H') AS hour, tok.code AS word, count(*) AS n
-FROM tok JOIN topic_records r USING (topic, partition, "offset") GROUP BY 1, 2"""
-
-RECORDS_SQL = """SELECT topic, partition, "offset", decode(value) AS value FROM topic_records
-WHERE topic = 'country_codes' AND partition BETWEEN {lo} AND {hi}"""
-
-INGEST_SQL = """SELECT path, line_no, line FROM log_lines
-WHERE path LIKE '%.txt' AND modified >= TIMESTAMPTZ '2026-03-16 00:00:00+00' - INTERVAL 2592000 SECOND"""
 
 PAIRS = [
-    (s.stream_enrich_refresh, ENRICH_SQL),
-    (s.stream_match_metrics, METRICS_SQL),
-    (s.stream_hourly_sink, HOURLY_SQL),
-    (s.stream_resume, RECORDS_SQL.format(lo=-2147483648, hi=2147483647)),
-    (s.stream_union, RECORDS_SQL.format(lo=0, hi=17)),
-    (s.stream_files_ingest, INGEST_SQL),
+    (s.stream_enrich_refresh, s.STREAM_ENRICH_REFRESH_SQL),
+    (s.stream_match_metrics, s.STREAM_MATCH_METRICS_SQL),
+    (s.stream_hourly_sink, s.STREAM_HOURLY_SINK_SQL),
+    (s.stream_resume, s.STREAM_RESUME_SQL),
+    (s.stream_union, s.STREAM_UNION_SQL),
+    (s.stream_files_ingest, s.STREAM_FILES_INGEST_SQL),
 ]
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.plans.dictionaries import load_dictionary
+from tidewater.plans.installs import DICTIONARY_SQL
 from tidewater.session import run_dir
 from tidewater.sources.tables import read_table, table_path
 from tidewater.sources.topics import assign, assign_all
@@ -96,3 +97,35 @@ def stream_files_ingest(spark: SparkSession, folder: str,
     run_available(taken, keyed_batches(f"{work}/out", lambda b, i: b.select("path", "line_no", "line")),
                   f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/out").select("path", "line_no", "line")
+
+
+# Tokens of one topic's non-null values in SQL, numbered from 0.
+_TOKENS_SQL = """
+tok AS (
+  SELECT topic, partition, "offset", CAST(generate_subscripts(t, 1) - 1 AS INTEGER) AS pos, unnest(t) AS code
+  FROM (SELECT topic, partition, "offset",
+               CASE WHEN decode(value) = '' THEN ['']
+                    WHEN rtrim(decode(value), ' ') = '' THEN []::VARCHAR[]
+                    ELSE string_split(rtrim(decode(value), ' '), ' ') END AS t
+        FROM topic_records WHERE topic = '{topic}' AND value IS NOT NULL))"""
+
+STREAM_ENRICH_REFRESH_SQL = f"""WITH {DICTIONARY_SQL}, {_TOKENS_SQL.format(topic='country_codes')}
+SELECT tok.*, dict.name FROM tok LEFT JOIN dict ON tok.code = dict.code"""
+
+STREAM_MATCH_METRICS_SQL = f"""WITH {DICTIONARY_SQL}, {_TOKENS_SQL.format(topic='country_codes')}
+SELECT CAST(count(*) FILTER (WHERE dict.code IS NOT NULL) AS BIGINT) AS hits,
+       CAST(count(*) FILTER (WHERE dict.code IS NULL) AS BIGINT) AS misses
+FROM tok LEFT JOIN dict ON tok.code = dict.code"""
+
+STREAM_HOURLY_SINK_SQL = f"""WITH {_TOKENS_SQL.format(topic='text_lines')}
+SELECT strftime(timezone('UTC', r.timestamp), '%Y%m%d%H') AS hour, tok.code AS word, count(*) AS n
+FROM tok JOIN topic_records r USING (topic, partition, "offset") GROUP BY 1, 2"""
+
+STREAM_RESUME_SQL = """SELECT topic, partition, "offset", decode(value) AS value FROM topic_records
+WHERE topic = 'country_codes'"""
+
+STREAM_UNION_SQL = """SELECT topic, partition, "offset", decode(value) AS value FROM topic_records
+WHERE topic = 'country_codes' AND partition BETWEEN 0 AND 17"""
+
+STREAM_FILES_INGEST_SQL = """SELECT path, line_no, line FROM log_lines
+WHERE path LIKE '%.txt' AND modified >= TIMESTAMPTZ '2026-03-16 00:00:00+00' - INTERVAL 2592000 SECOND"""
