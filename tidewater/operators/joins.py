@@ -15,8 +15,10 @@ def sized_broadcast(side: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     ``max_rows`` rows; otherwise returned unmarked so the planner shuffles it.
 
     Use it on lookup sides whose source is small but not fixed (dictionaries,
-    per-partition summaries). The count reads only that side.
+    per-partition summaries). The side is persisted before it is counted, so the
+    count computes it once and the join reuses those rows.
     """
+    side = side.persist()
     if side.count() <= max_rows:
         return F.broadcast(side)
     return side
