@@ -20,3 +20,12 @@ def stable_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns])
     u = F.pmod(h, F.lit(1 << 53)).cast("double") / F.lit(float(1 << 53))
     return df.where(u < F.lit(float(fraction)))
+
+
+def sample_rows(df: DataFrame, fraction: float, seed: int, with_replacement: bool = False) -> DataFrame:
+    """Seeded sample. Without replacement the layout-independent ``stable_sample`` is
+    used; with replacement each row is repeated a Poisson(``fraction``) number of
+    times by Spark's own sampler, which depends on the partitioning."""
+    if not with_replacement:
+        return stable_sample(df, fraction, seed)
+    return df.sample(withReplacement=True, fraction=fraction, seed=seed)

@@ -29,6 +29,20 @@ def read_orc_declared(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     return read_declared(spark.read.orc(path), ddl)
 
 
+def read_json_lines(spark: SparkSession, path, schema: str | None = None) -> DataFrame:
+    """JSON-lines files, with a declared schema or one inferred from the data. Lines
+    that do not parse are kept as rows of nulls (permissive mode)."""
+    reader = spark.read.option("mode", "PERMISSIVE")
+    if schema:
+        reader = reader.schema(schema)
+    return reader.json(path)
+
+
+def read_orc(spark: SparkSession, path) -> DataFrame:
+    """ORC files under the schema stored in the files."""
+    return spark.read.orc(path)
+
+
 def read_text(spark: SparkSession, path, line_col: str = "line") -> DataFrame:
     """One row per line of a text file or folder."""
     return spark.read.text(path).withColumnRenamed("value", line_col)
