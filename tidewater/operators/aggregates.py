@@ -118,3 +118,27 @@ def collect_sorted(value: Column, keep_nulls: bool = False) -> Column:
         wrapped = F.sort_array(F.collect_list(F.struct(value.alias("v"))))
         return F.transform(wrapped, lambda s: s["v"])
     return F.sort_array(F.collect_list(value))
+
+
+def counted_values(df: DataFrame, keys: list[str], value: str, count_col: str = "__w") -> DataFrame:
+    """Occurrences of each (key, value), combined map-side: a key repeated millions
+    of times with a few distinct values leaves each task as a few rows."""
+    return df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias(count_col))
+
+
+def expand_sorted(pairs: Column) -> Column:
+    """From an array of ``(v, w)`` structs, the ascending list of values with each
+    value repeated ``w`` times (null values first)."""
+    ordered = F.sort_array(pairs)
+    return F.flatten(F.transform(ordered, lambda p: F.array_repeat(p["v"], p["w"].cast("int"))))
+
+
+def sorted_multiset(df: DataFrame, keys: list[str], value: str, out: str, count_out: str | None = None) -> DataFrame:
+    """Per key, every value in ascending order with repeats (nulls kept, first), and
+    optionally the number of rows. Built from per-(key, value) counts, so only the
+    distinct values of a key - not all its rows - meet in one task."""
+    counted = counted_values(df, keys, value)
+    aggs = [expand_sorted(F.collect_list(F.struct(F.col(value).alias("v"), F.col("__w").alias("w")))).alias(out)]
+    if count_out:
+        aggs.append(F.sum("__w").alias(count_out))
+    return counted.groupBy(*keys).agg(*aggs)

@@ -71,20 +71,22 @@ def cogroup(left: DataFrame, right: DataFrame, key: str, left_value: str, right_
             left_name: str, right_name: str) -> DataFrame:
     """For each key on either side, the sorted value lists of both sides.
 
-    Both sides are tagged and unioned, so the whole operator is one shuffle on the
-    key. An absent side gives an empty array, never null; null values are dropped.
+    Each side is first reduced to counts per (key, value), combined map-side, so a
+    key with very many rows but few distinct values sends only those few rows to
+    the reducer. The two count tables are tagged, unioned and grouped once on the
+    key; the lists are expanded from the counts. An absent side gives an empty
+    array, never null; null values are dropped.
     """
-    tagged = left.select(
-        F.col(key).alias(key), F.lit(0).alias("__side"),
-        F.col(left_value).cast("string").alias("__l"), F.lit(None).alias("__r"),
-    ).unionByName(
-        right.select(
-            F.col(key).alias(key), F.lit(1).alias("__side"),
-            F.lit(None).cast("string").alias("__l"), F.col(right_value).alias("__r"),
-        ),
-        allowMissingColumns=False,
-    )
-    return tagged.groupBy(key).agg(
-        F.sort_array(F.collect_list("__l")).alias(left_name),
-        F.sort_array(F.collect_list("__r")).alias(right_name),
+    from tidewater.operators.aggregates import expand_sorted
+
+    def counted(df: DataFrame, value: str) -> DataFrame:
+        kept = df.where(F.col(value).isNotNull())
+        pairs = kept.groupBy(key, F.col(value).alias("v")).agg(F.count(F.lit(1)).alias("w"))
+        return pairs.select(key, F.struct("v", "w").alias("pair"))
+
+    lt = counted(left, left_value).select(key, F.col("pair").alias("__l"), F.lit(None).alias("__r"))
+    rt = counted(right, right_value).select(key, F.lit(None).alias("__l"), F.col("pair").alias("__r"))
+    return lt.unionByName(rt).groupBy(key).agg(
+        expand_sorted(F.collect_list("__l")).alias(left_name),
+        expand_sorted(F.collect_list("__r")).alias(right_name),
     )

@@ -57,11 +57,10 @@ FROM k
 
 
 def priorities_per_digest(spark: SparkSession, folder: str) -> DataFrame:
-    """Every queue priority per digest, ascending with nulls first, and the row count."""
-    return seed_queue(spark, folder).groupBy("md5").agg(
-        agg.collect_sorted(F.col("priority"), keep_nulls=True).alias("priorities"),
-        F.count(F.lit(1)).alias("n"),
-    )
+    """Every queue priority per digest, ascending with nulls first, and the row
+    count. Priorities are counted per (digest, priority) before the lists are
+    built, so a digest queued very often stays a few rows in the shuffle."""
+    return agg.sorted_multiset(seed_queue(spark, folder), ["md5"], "priority", "priorities", "n")
 
 
 PRIORITIES_PER_DIGEST_SQL = """
