@@ -11,6 +11,7 @@ PAIRS = [
     (s.stream_resume, s.STREAM_RESUME_SQL),
     (s.stream_union, s.STREAM_UNION_SQL),
     (s.stream_files_ingest, s.STREAM_FILES_INGEST_SQL),
+    (s.stream_cogroup, s.STREAM_COGROUP_SQL),
 ]
 
 

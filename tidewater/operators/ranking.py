@@ -37,11 +37,12 @@ def global_positions(df: DataFrame, order: list[Column], pos_col: str = "pos") -
     same layout. Per-partition counts - one row per partition, so their size is
     bounded by the partition count - give each partition its starting offset.
     """
-    ordered = (
+    from tidewater.operators.layout import checkpoint_result
+
+    ordered = checkpoint_result(
         df.orderBy(*order)
         .withColumn("__pid", F.spark_partition_id())
         .withColumn("__mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
     counts = ordered.groupBy("__pid").agg(F.count("*").alias("__n"))
     offsets = counts.select(

@@ -129,3 +129,36 @@ WHERE topic = 'country_codes' AND partition BETWEEN 0 AND 17"""
 
 STREAM_FILES_INGEST_SQL = """SELECT path, line_no, line FROM log_lines
 WHERE path LIKE '%.txt' AND modified >= TIMESTAMPTZ '2026-03-16 00:00:00+00' - INTERVAL 2592000 SECOND"""
+
+
+def stream_cogroup(spark: SparkSession, folder: str) -> DataFrame:
+    """Per micro-batch cogroup of the space-separated dictionary lines (``.conf``
+    files) that arrive in the batch with the batch's word counts over landed
+    lines: per code or word, the names and the counts seen in that batch."""
+    work = run_dir(spark, "stream_cogroup")
+    dict_schema = read_table(spark, folder, "dict_lines").schema
+    log_schema = read_table(spark, folder, "log_lines").schema
+    dictionary = stream_files(spark, table_path(folder, "dict_lines"), dict_schema).where(
+        F.col("path").endswith(".conf")).select(F.col("line").alias("value"))
+    text = stream_files(spark, table_path(folder, "log_lines"), log_schema).select(F.col("line").alias("value"))
+    jobs.cogroup_dictionary_with_words(spark, dictionary, text, f"{work}/out", f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/out").select("batch", "key", "names", "counts")
+
+
+STREAM_COGROUP_SQL = """
+WITH entries AS (
+  SELECT f[1] AS key, f[2] AS name FROM (
+    SELECT string_split(line, ' ') AS f FROM dict_lines WHERE path LIKE '%.conf')
+  WHERE len(f) >= 2 AND f[1] <> ''),
+words AS (
+  SELECT unnest(CASE WHEN line = '' THEN ['']
+                     WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[]
+                     ELSE string_split(rtrim(line, ' '), ' ') END) AS key
+  FROM log_lines),
+counts AS (SELECT key, count(*) AS n FROM words GROUP BY key),
+keys AS (SELECT key FROM entries UNION SELECT key FROM counts)
+SELECT 0 AS batch, k.key,
+       coalesce((SELECT list(name ORDER BY name) FROM entries e WHERE e.key = k.key AND name IS NOT NULL), []) AS names,
+       coalesce((SELECT list(n) FROM counts c WHERE c.key = k.key), []) AS counts
+FROM keys k
+"""

@@ -37,17 +37,17 @@ def build_session(master: str = "local[*]", app_name: str = "tidewater",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
-    It is read from the session setting ``spark.checkpoint.dir``. Only when that is
-    unset (a local session, as in tests) is a fresh local folder made and recorded
-    in the session, so later calls in the same session share it.
+    It is read from the session setting ``spark.checkpoint.dir`` (or the checkpoint
+    folder already set on the context). Only when neither is set (a local session,
+    as in tests) is a fresh local folder made and set as the context's checkpoint
+    folder, so later calls in the same session find it again.
     """
-    base = spark.conf.get(CHECKPOINT_CONF, None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    base = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not base:
         base = tempfile.mkdtemp(prefix="tidewater-")
-        spark.conf.set(CHECKPOINT_CONF, base)
-    spark.sparkContext.setCheckpointDir(base)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(base)
     return base.rstrip("/")
 
 
