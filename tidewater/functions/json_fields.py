@@ -20,23 +20,6 @@ from pyspark.sql.functions import pandas_udf
 from tidewater.functions._cols import as_col
 
 
-def _reject_constant(name):
-    raise ValueError(f"not JSON: {name}")
-
-
-def _decode(line):
-    if line is None:
-        return False, None
-    try:
-        return True, json.loads(line, parse_constant=_reject_constant)
-    except (ValueError, RecursionError):
-        return False, None
-
-
-def _compact(value) -> str:
-    return json.dumps(value, ensure_ascii=False, separators=(",", ":"))
-
-
 def json_fields(line, strings=(), texts=(), string_lists=()) -> Column:
     """A struct describing one JSON line.
 
@@ -55,17 +38,33 @@ def json_fields(line, strings=(), texts=(), string_lists=()) -> Column:
     fields += [f"`{n}` array<string>" for n in string_lists]
     schema = "struct<" + ", ".join(f.replace(" ", ":", 1) for f in fields) + ">"
 
+    # The batch function and its helpers are closures, so they travel to the
+    # Python workers by value; workers need only the standard library and pandas.
+    def reject_constant(name):
+        raise ValueError(f"not JSON: {name}")
+
+    def decode(line):
+        if line is None:
+            return False, None
+        try:
+            return True, json.loads(line, parse_constant=reject_constant)
+        except (ValueError, RecursionError):
+            return False, None
+
+    def compact(value) -> str:
+        return json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+
     def probe(lines: pd.Series) -> pd.DataFrame:
         rows = []
         for line in lines:
-            ok, value = _decode(line)
+            ok, value = decode(line)
             obj = value if ok and isinstance(value, dict) else None
             row = [ok, obj is not None, sorted(obj) if obj is not None else None]
             for n in strings:
                 v = obj.get(n) if obj is not None else None
                 row.append(v if isinstance(v, str) else None)
             for n in texts:
-                row.append(_compact(obj[n]) if obj is not None and n in obj else None)
+                row.append(compact(obj[n]) if obj is not None and n in obj else None)
             for n in string_lists:
                 v = obj.get(n) if obj is not None else None
                 row.append([e if isinstance(e, str) else None for e in v] if isinstance(v, list) else None)

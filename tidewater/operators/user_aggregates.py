@@ -11,19 +11,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 
-def _mean_of_partials(s: pd.Series, n: pd.Series) -> float | None:
-    total = sum((Decimal(x) for x in s.dropna()), Decimal(0))
-    count = int(n.fillna(0).sum())
-    return float(total) / count if count else None
-
-
 def register_mean_of_partials(spark: SparkSession, name: str = "mean_of_partials"):
     """Register ``name(partial_sum, partial_count)``: an aggregate that merges exact
     partial sums and counts into a double mean (null when the count is 0).
 
     Feed it partials computed by native aggregates (see ``mean_age_by_city``), so
     each group it sees has at most one row per slice."""
-    udf = pandas_udf(_mean_of_partials, "double")
+
+    def mean_of_partials(s: pd.Series, n: pd.Series) -> float | None:
+        total = sum((Decimal(x) for x in s.dropna()), Decimal(0))
+        count = int(n.fillna(0).sum())
+        return float(total) / count if count else None
+
+    udf = pandas_udf(mean_of_partials, "double")
     spark.udf.register(name, udf)
     return udf
 

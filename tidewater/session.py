@@ -14,7 +14,8 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def build_session(master: str = "local[*]", app_name: str = "tidewater",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
     """A session with the settings the jobs assume: UTC clock, adaptive execution
-    (partition coalescing and skew-join splitting) and no web UI."""
+    (partition coalescing, skew-join splitting, broadcast of sides measured small
+    at run time) and no web UI."""
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -23,6 +24,10 @@ def build_session(master: str = "local[*]", app_name: str = "tidewater",
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        # broadcast only on a checked hint or on sizes measured at run time, never on
+        # estimates from file sizes
+        .config("spark.sql.autoBroadcastJoinThreshold", "-1")
+        .config("spark.sql.adaptive.autoBroadcastJoinThreshold", "32MB")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
