@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.codec import bytes_int, bytes_long, long_bytes, low_bytes, utf8_bytes, utf8_text
 from tidewater.functions.text import contains_text, tab_join
-from tidewater.operators import aggregates as agg
 from tidewater.operators.ranking import top_k
 from tidewater.sources.tables import read_table
 from tidewater.sources.topics import encode_records

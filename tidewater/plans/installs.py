@@ -6,7 +6,6 @@ holds the raw lines of the country code-to-name dictionary files.
 
 from __future__ import annotations
 
-import json
 import logging
 
 from pyspark.sql import DataFrame, SparkSession

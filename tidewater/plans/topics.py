@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.text import split_words
 from tidewater.functions.time import hour_bucket
-from tidewater.operators.joins import sized_broadcast
 from tidewater.operators.layout import bucket_by_key
 from tidewater.session import run_dir
 from tidewater.sources import topics as tp
