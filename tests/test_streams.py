@@ -41,3 +41,29 @@ def test_lookup_reloads_when_stale_or_empty(spark):
     lookup.current()          # 10 s old: reload
     assert loads == [0.0, 1.0, 11.0]
     assert lookup.rows == 1
+
+
+def test_hourly_sink_layout_and_replay(spark, tmp_path):
+    import datetime as dt
+    import os
+
+    from tidewater.sources.topics import RECORD_SCHEMA
+    from tidewater.streaming.jobs import hourly_word_lines, read_hourly_word_lines
+    from tidewater.streaming.runner import stream_files
+
+    landing = str(tmp_path / "landing")
+    t1, t2 = dt.datetime(2026, 3, 2, 1, 5), dt.datetime(2026, 3, 2, 2, 5)
+    rows = [(None, b"a b a", "t", 0, 1, t1, 0), (None, b"a\tx ", "t", 0, 2, t2, 0), (None, None, "t", 0, 3, t2, 0)]
+    spark.createDataFrame(rows, RECORD_SCHEMA).coalesce(1).write.parquet(landing + "/f1")
+    out = str(tmp_path / "out")
+    stream = stream_files(spark, landing + "/*", spark.createDataFrame([], RECORD_SCHEMA).schema)
+    hourly_word_lines(spark, stream, out, str(tmp_path / "ck"))
+    hours = sorted(d for d in os.listdir(out) if d.startswith("hour="))
+    assert hours == ["hour=2026030201", "hour=2026030202"]
+    for h in hours:
+        batch_dirs = os.listdir(os.path.join(out, h))
+        assert batch_dirs == ["batch=0"]
+        files = [f for f in os.listdir(os.path.join(out, h, "batch=0")) if f.endswith(".txt")]
+        assert len(files) == 1
+    got = {(r.hour, r.word): r.n for r in read_hourly_word_lines(spark, out).collect()}
+    assert got == {("2026030201", "a"): 2, ("2026030201", "b"): 1, ("2026030202", "a\tx"): 1}
