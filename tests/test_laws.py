@@ -158,3 +158,23 @@ def test_fold_strings_example(spark):
                                "k string, b string, o int, v string")
     got = seeded_fold_strings(df, F.col("k"), F.col("b"), F.col("o"), F.col("v"), "#", ",").collect()
     assert got[0].folded == "#xy,#z"
+
+
+def test_emptiness_by_kind(spark):
+    from tidewater.functions.text import is_empty
+
+    df = spark.createDataFrame(
+        [(None, None, None), ("", [], {}), (" \t", ["a"], {"k": 1}), ("x", None, {"k": 2})],
+        "s string, a array<string>, m map<string,int>")
+    got = [tuple(r) for r in df.select(is_empty("s"), is_empty("a", "array"), is_empty("m", "map")).collect()]
+    assert got == [(True, True, True), (True, True, True), (True, False, False), (False, True, False)]
+
+
+def test_rare_export_copies_agree(spark, folder):
+    import glob
+
+    out = os.path.join(spark.conf.get("spark.checkpoint.dir"), "rare_export_check")
+    orc = p.rare_groups_export(spark, folder, out=out)
+    json_copy = spark.read.schema("country string, nums bigint").json(out + "/json")
+    assert spark_rows(orc) == spark_rows(json_copy)
+    assert glob.glob(out + "/orc/*.orc")

@@ -383,13 +383,11 @@ def rare_groups_export(spark: SparkSession, folder: str, out: str | None = None,
     """Countries with fewer than three records, at most ``limit``, computed once,
     persisted, and written identically to ORC and JSON lines (each replacing earlier
     output). Returns the ORC copy."""
+    from tidewater.operators.layout import fan_out
+
     out = out or run_dir(spark, "rare_groups_export")
-    rare = _rare_countries(spark, folder).orderBy("nums", "country").limit(limit).persist()
-    try:
-        write_orc(rare, f"{out}/orc")
-        write_json(rare, f"{out}/json")
-    finally:
-        rare.unpersist()
+    rare = _rare_countries(spark, folder).orderBy("nums", "country").limit(limit)
+    fan_out(rare, lambda df: write_orc(df, f"{out}/orc"), lambda df: write_json(df, f"{out}/json"))
     return spark.read.orc(f"{out}/orc")
 
 
