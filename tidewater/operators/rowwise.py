@@ -41,7 +41,9 @@ def foreach_chunk(df: DataFrame, send: Callable[[list], None], chunk_rows: int =
                   close_client: Callable[[object], None] | None = None) -> None:
     """Hand every row to an external sink in chunks of at most ``chunk_rows``, one
     client per partition, so memory per task stays bounded whatever the data size.
-    ``send`` receives ``(client, rows)`` when ``open_client`` is given, else ``rows``."""
+    ``send`` receives ``(client, rows)`` when ``open_client`` is given, else ``rows``.
+    A task that is retried (for example after a lost executor) sends its rows again,
+    so delivery is at least once: make ``send`` idempotent, e.g. an upsert by key."""
 
     def per_partition(rows: Iterable) -> None:
         client = open_client() if open_client else None

@@ -43,13 +43,17 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
     It is read from the session setting ``spark.checkpoint.dir`` (or the checkpoint
-    folder already set on the context). Only when neither is set (a local session,
-    as in tests) is a fresh local folder made and set as the context's checkpoint
-    folder, so later calls in the same session find it again.
+    folder already set on the context). Only a local session (as in tests) may run
+    without it: then a fresh local folder is made and set as the context's
+    checkpoint folder, so later calls in the same session find it again. On a
+    cluster a machine-local folder would be invisible to the executors, so the
+    setting is required there.
     """
     sc = spark.sparkContext
     base = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not base:
+        if not sc.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
         base = tempfile.mkdtemp(prefix="tidewater-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(base)
