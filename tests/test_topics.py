@@ -59,3 +59,17 @@ def test_bucket_rule_and_layout(spark):
     for r in rows:
         parts.setdefault(r.bucket, set()).add(r.part)
     assert all(len(p) == 1 for p in parts.values())
+
+
+def test_bucket_folders_hold_one_bucket_each(spark, odd):
+    import glob
+    import os
+
+    from pyspark.sql import functions as F
+
+    out = os.path.join(spark.conf.get("spark.checkpoint.dir"), "bucket_layout_check")
+    got = t.offset_bucket_layout(spark, odd, out=out)
+    folders = sorted(os.path.basename(d) for d in glob.glob(out + "/bucket=*"))
+    assert folders == [f"bucket={b}" for b in sorted(r.bucket for r in got.select("bucket").distinct().collect())]
+    per_file = spark.read.parquet(out).groupBy(F.col("_metadata.file_path")).agg(F.countDistinct("bucket").alias("b"))
+    assert per_file.where("b > 1").count() == 0

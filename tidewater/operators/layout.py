@@ -34,12 +34,35 @@ def bucket_of(key, n: int, integral: bool = True):
     return F.coalesce(F.pmod(base, F.lit(n)), F.lit(0)).cast("int")
 
 
-def bucket_by_key(df: DataFrame, key: str, n: int, col: str = "bucket") -> DataFrame:
-    """Assign every row a bucket by key and place the rows of one bucket together:
-    the frame is hash-partitioned on the bucket, so each bucket lies in exactly one
-    partition (and in one file per write)."""
+def with_bucket(df: DataFrame, key: str, n: int, col: str = "bucket") -> DataFrame:
+    """Every row with its bucket (see ``bucket_of``)."""
     integral = isinstance(df.schema[key].dataType, IntegralType)
-    return df.withColumn(col, bucket_of(key, n, integral)).repartition(n, col)
+    return df.withColumn(col, bucket_of(key, n, integral))
+
+
+def bucket_by_key(df: DataFrame, key: str, n: int, col: str = "bucket") -> DataFrame:
+    """Assign every row a bucket by key and hash-partition on it, so each bucket
+    lies in exactly one partition. Suits small frames or co-locating two sides on a
+    few buckets; for large data use ``write_buckets``, which bounds task size."""
+    return with_bucket(df, key, n, col).repartition(n, col)
+
+
+def write_buckets(df: DataFrame, key: str, n: int, path: str, col: str = "bucket",
+                  files_per_bucket: int | None = None, max_rows_per_file: int = 5_000_000) -> None:
+    """Write rows into one folder per bucket (``<path>/bucket=<b>/``), so the rows of
+    a bucket lie together on disk however large it is.
+
+    Inside a bucket the rows are spread over ``files_per_bucket`` tasks by a hash of
+    the whole row (default: the shuffle partition count divided by ``n``), and no
+    file holds more than ``max_rows_per_file`` rows, so a bucket holding a third of
+    the data is still written by many tasks."""
+    spark = df.sparkSession
+    spread = files_per_bucket or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // n)
+    b = with_bucket(df, key, n, col)
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread))
+    (b.repartition(n * spread, F.col(col), salt)
+     .write.mode("overwrite").option("maxRecordsPerFile", max_rows_per_file)
+     .partitionBy(col).parquet(path))
 
 
 def coalesce_output(df: DataFrame, n: int) -> DataFrame:

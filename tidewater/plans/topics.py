@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.text import split_words
 from tidewater.functions.time import hour_bucket
-from tidewater.operators.layout import bucket_by_key
+from tidewater.operators.layout import write_buckets
 from tidewater.session import run_dir
 from tidewater.sources import topics as tp
 from tidewater.sources.tables import read_table
@@ -80,14 +80,17 @@ FROM topic_records WHERE topic = 'text_lines'
 """
 
 
-def offset_bucket_layout(spark: SparkSession, folder: str, n: int = 8, shift: int = 1_000_000_000) -> DataFrame:
+def offset_bucket_layout(spark: SparkSession, folder: str, n: int = 8, shift: int = 1_000_000_000,
+                         out: str | None = None) -> DataFrame:
     """Records routed to ``n`` buckets by their shifted offset (``offset - shift``,
-    so keys can be negative) modulo ``n``, made non-negative; rows of one bucket
-    are placed in one partition."""
+    so keys can be negative) modulo ``n``, made non-negative, and written with the
+    rows of each bucket together in their own folder. Returns the written table."""
+    out = out or run_dir(spark, "offset_buckets")
     recs = topic_records(spark, folder).select(
         "topic", "partition", "offset", (F.col("offset") - F.lit(shift)).alias("k")
     )
-    return bucket_by_key(recs, "k", n).select("topic", "partition", "offset", "bucket")
+    write_buckets(recs, "k", n, out)
+    return spark.read.parquet(out).select("topic", "partition", "offset", F.col("bucket").cast("int"))
 
 
 OFFSET_BUCKET_LAYOUT_SQL = """
