@@ -10,7 +10,7 @@ from tests.helpers import assert_same_rows, duck_rows, norm, spark_rows
 from tidewater.operators import cells as ops
 from tidewater.plans import cells as c
 
-ORACLE_PAIRS = [
+SQL_PAIRS = [
     (c.install_cells, c.INSTALL_CELLS_SQL),
     (c.upsert_cell_log, c.UPSERT_CELL_LOG_SQL),
     (c.dump_cells, c.DUMP_CELLS_SQL),
@@ -18,15 +18,15 @@ ORACLE_PAIRS = [
     (c.sorted_row_keys, c.SORTED_ROW_KEYS_SQL),
     (c.bulk_load_package_country, c.BULK_LOAD_PACKAGE_COUNTRY_SQL),
 ]
-IDS = [j.__name__ for j, _ in ORACLE_PAIRS]
+IDS = [j.__name__ for j, _ in SQL_PAIRS]
 
 
-@pytest.mark.parametrize("job,sql", ORACLE_PAIRS, ids=IDS)
+@pytest.mark.parametrize("job,sql", SQL_PAIRS, ids=IDS)
 def test_matches_sql_on_odd_rows(spark, odd, duck_odd, job, sql):
     assert_same_rows(spark_rows(job(spark, odd)), duck_rows(duck_odd, sql))
 
 
-@pytest.mark.parametrize("job,sql", ORACLE_PAIRS, ids=IDS)
+@pytest.mark.parametrize("job,sql", SQL_PAIRS, ids=IDS)
 def test_matches_sql_at_scale(spark, sf001, duck001, job, sql):
     assert_same_rows(spark_rows(job(spark, sf001)), duck_rows(duck001, sql))
 

@@ -3,7 +3,7 @@ import pytest
 from tests.helpers import assert_same_rows, duck_rows, spark_rows
 from tidewater.plans import installs as p
 
-ORACLE_PAIRS = [
+SQL_PAIRS = [
     (p.top_packages_per_country, p.TOP_PACKAGES_PER_COUNTRY_SQL),
     (p.top_packages_per_code, p.TOP_PACKAGES_PER_CODE_SQL),
     (p.enrich_installs, p.ENRICH_INSTALLS_SQL),
@@ -24,11 +24,11 @@ ORACLE_PAIRS = [
 ]
 
 
-@pytest.mark.parametrize("job,sql", ORACLE_PAIRS, ids=[j.__name__ for j, _ in ORACLE_PAIRS])
+@pytest.mark.parametrize("job,sql", SQL_PAIRS, ids=[j.__name__ for j, _ in SQL_PAIRS])
 def test_matches_sql_on_odd_rows(spark, odd, duck_odd, job, sql):
     assert_same_rows(spark_rows(job(spark, odd)), duck_rows(duck_odd, sql))
 
 
-@pytest.mark.parametrize("job,sql", ORACLE_PAIRS, ids=[j.__name__ for j, _ in ORACLE_PAIRS])
+@pytest.mark.parametrize("job,sql", SQL_PAIRS, ids=[j.__name__ for j, _ in SQL_PAIRS])
 def test_matches_sql_at_scale(spark, sf001, duck001, job, sql):
     assert_same_rows(spark_rows(job(spark, sf001)), duck_rows(duck001, sql))

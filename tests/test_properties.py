@@ -15,7 +15,7 @@ SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=[Health
 
 
 def java_split_space(s):
-    """Reference for String.split(" "): drop trailing empty strings; "" gives [""]."""
+    """Model of String.split(" "): drop trailing empty strings; "" gives [""]."""
     if s is None:
         return None
     if s == "":
@@ -28,7 +28,7 @@ def java_split_space(s):
 
 @SETTINGS
 @given(st.lists(st.one_of(st.none(), st.text(alphabet=" ab\tß", max_size=8)), min_size=1, max_size=60))
-def test_split_rule_matches_reference(spark, texts):
+def test_split_rule_matches_model(spark, texts):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, s string")
     got = {r.i: r.w for r in df.select("i", split_words("s").alias("w")).collect()}
     assert all(got[i] == java_split_space(t) for i, t in enumerate(texts))
@@ -36,7 +36,7 @@ def test_split_rule_matches_reference(spark, texts):
 
 @SETTINGS
 @given(st.lists(st.one_of(st.none(), st.text(alphabet=" \t\x00nulNULx", max_size=6)), min_size=1, max_size=60))
-def test_null_rule_matches_reference(spark, texts):
+def test_null_rule_matches_model(spark, texts):
     def ref(t):
         if t is None or all(ord(c) <= 0x20 for c in t) or t.lower() == "null":
             return None

@@ -6,7 +6,7 @@ from tidewater.plans import goods as g
 from tidewater.plans import seeds as s
 from tidewater.plans import text_jobs as t
 
-ORACLE_PAIRS = [
+SQL_PAIRS = [
     (t.word_count, t.WORD_COUNT_SQL),
     (t.top_words, t.TOP_WORDS_SQL),
     (t.extract_fields, t.EXTRACT_FIELDS_SQL),
@@ -32,14 +32,14 @@ ORACLE_PAIRS = [
     (d.load_dictionary, d.LOAD_DICTIONARY_SQL),
     (d.names_folded_by_initial, d.NAMES_FOLDED_BY_INITIAL_SQL),
 ]
-IDS = [j.__name__ for j, _ in ORACLE_PAIRS]
+IDS = [j.__name__ for j, _ in SQL_PAIRS]
 
 
-@pytest.mark.parametrize("job,sql", ORACLE_PAIRS, ids=IDS)
+@pytest.mark.parametrize("job,sql", SQL_PAIRS, ids=IDS)
 def test_matches_sql_on_odd_rows(spark, odd, duck_odd, job, sql):
     assert_same_rows(spark_rows(job(spark, odd)), duck_rows(duck_odd, sql))
 
 
-@pytest.mark.parametrize("job,sql", ORACLE_PAIRS, ids=IDS)
+@pytest.mark.parametrize("job,sql", SQL_PAIRS, ids=IDS)
 def test_matches_sql_at_scale(spark, sf001, duck001, job, sql):
     assert_same_rows(spark_rows(job(spark, sf001)), duck_rows(duck001, sql))

@@ -3,7 +3,7 @@ import pytest
 from tests.helpers import assert_same_rows, duck_rows, spark_rows
 from tidewater.plans import topics as t
 
-ORACLE_PAIRS = [
+SQL_PAIRS = [
     (t.subscribe_topics, t.SUBSCRIBE_TOPICS_SQL),
     (t.assign_partitions, t.ASSIGN_PARTITIONS_SQL),
     (t.messages_per_hour, t.MESSAGES_PER_HOUR_SQL),
@@ -15,15 +15,15 @@ ORACLE_PAIRS = [
     (t.recovery_offsets, t.RECOVERY_OFFSETS_SQL),
     (t.ledger_after_processing, t.LEDGER_AFTER_PROCESSING_SQL),
 ]
-IDS = [j.__name__ for j, _ in ORACLE_PAIRS]
+IDS = [j.__name__ for j, _ in SQL_PAIRS]
 
 
-@pytest.mark.parametrize("job,sql", ORACLE_PAIRS, ids=IDS)
+@pytest.mark.parametrize("job,sql", SQL_PAIRS, ids=IDS)
 def test_matches_sql_on_odd_rows(spark, odd, duck_odd, job, sql):
     assert_same_rows(spark_rows(job(spark, odd)), duck_rows(duck_odd, sql))
 
 
-@pytest.mark.parametrize("job,sql", ORACLE_PAIRS, ids=IDS)
+@pytest.mark.parametrize("job,sql", SQL_PAIRS, ids=IDS)
 def test_matches_sql_at_scale(spark, sf001, duck001, job, sql):
     assert_same_rows(spark_rows(job(spark, sf001)), duck_rows(duck001, sql))
 

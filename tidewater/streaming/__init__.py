@@ -1,3 +1,3 @@
 """Structured Streaming jobs. Every stream job runs its batch logic inside
-``foreachBatch``: the reference behaviour restarts aggregates at each micro-batch,
-which a cumulative streaming aggregation would not do."""
+``foreachBatch``: these jobs restart their aggregates at each micro-batch, which a
+cumulative streaming aggregation would not do."""
