@@ -16,11 +16,13 @@ def sized_broadcast(side: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
 
     Use it on lookup sides whose source is small but not fixed (dictionaries,
     per-partition summaries). The side is persisted before it is counted, so the
-    count computes it once and the join reuses those rows.
+    count computes it once and the broadcast reuses those rows; a side too large
+    to broadcast is released again and joined by a shuffle.
     """
-    side = side.persist()
-    if side.count() <= max_rows:
-        return F.broadcast(side)
+    cached = side.persist()
+    if cached.count() <= max_rows:
+        return F.broadcast(cached)
+    cached.unpersist()
     return side
 
 

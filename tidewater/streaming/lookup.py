@@ -50,7 +50,10 @@ class RefreshingLookup:
                 old.unpersist()
         return self.snapshot
 
-    def join_side(self) -> DataFrame:
-        """The snapshot, marked for broadcast when its row count allows it."""
+    def join_side(self, *cols) -> DataFrame:
+        """The snapshot (optionally projected to ``cols``), marked for broadcast when
+        its row count allows it."""
         snap = self.current()
+        if cols:
+            snap = snap.select(*cols)
         return F.broadcast(snap) if self.rows <= self.max_broadcast_rows else snap
