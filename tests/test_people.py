@@ -140,6 +140,7 @@ def test_strict_validity_rejects_trailing_text(spark):
 
     from tidewater.functions.json_fields import json_fields
 
+    # deliberately broken JSON lines, made up for the test
     df = spark.createDataFrame([('{"a": 1} x',), (' {"a": 1}\t',), ("NaN",), ("[1]",), ("",)], "line string")
     got = [r[0] for r in df.select(json_fields(F.col("line"))["valid"]).collect()]
     assert got == [False, True, False, True, False]
