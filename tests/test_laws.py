@@ -178,3 +178,12 @@ def test_rare_export_copies_agree(spark, folder):
     json_copy = spark.read.schema("country string, nums bigint").json(out + "/json")
     assert spark_rows(orc) == spark_rows(json_copy)
     assert glob.glob(out + "/orc/*.orc")
+
+
+def test_hour_index_matches_formatting(spark):
+    from tidewater.functions.time import format_hour_index, hour_bucket_millis, hour_index_millis
+
+    ms = [0, 1, 3_599_999, 3_600_000, -1, -3_600_000, -3_600_001, 1_772_409_643_405]
+    df = spark.createDataFrame([(m,) for m in ms], "ms bigint")
+    rows = df.select(hour_bucket_millis("ms").alias("a"), format_hour_index(hour_index_millis("ms")).alias("b")).collect()
+    assert all(r.a == r.b for r in rows)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import is_blank, normalize_null, prefixed, tab_join
-from tidewater.functions.time import hour_bucket_millis
+from tidewater.functions.time import format_hour_index, hour_index_millis
 from tidewater.operators import aggregates as agg
 from tidewater.operators.joins import lookup_left, match_totals, name_found, observe_matches, sized_broadcast
 from tidewater.operators.ranking import top_n_per_group
@@ -310,9 +310,11 @@ FROM install_status GROUP BY gpcategory
 
 
 def hourly_installs(spark: SparkSession, folder: str) -> DataFrame:
-    """Records per UTC hour of their own uptime, written ``yyyyMMddHH``."""
-    df = installs(spark, folder).select(hour_bucket_millis("uptime").alias("hour"))
-    return agg.group_count(df, ["hour"])
+    """Records per UTC hour of their own uptime, written ``yyyyMMddHH``. Rows are
+    counted per integer hour and each hour is formatted once, after the count."""
+    df = installs(spark, folder).select(hour_index_millis("uptime").alias("h"))
+    counts = agg.group_count(df, ["h"])
+    return counts.select(format_hour_index("h").alias("hour"), "n")
 
 
 HOURLY_INSTALLS_SQL = """

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import split_words
-from tidewater.functions.time import hour_bucket
+from tidewater.functions.time import format_hour_index, hour_index
 from tidewater.operators.layout import write_buckets
 from tidewater.session import run_dir
 from tidewater.sources import topics as tp
@@ -52,9 +52,11 @@ WHERE topic = 'country_codes' AND partition BETWEEN 0 AND 5
 
 
 def messages_per_hour(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages per topic per UTC hour of their own timestamp (``yyyyMMddHH``)."""
-    recs = topic_records(spark, folder).select("topic", hour_bucket(F.col("timestamp")).alias("hour"))
-    return recs.groupBy("topic", "hour").agg(F.count(F.lit(1)).alias("messages"))
+    """Messages per topic per UTC hour of their own timestamp (``yyyyMMddHH``),
+    counted per integer hour and formatted once per group."""
+    recs = topic_records(spark, folder).select("topic", hour_index(F.col("timestamp")).alias("h"))
+    counts = recs.groupBy("topic", "h").agg(F.count(F.lit(1)).alias("messages"))
+    return counts.select("topic", format_hour_index("h").alias("hour"), "messages")
 
 
 MESSAGES_PER_HOUR_SQL = """
