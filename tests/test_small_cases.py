@@ -59,3 +59,22 @@ def test_device_counts_once_in_its_latest_country(spark):
     latest = last_by_key(df, ["aid"], "country", [F.col("uptime"), F.col("country")], "country")
     got = {r.country: r.n for r in group_count(latest, ["country"]).collect()}
     assert got == {"CN": 2, "FR": 1}
+
+
+def test_dictionary_files_newest_file_and_last_line_win(spark, tmp_path):
+    import os
+    import time
+
+    from tidewater.sources.dictionary import load_dictionary
+
+    old, new = tmp_path / "old.dat", tmp_path / "new.conf"
+    old.write_text("US\tOld\nUS\tOlder\nFR\tFrance\n")
+    new.write_text("US New\n\nbare\n")
+    now = time.time()
+    os.utime(old, (now - 100, now - 100))
+    os.utime(new, (now, now))
+    got = {r.code: r.name for r in load_dictionary(spark, [str(old), str(new)]).collect()}
+    assert got == {"US": "New", "FR": "France"}
+    os.utime(new, (now - 200, now - 200))
+    got = {r.code: r.name for r in load_dictionary(spark, [str(old), str(new)]).collect()}
+    assert got == {"US": "Older", "FR": "France"}

@@ -64,8 +64,8 @@ def read_dictionary_lines(spark: SparkSession, paths) -> DataFrame:
     """Raw lines of dictionary files with their file path, modification time and
     a line order, as ``parse_dictionary_lines`` expects them.
 
-    Lines are numbered in read order within each file split; dictionary files are
-    small, so each is read as one split.
+    The order of a line within its file is (start of the file split it was read
+    from, read position), which stays correct when a large file is split.
     """
     if isinstance(paths, str):
         paths = [paths]
@@ -73,12 +73,12 @@ def read_dictionary_lines(spark: SparkSession, paths) -> DataFrame:
         "value",
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_modification_time").alias("modified"),
+        F.col("_metadata.file_block_start").alias("block"),
     )
     return raw.select(
         "path",
         "modified",
-        # read position; only the relative order of lines within one file matters
-        F.monotonically_increasing_id().alias("line_no"),
+        F.struct(F.col("block"), F.monotonically_increasing_id().alias("pos")).alias("line_no"),
         F.col("value").alias("line"),
     )
 
