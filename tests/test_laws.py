@@ -187,3 +187,28 @@ def test_hour_index_matches_formatting(spark):
     df = spark.createDataFrame([(m,) for m in ms], "ms bigint")
     rows = df.select(hour_bucket_millis("ms").alias("a"), format_hour_index(hour_index_millis("ms")).alias("b")).collect()
     assert all(r.a == r.b for r in rows)
+
+
+def test_python_mergeable_mean_matches_native(spark):
+    from decimal import Decimal
+
+    import pandas as pd
+
+    from tidewater.operators.user_aggregates import exact_mean, python_mergeable
+
+    df = spark.range(0, 20_000, 1, 7).select((F.col("id") % 5).alias("k"), (F.col("id") * 3).alias("v"))
+
+    def partial(pdf):
+        g = pdf.groupby("k")["v"]
+        return pd.DataFrame({"k": g.sum().index, "s": g.sum().values.astype("int64"), "n": g.count().values})
+
+    def merge(pdf):
+        total = sum(Decimal(int(x)) for x in pdf["s"])
+        n = int(pdf["n"].sum())
+        return pd.DataFrame({"k": [pdf["k"].iloc[0]], "avg": [float(total) / n]})
+
+    got = {r.k: r.avg for r in python_mergeable(df, ["k"], partial, merge, "k long, s long, n long",
+                                                "k long, avg double").collect()}
+    for k in range(5):
+        want = exact_mean(df.where(F.col("k") == k), "v").collect()[0].avg_age
+        assert got[k] == pytest.approx(want)

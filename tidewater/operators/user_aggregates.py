@@ -55,3 +55,22 @@ def exact_mean(df: DataFrame, value: str) -> DataFrame:
         "n",
         F.when(F.col("n") > 0, F.col("total").cast("double") / F.col("n")).alias("avg_age"),
     )
+
+
+def python_mergeable(df: DataFrame, keys: list[str], partial, merge, partial_schema: str,
+                     result_schema: str) -> DataFrame:
+    """A user aggregate written in pandas, in two phases like a combiner.
+
+    ``partial(pdf)`` runs on each Arrow batch of each partition and returns one
+    buffer row per key it saw (``partial_schema``, keys included); ``merge(pdf)``
+    gets all buffer rows of one key and returns its result row(s)
+    (``result_schema``). Only buffers are shuffled, so a key's merge sees at most one
+    row per input batch, never the key's raw rows."""
+
+    def partials(batches):
+        for pdf in batches:
+            if len(pdf):
+                yield partial(pdf)
+
+    buffers = df.mapInPandas(partials, partial_schema)
+    return buffers.groupBy(*keys).applyInPandas(merge, result_schema)
