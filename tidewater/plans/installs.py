@@ -125,7 +125,7 @@ def enrich_installs(spark: SparkSession, folder: str, out: str | None = None) ->
     join, no shuffle of the facts). Hits and misses are counted as observed metrics
     of the same pass that writes the hits as Snappy ORC, replacing earlier output.
     Returns the written rows ``(countryCode, countryName)``; the totals are logged
-    and stored beside the output as ``_totals.json``.
+    and written beside the output as a one-row JSON folder ``_totals``.
     """
     out = out or run_dir(spark, "enrich_installs")
     declared = read_declared(installs(spark, folder), INSTALL_SCHEMA)
