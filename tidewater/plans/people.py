@@ -21,20 +21,22 @@ def people_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "people_json")
 
 
-def parsed_people(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line with its strict parse: validity, keys, name, city, tags and the
-    compact JSON text of age."""
+def parsed_people(spark: SparkSession, folder: str, strings=("name", "city"), texts=("age",),
+                  string_lists=("tags",)) -> DataFrame:
+    """Every line with its strict parse: validity, keys, and the requested fields
+    (string fields, compact JSON texts, string lists). Jobs ask only for the
+    fields they use, so the Python step returns no more than needed."""
     lines = people_lines(spark, folder)
     return lines.select(
         "path", "line_no", "line",
-        json_fields(F.col("line"), strings=["name", "city"], texts=["age"], string_lists=["tags"]).alias("j"),
+        json_fields(F.col("line"), strings=strings, texts=texts, string_lists=string_lists).alias("j"),
     )
 
 
 def json_parse(spark: SparkSession, folder: str) -> DataFrame:
     """Each line parsed without a schema: whether it is one JSON value, its sorted
     top-level keys when an object, and its ``age`` as compact JSON text."""
-    p = parsed_people(spark, folder)
+    p = parsed_people(spark, folder, strings=(), texts=("age",), string_lists=())
     return p.select(
         "path", "line_no",
         F.col("j.valid").alias("valid"),
@@ -46,7 +48,7 @@ def json_parse(spark: SparkSession, folder: str) -> DataFrame:
 def json_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Non-blank lines read as ``(name, age)`` records; a line that is not a JSON
     object is kept with null fields and ``corrupt`` set."""
-    p = parsed_people(spark, folder).where(~is_blank(F.col("line")))
+    p = parsed_people(spark, folder, strings=("name",), string_lists=()).where(~is_blank(F.col("line")))
     return p.select(
         "path", "line_no",
         F.col("j.name").alias("name"),
@@ -58,7 +60,7 @@ def json_scan(spark: SparkSession, folder: str) -> DataFrame:
 def typed_users(spark: SparkSession, folder: str) -> DataFrame:
     """Valid user objects under the declared types ``name string, age int``; an age
     outside the 32-bit range, a string or a missing age gives null."""
-    p = parsed_people(spark, folder).where(F.col("j.is_object"))
+    p = parsed_people(spark, folder, strings=("name",), string_lists=()).where(F.col("j.is_object"))
     return p.select(
         "path", "line_no",
         F.col("j.name").alias("name"),
@@ -69,7 +71,7 @@ def typed_users(spark: SparkSession, folder: str) -> DataFrame:
 def upper_tags(spark: SparkSession, folder: str) -> DataFrame:
     """One row per string tag of each user object, upper-cased character by
     character, with its index in the tag array."""
-    p = parsed_people(spark, folder).where(F.col("j.tags").isNotNull())
+    p = parsed_people(spark, folder, strings=(), texts=()).where(F.col("j.tags").isNotNull())
     tags = p.select("path", "line_no", F.posexplode("j.tags").alias("pos", "tag"))
     return tags.where(F.col("tag").isNotNull()).select(
         "path", "line_no", F.col("pos").cast("int"), simple_upper(F.col("tag")).alias("tag")
@@ -81,14 +83,14 @@ def name_count_lines(spark: SparkSession, folder: str, out: str | None = None) -
     group) written as ``[name,count]`` text lines, replacing earlier output.
     Returns the written lines."""
     out = out or run_dir(spark, "name_counts")
-    p = parsed_people(spark, folder).where(~is_blank(F.col("line")))
+    p = parsed_people(spark, folder, strings=("name",), texts=(), string_lists=()).where(~is_blank(F.col("line")))
     counts = p.groupBy(F.col("j.name").alias("name")).agg(F.count(F.lit(1)).alias("n"))
     write_text(counts.select(bracketed_line("name", "n").alias("line")), out)
     return spark.read.text(out).withColumnRenamed("value", "line")
 
 
 def _ages(spark: SparkSession, folder: str) -> DataFrame:
-    p = parsed_people(spark, folder).where(F.col("j.is_object"))
+    p = parsed_people(spark, folder, strings=("city",), string_lists=()).where(F.col("j.is_object"))
     return p.select(
         "path", "line_no",
         F.col("j.city").alias("city"),
