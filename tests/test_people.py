@@ -144,3 +144,14 @@ def test_strict_validity_rejects_trailing_text(spark):
     df = spark.createDataFrame([('{"a": 1} x',), (' {"a": 1}\t',), ("NaN",), ("[1]",), ("",)], "line string")
     got = [r[0] for r in df.select(json_fields(F.col("line"))["valid"]).collect()]
     assert got == [False, True, False, True, False]
+
+
+def test_simple_upper_is_one_to_one(spark):
+    from pyspark.sql import functions as F
+
+    from tidewater.functions.json_fields import simple_upper
+
+    # U+1FB3 maps to U+1FBC in the simple mapping (its full mapping is two letters)
+    df = spark.createDataFrame([("abcß",), ("\u1fb3x",), ("\u01c5",), ("\U0001F600a",), ("\ufb01",), ("",)], "s string")
+    got = [r[0] for r in df.select(simple_upper(F.col("s"))).collect()]
+    assert got == ["ABCß", "\u1fbcX", "\u01c4", "\U0001F600A", "\ufb01", ""]

@@ -84,8 +84,16 @@ def integral_from_json(text, bits: int = 64) -> Column:
 
 
 def simple_upper(text) -> Column:
-    """Upper-case each character on its own (the one-to-one Unicode mapping): a
-    character whose upper case would be several characters, like ``ß``, is kept."""
+    """Upper-case each character with the one-to-one (simple) Unicode mapping, as
+    ``java.lang.Character.toUpperCase(int)`` does: ``ß`` and ligatures such as ``ﬁ``
+    stay, since their upper case is several characters. ASCII characters use the
+    built-in ``upper``; others go through the built-in ``reflect``."""
     chars = F.regexp_extract_all(as_col(text), F.lit(r"(?s)."), 0)
-    mapped = F.transform(chars, lambda ch: F.when(F.char_length(F.upper(ch)) == 1, F.upper(ch)).otherwise(ch))
-    return F.array_join(mapped, "")
+
+    def one(ch):
+        code = F.ascii(ch)
+        mapped = F.reflect(F.lit("java.lang.Character"), F.lit("toString"),
+                           F.reflect(F.lit("java.lang.Character"), F.lit("toUpperCase"), code).cast("int"))
+        return F.when(code < 128, F.upper(ch)).otherwise(mapped)
+
+    return F.array_join(F.transform(chars, one), "")
