@@ -396,13 +396,22 @@ def rare_groups_export(spark: SparkSession, folder: str, out: str | None = None,
 # ---------------------------------------------------------------- publishing
 
 def country_messages(spark: SparkSession, folder: str, topic: str = "country_codes",
-                     partition: int | None = None) -> DataFrame:
-    """Keyless messages carrying each record's null-normalised country code, in the
-    column layout a topic sink takes; rows with no country give no message."""
-    from tidewater.sources.topics import to_messages
+                     partition: int | None = None, archive: str | None = None,
+                     live_options: dict | None = None) -> DataFrame:
+    """Publish the null-normalised country code of each record as a keyless message;
+    rows with no country give no message. With ``live_options`` the messages go to
+    a live topic; otherwise they are appended to a topic archive folder. Returns
+    the messages sent."""
+    from tidewater.sources.topics import append_to_archive, publish, to_messages
 
     df = installs(spark, folder).select(normalize_null("country").alias("country"))
-    return to_messages(df.where(F.col("country").isNotNull()), topic, F.col("country"), partition=partition)
+    messages = to_messages(df.where(F.col("country").isNotNull()), topic, F.col("country"), partition=partition)
+    if live_options:
+        publish(messages, live_options)
+        return messages
+    archive = archive or run_dir(spark, "published")
+    append_to_archive(messages, archive)
+    return spark.read.parquet(archive)
 
 
 COUNTRY_MESSAGES_SQL = f"""

@@ -96,6 +96,13 @@ def publish(messages: DataFrame, options: dict[str, str]) -> None:
     messages.select(*cols).write.format("kafka").options(**options).save()
 
 
+def append_to_archive(messages: DataFrame, path: str) -> None:
+    """Append messages to a topic archive folder (Parquet, topic-sink columns) -
+    the file-backed stand-in for a live topic when no broker is reachable."""
+    cols = [c for c in ("topic", "key", "value", "partition") if c in messages.columns]
+    messages.select(*cols).write.mode("append").parquet(path)
+
+
 def encode_records(df: DataFrame, cols: list[str]) -> Column:
     """Message bytes of a record: its fields as one JSON object in UTF-8; a null
     record gives null bytes."""
