@@ -50,3 +50,56 @@ def test_sample_with_replacement_draws_from_input(spark):
     df = spark.range(0, 1000)
     got = [r.id for r in sample_rows(df, 0.5, 3, with_replacement=True).collect()]
     assert got and all(0 <= v < 1000 for v in got)
+
+
+def test_text_orc_and_literal_sources(spark, tmp_path):
+    from tidewater.functions.text import is_not_empty
+    from tidewater.sources.files import read_orc, read_text, write_orc
+    from tidewater.sources.values import from_values
+
+    (tmp_path / "a.txt").write_text("x y\n\n z\n")
+    assert [r.line for r in read_text(spark, str(tmp_path / "a.txt")).collect()] == ["x y", "", " z"]
+    df = from_values(spark, [(1, "a"), (2, " ")], "id int, s string", slices=2)
+    assert df.rdd.getNumPartitions() == 2
+    write_orc(df, str(tmp_path / "orc"))
+    back = read_orc(spark, str(tmp_path / "orc"))
+    assert sorted((r.id, r.ok) for r in back.select("id", is_not_empty("s").alias("ok")).collect()) == [
+        (1, True), (2, False)]
+
+
+def test_continuous_trigger_runs_and_stops(spark, tmp_path):
+    from tidewater.streaming.runner import run_continuously
+
+    src = tmp_path / "in"
+    src.mkdir()
+    (src / "f.txt").write_text("a\nb\n")
+    seen = []
+    stream = spark.readStream.format("text").load(str(src))
+    query = run_continuously(stream, lambda df, i: seen.append(df.count()), str(tmp_path / "ck"), "1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sum(seen) == 2
+
+
+def test_watched_folder_with_age_and_suffix(spark, tmp_path):
+    import datetime as dt
+    import os
+
+    from tidewater.streaming.jobs import select_landed_lines, watch_text_files
+    from tidewater.streaming.runner import keyed_batches, run_available
+
+    folder = tmp_path / "landing"
+    (folder / "sub").mkdir(parents=True)
+    start = dt.datetime(2026, 3, 16, tzinfo=dt.timezone.utc)
+    files = {"new.txt": 5, "sub/also.txt": 29, "old.txt": 31, "new.log": 1, "new.txt._COPYING_": 1}
+    for name, days in files.items():
+        path = folder / name
+        path.write_text(f"{name}\n")
+        stamp = (start - dt.timedelta(days=days)).timestamp()
+        os.utime(path, (stamp, stamp))
+    lines = select_landed_lines(watch_text_files(spark, str(folder), ".txt"), start, 30 * 86400, ".txt")
+    out = str(tmp_path / "out")
+    run_available(lines, keyed_batches(out, lambda b, i: b.select("line")), str(tmp_path / "ck"))
+    assert sorted(r.line for r in spark.read.parquet(out).collect()) == ["new.txt", "sub/also.txt"]

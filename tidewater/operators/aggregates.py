@@ -108,18 +108,6 @@ def observed_sum(df: DataFrame, value: str, name: str = "sum") -> tuple[DataFram
     return observed, obs
 
 
-def collect_sorted(value: Column, keep_nulls: bool = False) -> Column:
-    """Aggregate expression: all values of a group in ascending order, repeats kept.
-
-    With ``keep_nulls`` null values are kept and sort first. It holds a whole group
-    in one row; use it only where the list itself is the result.
-    """
-    if keep_nulls:
-        wrapped = F.sort_array(F.collect_list(F.struct(value.alias("v"))))
-        return F.transform(wrapped, lambda s: s["v"])
-    return F.sort_array(F.collect_list(value))
-
-
 def counted_values(df: DataFrame, keys: list[str], value: str, count_col: str = "__w") -> DataFrame:
     """Occurrences of each (key, value), combined map-side: a key repeated millions
     of times with a few distinct values leaves each task as a few rows."""
