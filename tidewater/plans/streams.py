@@ -20,7 +20,7 @@ from tidewater.sources.tables import read_table, table_path
 from tidewater.sources.topics import assign, assign_all
 from tidewater.streaming import jobs
 from tidewater.streaming.lookup import RefreshingLookup
-from tidewater.streaming.runner import keyed_batches, run_available, stream_files
+from tidewater.streaming.runner import keyed_batches, read_batches, run_available, stream_files
 
 CODES_TOPIC = "country_codes"
 TEXT_TOPIC = "text_lines"
@@ -43,15 +43,20 @@ def stream_enrich_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Every country-code token of the ``country_codes`` stream with its dictionary
     name (null on a miss), the dictionary reloaded whole when empty or 10 s old."""
     work = _enrich_run(spark, folder, "stream_enrich")
-    return spark.read.parquet(f"{work}/tokens").select("topic", "partition", "offset", "pos", "code", "name")
+    tokens = read_batches(spark, f"{work}/tokens",
+                          "topic string, partition int, offset bigint, pos int, code string, name string")
+    return tokens.select("topic", "partition", "offset", "pos", "code", "name")
 
 
 def stream_match_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Hit and miss totals of the stream's dictionary lookups, summed over the
     per-batch rows of the metrics table; only a missing name is a miss."""
     work = _enrich_run(spark, folder, "stream_metrics")
-    m = spark.read.parquet(f"{work}/metrics")
-    return m.agg(F.sum("hits").cast("bigint").alias("hits"), F.sum("misses").cast("bigint").alias("misses"))
+    m = read_batches(spark, f"{work}/metrics", "hits bigint, misses bigint, batch_id bigint")
+    return m.agg(
+        F.coalesce(F.sum("hits"), F.lit(0)).cast("bigint").alias("hits"),
+        F.coalesce(F.sum("misses"), F.lit(0)).cast("bigint").alias("misses"),
+    )
 
 
 def stream_hourly_sink(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,7 +101,8 @@ def stream_files_ingest(spark: SparkSession, folder: str,
     taken = jobs.select_landed_lines(lines, start, max_age_s, suffix)
     run_available(taken, keyed_batches(f"{work}/out", lambda b, i: b.select("path", "line_no", "line")),
                   f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/out").select("path", "line_no", "line")
+    return read_batches(spark, f"{work}/out", "path string, line_no int, line string").select(
+        "path", "line_no", "line")
 
 
 # Tokens of one topic's non-null values in SQL, numbered from 0.
@@ -142,7 +148,8 @@ def stream_cogroup(spark: SparkSession, folder: str) -> DataFrame:
         F.col("path").endswith(".conf")).select(F.col("line").alias("value"))
     text = stream_files(spark, table_path(folder, "log_lines"), log_schema).select(F.col("line").alias("value"))
     jobs.cogroup_dictionary_with_words(spark, dictionary, text, f"{work}/out", f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/out").select("batch", "key", "names", "counts")
+    out = read_batches(spark, f"{work}/out", "key string, names array<string>, counts array<bigint>")
+    return out.select("batch", "key", "names", "counts")
 
 
 STREAM_COGROUP_SQL = """

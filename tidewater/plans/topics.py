@@ -92,7 +92,9 @@ def offset_bucket_layout(spark: SparkSession, folder: str, n: int = 8, shift: in
         "topic", "partition", "offset", (F.col("offset") - F.lit(shift)).alias("k")
     )
     write_buckets(recs, "k", n, out)
-    return spark.read.parquet(out).select("topic", "partition", "offset", F.col("bucket").cast("int"))
+    # the declared schema also reads back an empty layout, which has no data files
+    schema = "topic string, partition int, offset bigint, k bigint, bucket int"
+    return spark.read.schema(schema).parquet(out).select("topic", "partition", "offset", "bucket")
 
 
 OFFSET_BUCKET_LAYOUT_SQL = """
