@@ -170,15 +170,14 @@ def bulk_load_package_country(spark: SparkSession, folder: str, out: str | None
 
 BULK_LOAD_PACKAGE_COUNTRY_SQL = f"""
 WITH {CURRENT_CELLS_SQL},
-v AS (SELECT max(version) + 1 AS load_version FROM cell_writes),
 latest AS (
   SELECT pkgname, country FROM (
     SELECT pkgname, country, row_number() OVER (PARTITION BY pkgname ORDER BY uptime DESC, country DESC) AS rk
     FROM install_status WHERE country IS NOT NULL) WHERE rk = 1),
 loaded AS (
   SELECT encode('spark_bulk_' || pkgname) AS rowkey, 'info' AS family, 'count' AS qualifier,
-         encode(country) AS value, v.load_version AS version
-  FROM latest, v)
+         encode(country) AS value, (SELECT max(version) + 1 FROM cell_writes) AS version
+  FROM latest)
 SELECT * FROM loaded
 UNION ALL
 SELECT c.* FROM current_cells c

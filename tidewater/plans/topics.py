@@ -157,11 +157,11 @@ RECOVERY_OFFSETS_SQL = f"""
 WITH {STORED_SQL},
 live AS (SELECT topic, partition, min("offset") AS earliest, max("offset") + 1 AS latest
          FROM topic_records WHERE topic = 'country_codes' GROUP BY 1, 2),
-mine AS (SELECT partition, next_offset FROM stored WHERE "group" = 'enrich-app' AND topic = 'country_codes'),
-any_commit AS (SELECT count(*) > 0 AS has FROM mine)
+mine AS (SELECT partition, next_offset FROM stored WHERE "group" = 'enrich-app' AND topic = 'country_codes')
 SELECT l.topic, l.partition, l.earliest, m.next_offset AS stored,
-       CASE WHEN a.has THEN greatest(coalesce(m.next_offset, 0), l.earliest) ELSE l.latest END AS start_offset
-FROM live l LEFT JOIN mine m ON m.partition = l.partition, any_commit a
+       CASE WHEN (SELECT count(*) > 0 FROM mine) THEN greatest(coalesce(m.next_offset, 0), l.earliest)
+            ELSE l.latest END AS start_offset
+FROM live l LEFT JOIN mine m ON m.partition = l.partition
 """
 
 
