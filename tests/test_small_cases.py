@@ -78,3 +78,32 @@ def test_dictionary_files_newest_file_and_last_line_win(spark, tmp_path):
     os.utime(new, (now - 200, now - 200))
     got = {r.code: r.name for r in load_dictionary(spark, [str(old), str(new)]).collect()}
     assert got == {"US": "Older", "FR": "France"}
+
+
+def _order(p):
+    """(time, value) order with null values lowest."""
+    return (p[0], (p[1] is not None, p[1] or ""))
+
+
+def _extremes_model(rows):
+    out = {}
+    for key, t, v in rows:
+        lo, hi = out.get(key, ((t, v), (t, v)))
+        out[key] = (min(lo, (t, v), key=_order), max(hi, (t, v), key=_order))
+    return {k: (lo[1], lo[0], hi[1], hi[0]) for k, (lo, hi) in out.items()}
+
+
+def test_time_extremes_packed_and_fallback(spark):
+    import random
+
+    from tidewater.operators.aggregates import time_extremes
+
+    rng = random.Random(5)
+    rows = [(rng.choice(["d1", "d2", "d3", None]), rng.randint(0, 6), rng.choice(["US", "CN", "", None, "us"]))
+            for _ in range(300)]
+    for offset in (1_700_000_000_000, -3):  # the negative time forces the sort-based path
+        shifted = [(k, t + offset, v) for k, t, v in rows]
+        df = spark.createDataFrame(shifted, "aid string, uptime bigint, country string")
+        got = {r.aid: (r.first_country, r.first_uptime, r.last_country, r.last_uptime)
+               for r in time_extremes(df, ["aid"], "uptime", "country").collect()}
+        assert got == _extremes_model(shifted)

@@ -130,3 +130,66 @@ def sorted_multiset(df: DataFrame, keys: list[str], value: str, out: str, count_
     if count_out:
         aggs.append(F.sum("__w").alias(count_out))
     return counted.groupBy(*keys).agg(*aggs)
+
+
+# Bits of a packed (time, value rank) long given to the rank; the time gets the
+# 62 - PACK_BITS bits above it (non-negative times below 2**42, e.g. epoch
+# milliseconds until the year 2109).
+PACK_BITS = 20
+
+
+def _value_ranks(df: DataFrame, value: str, time: str):
+    """Dense ranks of the distinct values (code-point order, null first), or None
+    when the values or times do not fit a packed long. The rank table has at most
+    2**PACK_BITS rows, checked by a count before it is numbered."""
+    from pyspark.sql import Window
+
+    values = df.groupBy(value).agg(F.min(time).alias("__tmin"), F.max(time).alias("__tmax")).persist()
+    try:
+        n = values.count()
+        if n >= (1 << PACK_BITS):
+            return None
+        lo, hi = values.agg(F.min("__tmin"), F.max("__tmax")).collect()[0]
+        if lo is not None and (lo < 0 or hi >= (1 << (62 - PACK_BITS))):
+            return None
+        ranks = values.select(
+            F.col(value).alias("__v"),
+            F.row_number().over(Window.orderBy(F.asc_nulls_first(value))).cast("bigint").alias("__r"),
+        ).persist()
+        ranks.count()
+        return ranks
+    finally:
+        values.unpersist()
+
+
+def time_extremes(df: DataFrame, keys: list[str], time: str, value: str,
+                  first: bool = True, last: bool = True) -> DataFrame:
+    """Per key, the value and time of its earliest row (``first_<value>``,
+    ``first_<time>``) and of its latest row (``last_...``); ties on time go to the
+    smaller value for the earliest and the greater value for the latest, null
+    lowest.
+
+    Values are replaced by their rank in a small, size-checked lookup, and
+    (time, rank) is packed into one long, so the per-key pick is a ``min``/``max``
+    over a fixed-width buffer: a hash aggregate combined map-side, with no sort of
+    the rows. When the values or times do not fit, the same result comes from a
+    sort-based ``min``/``max`` over ``struct(time, value)``.
+    """
+    ranks = _value_ranks(df, value, time)
+    picks = [(name, fn) for name, fn, wanted in (("first", F.min, first), ("last", F.max, last)) if wanted]
+    if ranks is None:
+        order = F.struct(F.col(time).alias("t"), F.col(value).alias("v"))
+        res = df.groupBy(*keys).agg(*[fn(order).alias(f"__{name}") for name, fn in picks])
+        return res.select(*keys, *[c for name, _ in picks for c in (
+            F.col(f"__{name}.v").alias(f"{name}_{value}"), F.col(f"__{name}.t").alias(f"{name}_{time}"))])
+    side = F.broadcast(ranks)
+    packed = df.join(side, df[value].eqNullSafe(side["__v"])).select(
+        *keys, (F.shiftleft(F.col(time).cast("bigint"), PACK_BITS) + F.col("__r")).alias("__p"))
+    res = packed.groupBy(*keys).agg(*[fn("__p").alias(f"__{name}") for name, fn in picks])
+    mask = (1 << PACK_BITS) - 1
+    for name, _ in picks:
+        lookup = F.broadcast(ranks.select(F.col("__r").alias(f"__r_{name}"), F.col("__v").alias(f"{name}_{value}")))
+        res = res.withColumn(f"__r_{name}", F.col(f"__{name}").bitwiseAND(F.lit(mask))) \
+            .withColumn(f"{name}_{time}", F.shiftright(F.col(f"__{name}"), PACK_BITS)) \
+            .join(lookup, f"__r_{name}")
+    return res.select(*keys, *[c for name, _ in picks for c in (f"{name}_{value}", f"{name}_{time}")])

@@ -186,10 +186,10 @@ FROM install_status i LEFT JOIN dict d ON i.country = d.code
 def devices_per_country(spark: SparkSession, folder: str) -> DataFrame:
     """Give each device (null aid is one device) the country of its latest record -
     greatest uptime, ties by greatest country, null lowest - and count devices per
-    country. ``max_by`` combines map-side, so a very busy device is cheap."""
-    latest = agg.last_by_key(installs(spark, folder), ["aid"], "country",
-                             [F.col("uptime"), F.col("country")], "country")
-    return agg.group_count(latest, ["country"], "devices")
+    country. The latest pick is a hash aggregate over packed (uptime, country rank)
+    longs, combined map-side, so a very busy device costs one row per task."""
+    latest = agg.time_extremes(installs(spark, folder), ["aid"], "uptime", "country", first=False)
+    return agg.group_count(latest.select(F.col("last_country").alias("country")), ["country"], "devices")
 
 
 DEVICES_PER_COUNTRY_SQL = """
@@ -203,17 +203,9 @@ GROUP BY country
 
 def device_first_last_country(spark: SparkSession, folder: str) -> DataFrame:
     """For each device its earliest and latest country by record time (ties by the
-    smallest, resp. greatest, country with null lowest), with those uptimes."""
-    df = installs(spark, folder)
-    order = F.struct("uptime", "country")
-    res = df.groupBy("aid").agg(
-        F.min(order).alias("first"), F.max(order).alias("last")
-    )
-    return res.select(
-        "aid",
-        F.col("first.country").alias("first_country"), F.col("first.uptime").alias("first_uptime"),
-        F.col("last.country").alias("last_country"), F.col("last.uptime").alias("last_uptime"),
-    )
+    smaller or greater country, null lowest), with those record times."""
+    res = agg.time_extremes(installs(spark, folder), ["aid"], "uptime", "country")
+    return res.select("aid", "first_country", "first_uptime", "last_country", "last_uptime")
 
 
 DEVICE_FIRST_LAST_COUNTRY_SQL = """
