@@ -107,3 +107,13 @@ def test_time_extremes_packed_and_fallback(spark):
         got = {r.aid: (r.first_country, r.first_uptime, r.last_country, r.last_uptime)
                for r in time_extremes(df, ["aid"], "uptime", "country").collect()}
         assert got == _extremes_model(shifted)
+
+
+def test_time_extremes_null_times_use_the_sort_based_path(spark):
+    from tidewater.operators.aggregates import time_extremes
+
+    df = spark.createDataFrame([("d", None, "US"), ("d", 5, "CN"), ("e", None, "FR")],
+                               "aid string, uptime bigint, country string")
+    got = {r.aid: (r.first_country, r.first_uptime, r.last_country, r.last_uptime)
+           for r in time_extremes(df, ["aid"], "uptime", "country").collect()}
+    assert got == {"d": ("US", None, "CN", 5), "e": ("FR", None, "FR", None)}

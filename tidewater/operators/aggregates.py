@@ -140,17 +140,21 @@ PACK_BITS = 20
 
 def _value_ranks(df: DataFrame, value: str, time: str):
     """Dense ranks of the distinct values (code-point order, null first), or None
-    when the values or times do not fit a packed long. The rank table has at most
-    2**PACK_BITS rows, checked by a count before it is numbered."""
+    when the values or times do not fit a packed long (too many values, a null,
+    negative or too large time). The rank table has fewer than 2**PACK_BITS rows,
+    checked by a count before it is numbered."""
     from pyspark.sql import Window
 
-    values = df.groupBy(value).agg(F.min(time).alias("__tmin"), F.max(time).alias("__tmax")).persist()
+    values = df.groupBy(value).agg(
+        F.min(time).alias("__tmin"), F.max(time).alias("__tmax"),
+        F.count_if(F.col(time).isNull()).alias("__nulls"),
+    ).persist()
     try:
         n = values.count()
         if n >= (1 << PACK_BITS):
             return None
-        lo, hi = values.agg(F.min("__tmin"), F.max("__tmax")).collect()[0]
-        if lo is not None and (lo < 0 or hi >= (1 << (62 - PACK_BITS))):
+        lo, hi, nulls = values.agg(F.min("__tmin"), F.max("__tmax"), F.sum("__nulls")).collect()[0]
+        if nulls or (lo is not None and (lo < 0 or hi >= (1 << (62 - PACK_BITS)))):
             return None
         ranks = values.select(
             F.col(value).alias("__v"),
