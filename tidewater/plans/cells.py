@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.codec import long_bytes, utf8_bytes
 from tidewater.operators import cells as ops
-from tidewater.operators.aggregates import group_count
+from tidewater.operators.aggregates import group_count, time_extremes
 from tidewater.operators.ranking import global_positions
 from tidewater.session import run_dir
 from tidewater.sources.tables import read_table
@@ -135,9 +135,8 @@ def package_count_cells(spark: SparkSession, folder: str, out: str | None = None
 
 def _latest_country_cells(spark: SparkSession, folder: str, load_version) -> DataFrame:
     rows = read_table(spark, folder, "install_status").where(F.col("country").isNotNull())
-    latest = rows.groupBy("pkgname").agg(
-        F.max_by("country", F.struct("uptime", "country")).alias("country")
-    )
+    latest = time_extremes(rows, ["pkgname"], "uptime", "country", first=False).select(
+        "pkgname", F.col("last_country").alias("country"))
     return ops.cells_from_rows(latest, "spark_bulk_", "pkgname", "info", "count",
                                utf8_bytes(F.col("country")), load_version)
 
