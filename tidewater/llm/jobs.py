@@ -8,8 +8,9 @@ import os
 
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidewater.llm import bpe, exact_copies, mixing, token_counts
+from tidewater.llm import bpe, exact_copies, language, mixing, nearest, similar_sets, site_lines, token_counts
 from tidewater.sources.tables import read_table
 
 
@@ -43,3 +44,35 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Words and word pieces of every document under the public 32k vocabulary."""
     return token_counts.count_tokens(read_table(spark, folder, "documents"), token_counts.marked_pieces(word_pieces()))
+
+
+def site_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Visible text of every page without the lines that its site repeats."""
+    pages = read_table(spark, folder, "pages")
+    return site_lines.drop_site_lines(pages, "page_id", site_lines.host_of(F.col("url")), site_lines.html_lines(F.col("html")))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from four fifths of those with a label;
+    ``held_out`` marks the fifth that was kept from training."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = language.train(docs.where(~held_out), word_pieces())
+    found = language.identify(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents grouped by links between texts that share at least 85% of their runs of
+    four words."""
+    return similar_sets.similar_groups(read_table(spark, folder, "documents"), words=4, percent=85)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """For every hundredth vector, the ten others with the largest inner product, all
+    components taken as whole 1024ths."""
+    table = read_table(spark, folder, "embeddings")
+    whole = table.select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024)).alias("vector"),
+                         F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)) & ~F.isnan(x)).alias("finite"))
+    points = whole.where("finite").drop("finite")
+    return nearest.top_k(points, points.where(F.col("vec_id") % 100 == 0), k=10)
