@@ -10,7 +10,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import bpe, exact_copies, language, mixing, nearest, similar_sets, site_lines, token_counts
+from tidewater.llm import bpe, exact_copies, language, mixing, nearest, repeats, similar_sets, site_lines, token_counts
 from tidewater.sources.tables import read_table
 
 
@@ -76,3 +76,9 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
                          F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)) & ~F.isnan(x)).alias("finite"))
     points = whole.where("finite").drop("finite")
     return nearest.top_k(points, points.where(F.col("vec_id") % 100 == 0), k=10)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document without passages of 200 bytes that occur twice."""
+    cut = repeats.cut_repeats(read_table(spark, folder, "documents"))
+    return cut.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
