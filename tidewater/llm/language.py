@@ -7,6 +7,7 @@ them. A text's probability is the product over its words."""
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,41 +20,66 @@ from tidewater.llm.words import WordMemo, opened, ship, slices
 UNDETERMINED = "und"
 # Probability of a character that no piece holds, and added count of each piece.
 STRANGE, SMOOTHING = 1e-7, 0.1
+ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9)]
 GROUP_CHARS = 40_000  # most characters scored side by side, unless one word has more
 
 
-def letters_only(run: str) -> str:
-    """A run of text with all but its letters dropped, marked as beginning a word."""
-    kept = run if run.isalpha() else "".join(filter(str.isalpha, run))
-    return "▁" + kept if kept else ""
+def letter_words(text: str) -> list[str]:
+    """Words of a text in lower case, with all but their letters dropped."""
+    words = []
+    for run in text.lower().split():
+        if not run.isalpha() and not (run := run.strip(string.punctuation)).isalpha():
+            run = "".join(filter(str.isalpha, run))
+        if run:
+            words.append(run)
+    return words
+
+
+def substring_hashes(words: list[str], longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each size up to ``longest``: the hashes of all substrings of that size, over
+    the words laid end to end, and which of them lie within one word."""
+    codes = np.frombuffer("".join(words).encode("utf-32-le"), "<u4").astype(np.uint64)
+    word = np.repeat(np.arange(len(words)), list(map(len, words)))
+    rolled = np.zeros(len(codes), np.uint64)
+    for size in range(1, min(longest, len(codes)) + 1):
+        rolled = rolled[:len(codes) - size + 1] * ODD[0] + codes[size - 1:] + np.uint64(1)
+        spread = (rolled ^ (rolled >> np.uint64(31))) * ODD[1]
+        yield size, spread ^ (spread >> np.uint64(29)), word[size - 1:] == word[:len(codes) - size + 1]
 
 
 class PieceModel:
-    """Piece probabilities of each language: ``pieces`` maps a piece to its row in
-    ``table``, which has a column for each language."""
+    """Piece probabilities of each language: ``table`` has a row for each piece and a
+    column for each language."""
 
     def __init__(self, pieces: list[str], languages: list[str], table: np.ndarray):
-        self.pieces = {p: i for i, p in enumerate(pieces)}
         self.longest = max(map(len, pieces))
         self.languages = languages
         self.table = np.vstack([table, np.full(table.shape[1], STRANGE), np.zeros(table.shape[1])])
-        self.memo = WordMemo(self.score_runs, 300_000)
+        sizes = np.array(list(map(len, pieces)))
+        starts = np.cumsum(sizes) - sizes
+        hashes = np.zeros(len(pieces), np.uint64)
+        for size, found, _ in substring_hashes(pieces, self.longest):
+            hashes[sizes == size] = found[starts[sizes == size]]
+        self.piece = np.argsort(hashes)
+        self.hashes = hashes[self.piece]
+        self.likely = np.zeros(1 << 20, bool)  # whether any piece's hash begins with these 20 bits
+        self.likely[self.hashes >> np.uint64(44)] = True
+        self.memo = WordMemo(self.score_rows, 400_000)
 
     def matches(self, words: list[str]) -> np.ndarray:
         """Row of the piece that ends at each position with each length, by (word, end,
         length - 1). The last row of the table, all zero, stands for no piece."""
-        found = np.full((len(words), max(map(len, words)), self.longest), len(self.table) - 1, np.int32)
-        strange = len(self.table) - 2
-        hits = []
-        for i, word in enumerate(words):
-            for end in range(len(word)):
-                for size in range(min(end + 1, self.longest)):
-                    if (piece := self.pieces.get(word[end - size:end + 1])) is not None:
-                        hits.append((i, end, size, piece))
-                    elif size == 0:
-                        hits.append((i, end, 0, strange))
-        where = np.array(hits).T
-        found[where[0], where[1], where[2]] = where[3]
+        sizes = np.array(list(map(len, words)))
+        found = np.full((len(words), sizes.max(), self.longest), len(self.table) - 1, np.int32)
+        word = np.repeat(np.arange(len(words)), sizes)
+        place = np.arange(len(word)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        found[word, place, 0] = len(self.table) - 2
+        for size, hashes, inside in substring_hashes(words, self.longest):
+            start = np.flatnonzero(self.likely[hashes >> np.uint64(44)] & inside)
+            at = np.minimum(np.searchsorted(self.hashes, hashes[start]), len(self.hashes) - 1)
+            hit = self.hashes[at] == hashes[start]
+            end = start[hit] + size - 1
+            found[word[end], place[end], size - 1] = self.piece[at[hit]]
         return found
 
     def forward(self, words: list[str]) -> np.ndarray:
@@ -85,14 +111,11 @@ class PieceModel:
             scores[rows] = self.forward([words[i] for i in rows])
         return scores
 
-    def score_runs(self, runs: list[str]) -> list[tuple[float, ...]]:
-        """For each run of text, its log probabilities and its number of letters."""
-        words = [letters_only(r) for r in runs]
-        real = [w for w in words if w]
-        scores = (*map(tuple, self.score_words(real).tolist()),) if real else ()
-        scores = iter([(*score, len(w) - 1) for score, w in zip(scores, real)])
-        nothing = (0,) * (self.table.shape[1] + 1)
-        return [next(scores) if w else nothing for w in words]
+    def score_rows(self, words: list[str]) -> list[bytes]:
+        """For each word its log probabilities, as doubles."""
+        rows = self.score_words(["▁" + w for w in words]).tobytes()
+        size = len(rows) // len(words)
+        return [rows[i:i + size] for i in range(0, len(rows), size)]
 
     def piece_counts(self, words: list[str], times: np.ndarray) -> np.ndarray:
         """Expected uses of each piece over all segmentations of words that occur
@@ -115,7 +138,8 @@ class PieceModel:
             whole = np.maximum(before[ends, np.arange(size)], 1e-300)
             for end in range(length):
                 for k in range(min(end + 1, longest)):
-                    np.add.at(counts, found[:, end, k], before[end - k] * p[:, end, k] * after[end + 1] / whole * n)
+                    uses = before[end - k] * p[:, end, k] * after[end + 1] / whole * n
+                    counts += np.bincount(found[:, end, k], uses, len(counts))
         return counts[:-2]
 
 
@@ -166,13 +190,13 @@ def identify(docs: DataFrame, model: PieceModel, text_col: str = "text") -> Data
         if not tool.languages:
             yield from [(UNDETERMINED, 0.0)] * len(texts)
             return
-        for values in tool.memo.look_up([t.lower().split() for t in texts]):
-            total = np.sum(values, axis=0) if values else np.zeros(1)
-            if total[-1] == 0:
+        for rows in tool.memo.look_up(list(map(letter_words, texts))):
+            total = np.frombuffer(b"".join(rows)).reshape(-1, len(tool.languages)).sum(0)
+            if not rows:
                 yield UNDETERMINED, 0.0
             else:
-                best = int(np.argmax(total[:-1]))
-                yield tool.languages[best], float(1 / np.exp(total[:-1] - total[best]).sum())
+                best = int(np.argmax(total))
+                yield tool.languages[best], float(1 / np.exp(total - total[best]).sum())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
