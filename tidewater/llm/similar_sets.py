@@ -6,8 +6,8 @@ keys such that any two similar sets share one:
 - A small set gives each subset left after dropping as many shingles as a similar set may
   lack. Two similar sets have one such subset in common.
 - A large set would have too many subsets. Its shingles are dealt into cells by hash, more
-  cells than two similar sets of that size can differ in shingles, so some cell holds the
-  same shingles in both; its content is the key.
+  cells than two similar sets of that size can differ in shingles, so some cells hold the
+  same shingles in both; a cell's content is a key.
 
 Where the one gives way to the other follows from the number of keys and the cost of
 comparing the large sets' candidates. Sets that share a key are compared exactly, by
@@ -115,11 +115,14 @@ class Keys:
     def subset_count(self, size: int) -> int:
         return sum(comb(size, k) for k in range(self.lacking(size) + 1))
 
+    def differing(self, largest: int) -> int:
+        """Most shingles that two similar sets of up to this size do not share."""
+        return 2 * largest * (100 - self.percent) // (100 + self.percent)
+
     def cells(self, largest: int) -> int:
-        """Cells for sets of up to this size: one more than the shingles in which two
-        similar ones can differ, and a few so that some may stay empty."""
-        differ = 2 * largest * (100 - self.percent) // (100 + self.percent)
-        return differ + 2 + differ // 24
+        """Cells for sets of up to this size. With more of them than shingles can differ,
+        similar sets agree in several, sets with merely a common passage in few."""
+        return self.differing(largest) + self.differing(largest) // 6 + 2
 
     def bound(self, level: int) -> int:
         """Smallest size above a class; at least the largest size similar to its smallest."""
@@ -133,13 +136,15 @@ class Keys:
             self.starts[cells] = np.array([-(-(i << 64) // cells) for i in range(cells)], np.uint64)
         return self.starts[cells]
 
-    def of(self, shingles: np.ndarray) -> np.ndarray:
-        """The keys of a set. Sizes near the border give both kinds."""
-        size, keys = len(shingles), []
+    def of(self, shingles: np.ndarray) -> list[tuple[int, int, np.ndarray]]:
+        """The keys of a set, as (class, how many of them at least any similar set has
+        too, keys). Sizes near the border give both kinds."""
+        size, made = len(shingles), []
         if 0 < size <= self.small:
             spread = mixed(shingles)
-            for k in range(self.lacking(size) + 1):
-                keys += [mixed(spread.sum(keepdims=True) - spread[list(drop)].sum(keepdims=True)) for drop in combinations(range(size), k)]
+            made.append((-1, 1, np.concatenate([
+                mixed(spread.sum(keepdims=True) - spread[list(drop)].sum(keepdims=True))
+                for k in range(self.lacking(size) + 1) for drop in combinations(range(size), k)])))
         if size >= self.classes[0]:
             sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(shingles ^ ODD[3]))])
             own = 0
@@ -149,12 +154,14 @@ class Keys:
                 largest = self.bound(level) - 1
                 cells = self.cells(largest)
                 at = np.append(np.searchsorted(shingles, self.edges(cells)), size)
-                made = mixed(sums[at[1:]] - sums[at[:-1]] + ODD[0] * (np.arange(cells, dtype=np.uint64) + np.uint64(level << 32)))
+                keys = mixed(sums[at[1:]] - sums[at[:-1]] + ODD[0] * (np.arange(cells, dtype=np.uint64) + np.uint64(level << 32)))
                 filled = at[1:] > at[:-1]
-                # Similar sets differ in fewer cells than this; with more filled ones, one of those is equal.
-                enough = filled.sum() > 2 * largest * (100 - self.percent) // (100 + self.percent)
-                keys.append(made[filled] if enough else made)
-        return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
+                # Cells that agree because they are empty tell nothing; they are left out
+                # unless a similar set might agree in no others.
+                if filled.sum() > self.differing(largest):
+                    keys = keys[filled]
+                made.append((level, len(keys) - self.differing(largest), keys))
+        return made
 
 
 def similar_within(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -206,11 +213,15 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = Keys(percent)
         for batch in batches:
-            made = [keys.of(s) for s in shingle_sets(batch.column("text"), words)]
-            ids = np.repeat(batch.column("id").to_numpy(), list(map(len, made)))
-            flat = np.concatenate(made).view(np.int64)
-            for i in range(0, len(flat), 200_000):
-                yield pa.RecordBatch.from_arrays([pa.array(flat[i:i + 200_000]), pa.array(ids[i:i + 200_000])], ["key", "id"])
+            made = [(i, *own) for i, s in zip(batch.column("id").to_pylist(), shingle_sets(batch.column("text"), words)) for own in keys.of(s)]
+            if not made:
+                continue
+            ids, levels, shared, found = zip(*made)
+            counts = list(map(len, found))
+            columns = [np.concatenate(found).view(np.int64), np.repeat(ids, counts),
+                       np.repeat(np.array(levels, np.int32), counts), np.repeat(np.array(shared, np.int32), counts)]
+            for i in range(0, len(columns[0]), 200_000):
+                yield pa.RecordBatch.from_arrays([pa.array(c[i:i + 200_000]) for c in columns], ["key", "id", "level", "least"])
 
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -230,9 +241,12 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts = rows.join(_sent_if_small(same.select("id").distinct()), "id", "left_anti")
 
     lists = Window.partitionBy("key")
-    found = texts.mapInArrow(keyed, "key long, id long").select(
-        "id", F.min("id").over(lists).alias("first"), F.max("id").over(lists).alias("last")).where("first < last")
-    members = checkpoint_result(found.select("first", "id").distinct())
+    found = texts.mapInArrow(keyed, "key long, id long, level int, least int")
+    for _ in range(2):  # sets that share too few keys to be similar to any go; then their partners may
+        found = found.withColumns({"first": F.min("id").over(lists), "last": F.max("id").over(lists)}).where("first < last")
+        agreed = F.count(F.lit(1)).over(Window.partitionBy("id", "level"))
+        found = checkpoint_result(found.withColumn("agreed", agreed).where("agreed >= least").select("key", "id", "level", "least", "first"))
+    members = covering_groups(checkpoint_result(found.select("first", "id").distinct()))
     sets = texts.join(_sent_if_small(members.select("id").distinct()), "id", "left_semi").mapInArrow(with_sets, "id long, shingles binary")
     parts = paired_blocks(members, "first", "id", BLOCK).select("part", "id").join(sets, "id")
     links = parts.groupBy("part").applyInArrow(compared, "a long, b long")
@@ -242,6 +256,20 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
 
 
+def covering_groups(members: DataFrame) -> DataFrame:
+    """``members`` (each group named after its smallest id, ``first``) without groups
+    whose members are all together in another group too.
+
+    Copies of one text with edits here and there meet in many nearly equal groups. Each
+    group is held against the first one that its own ``first`` belongs to; that one may go
+    for the same reason, but the chain ends in a group that stays and holds them all."""
+    other = members.groupBy("id").agg(F.min("first").alias("other")).withColumnRenamed("id", "first")
+    against = members.join(other.where("other < first"), "first")
+    there = members.select(F.col("first").alias("other"), "id", F.lit(True).alias("there"))
+    covered = against.join(there, ["other", "id"], "left").groupBy("first").agg(F.every(F.coalesce("there", F.lit(False))).alias("covered"))
+    return checkpoint_result(members.join(covered.where("covered"), "first", "left_anti"))
+
+
 def _sent_if_small(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= SMALL_CANDIDATES else ids
 
