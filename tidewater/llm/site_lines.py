@@ -36,7 +36,7 @@ def drop_site_lines(pages: DataFrame, id_col: str, host: Column, text: Column,
 
     A page without host keeps all its lines; a null text has none. Rows with equal ids
     are pages of their own."""
-    trimmed = F.transform(F.split(F.coalesce(text, F.lit("")), r"[\r\n]+"), F.trim)
+    trimmed = F.transform(F.split(F.coalesce(text, F.lit("")), r"[\r\n]+"), lambda line: F.trim(line))
     rows = pages.select(F.col(id_col).alias("__id"), host.alias("host"), F.filter(trimmed, lambda line: line.rlike(r"(?U)\S")).alias("__lines"))
     digests = F.transform("__lines", lambda line: F.unhex(F.md5(line)))
     sited = rows.where("host is not null")
