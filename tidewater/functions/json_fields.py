@@ -47,27 +47,43 @@ def json_fields(line, strings=(), texts=(), string_lists=()) -> Column:
         if line is None:
             return False, None
         try:
-            return True, json.loads(line, parse_constant=reject_constant)
+            return True, json.loads(line, parse_constant=reject_constant, parse_int=Number, parse_float=Number)
         except (ValueError, RecursionError):
             return False, None
 
+    class Number:
+        """A number as it is written, which no numeric type keeps in every case."""
+
+        def __init__(self, text):
+            self.text = text
+
     def compact(value) -> str:
-        return json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+        if isinstance(value, Number):
+            return value.text
+        if isinstance(value, dict):
+            return "{" + ",".join(f"{compact(k)}:{compact(v)}" for k, v in value.items()) + "}"
+        if isinstance(value, list):
+            return "[" + ",".join(map(compact, value)) + "]"
+        return json.dumps(whole(value), ensure_ascii=False)
+
+    def whole(value):
+        """Text with a replacement character for each half of a surrogate pair."""
+        return value.encode("utf-16", "surrogatepass").decode("utf-16", "replace") if isinstance(value, str) else value
 
     def probe(lines: pd.Series) -> pd.DataFrame:
         rows = []
         for line in lines:
             ok, value = decode(line)
             obj = value if ok and isinstance(value, dict) else None
-            row = [ok, obj is not None, sorted(obj) if obj is not None else None]
+            row = [ok, obj is not None, sorted(map(whole, obj)) if obj is not None else None]
             for n in strings:
                 v = obj.get(n) if obj is not None else None
-                row.append(v if isinstance(v, str) else None)
+                row.append(whole(v) if isinstance(v, str) else None)
             for n in texts:
                 row.append(compact(obj[n]) if obj is not None and n in obj else None)
             for n in string_lists:
                 v = obj.get(n) if obj is not None else None
-                row.append([e if isinstance(e, str) else None for e in v] if isinstance(v, list) else None)
+                row.append([whole(e) if isinstance(e, str) else None for e in v] if isinstance(v, list) else None)
             rows.append(row)
         cols = ["valid", "is_object", "keys"] + strings + [f"{n}__json" for n in texts] + string_lists
         return pd.DataFrame(rows, columns=cols)

@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tidewater.operators.layout import checkpoint_result
 from tidewater.functions._cols import as_col
 
 
@@ -25,13 +26,16 @@ def count_groups(df: DataFrame, cols: list[str], out: str = "n") -> DataFrame:
 
 
 def approx_distinct_by(df: DataFrame, keys: list[str], value: str, out: str,
-                       rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-null ``value`` count per key with HyperLogLog++.
+                       log2_slots: int = 14) -> DataFrame:
+    """Estimated distinct non-null ``value`` count per key with a HyperLogLog sketch.
 
-    The sketch is a fixed-size buffer per group (about 12 KB at ``rsd=0.01``), merged
-    across tasks, so memory does not grow with the number of distinct values.
+    The sketch has at most ``2 ** log2_slots`` slots per group (relative standard error
+    under 1% at 14) and is merged across tasks, so memory does not grow with the number
+    of distinct values. Small groups are counted nearly exactly. Values get a fixed
+    first character, since the sketch skips empty strings.
     """
-    return df.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).cast("double").alias(out))
+    marked = F.concat(F.lit("="), F.col(value).cast("string"))
+    return df.groupBy(*keys).agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(marked, log2_slots)), F.lit(0)).cast("double").alias(out))
 
 
 def last_by_key(df: DataFrame, keys: list[str], value, order: list[Column], out: str) -> DataFrame:
@@ -156,12 +160,10 @@ def _value_ranks(df: DataFrame, value: str, time: str):
         lo, hi, nulls = values.agg(F.min("__tmin"), F.max("__tmax"), F.sum("__nulls")).collect()[0]
         if nulls or (lo is not None and (lo < 0 or hi >= (1 << (62 - PACK_BITS)))):
             return None
-        ranks = values.select(
+        return checkpoint_result(values.select(
             F.col(value).alias("__v"),
             F.row_number().over(Window.orderBy(F.asc_nulls_first(value))).cast("bigint").alias("__r"),
-        ).persist()
-        ranks.count()
-        return ranks
+        ))
     finally:
         values.unpersist()
 

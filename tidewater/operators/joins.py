@@ -15,15 +15,10 @@ def sized_broadcast(side: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     ``max_rows`` rows; otherwise returned unmarked so the planner shuffles it.
 
     Use it on lookup sides whose source is small but not fixed (dictionaries,
-    per-partition summaries). The side is persisted before it is counted, so the
-    count computes it once and the broadcast reuses those rows; a side too large
-    to broadcast is released again and joined by a shuffle.
+    per-partition summaries). Nothing is kept in the session's cache, so a later call
+    sees what the source files hold by then.
     """
-    cached = side.persist()
-    if cached.count() <= max_rows:
-        return F.broadcast(cached)
-    cached.unpersist()
-    return side
+    return F.broadcast(side) if side.count() <= max_rows else side
 
 
 def lookup_left(facts: DataFrame, lookup: DataFrame, fact_key: str, lookup_key: str,

@@ -15,6 +15,7 @@ from tidewater.functions.text import is_blank, normalize_null, prefixed, tab_joi
 from tidewater.functions.time import format_hour_index, hour_index_millis
 from tidewater.operators import aggregates as agg
 from tidewater.operators.joins import lookup_left, match_totals, name_found, observe_matches, sized_broadcast
+from tidewater.operators.layout import checkpoint_result
 from tidewater.operators.ranking import top_n_per_group
 from tidewater.session import run_dir
 from tidewater.sources.dictionary import dictionary_from_lines
@@ -367,10 +368,9 @@ def rare_groups_text(spark: SparkSession, folder: str, out: str | None = None, l
     earlier output. Returns the written lines."""
     out = out or run_dir(spark, "rare_groups_text")
     rare = _rare_countries(spark, folder).orderBy("nums", "country").limit(limit)
-    lines = rare.select(tab_join(F.col("country"), F.col("nums").cast("string")).alias("line"))
+    lines = checkpoint_result(rare.select(tab_join(F.col("country"), F.col("nums").cast("string")).alias("line")))
     write_text(lines, out)
-    # a written line always holds a tab, so an empty line read back stands for null
-    return spark.read.text(out).select(F.when(F.col("value") != "", F.col("value")).alias("line"))
+    return lines
 
 
 def rare_groups_export(spark: SparkSession, folder: str, out: str | None = None, limit: int = 10) -> DataFrame:
@@ -415,14 +415,16 @@ FROM (SELECT {NORMALIZED_COUNTRY_SQL} AS country FROM install_status) WHERE coun
 
 # ---------------------------------------------------------------- catalog
 
-def catalog_create_load(spark: SparkSession, folder: str, database: str = "apps",
+def catalog_create_load(spark: SparkSession, folder: str, database: str | None = None,
                         table: str = "install_status_orc", runs: int = 2) -> DataFrame:
     """Create the database and the commented ORC install table when absent, then
-    append the install file; each of ``runs`` runs does both, so rows accumulate.
+    append the install file; each of ``runs`` runs does both, so rows accumulate. Without
+    a ``database`` name a new one is made up, so the table starts empty.
     Returns the table's content."""
     from tidewater.sources.catalog import INSTALL_COLUMNS, append_rows, create_database, create_table
 
     location = run_dir(spark, "catalog")
+    database = database or f"apps_{location.rpartition('/')[2]}"
     for _ in range(runs):
         create_database(spark, database, location)
         create_table(spark, database, table, INSTALL_COLUMNS, comment="app install status records")

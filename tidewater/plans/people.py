@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.json_fields import integral_from_json, json_fields, simple_upper
 from tidewater.functions.text import is_blank
+from tidewater.operators.layout import checkpoint_result
 from tidewater.session import run_dir
 from tidewater.sources.files import bracketed_line, write_text
 from tidewater.sources.tables import read_table
@@ -85,8 +86,9 @@ def name_count_lines(spark: SparkSession, folder: str, out: str | None = None) -
     out = out or run_dir(spark, "name_counts")
     p = parsed_people(spark, folder, strings=("name",), texts=(), string_lists=()).where(~is_blank(F.col("line")))
     counts = p.groupBy(F.col("j.name").alias("name")).agg(F.count(F.lit(1)).alias("n"))
-    write_text(counts.select(bracketed_line("name", "n").alias("line")), out)
-    return spark.read.text(out).withColumnRenamed("value", "line")
+    lines = checkpoint_result(counts.select(bracketed_line("name", "n").alias("line")))
+    write_text(lines, out)
+    return lines
 
 
 def _ages(spark: SparkSession, folder: str) -> DataFrame:
