@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.operators.layout import checkpoint_result
+
 # Most (site, line) digests sent whole to every task; more are joined by a shuffle.
 SMALL_SITES = 200_000
 BLOCK_TAGS = "p|div|li|ul|ol|tr|td|th|h[1-6]|br|hr|title|nav|article|section|header|footer|table|body|head"
@@ -43,11 +45,8 @@ def drop_site_lines(pages: DataFrame, id_col: str, host: Column, text: Column,
     totals = sited.groupBy("host").agg(F.count(F.lit(1)).alias("pages")).where(F.col("pages") >= min_pages)
     held = sited.select("host", F.explode(F.array_distinct(digests)).alias("line")).groupBy("host", "line").agg(F.count(F.lit(1)).alias("n"))
     common = held.join(totals, "host").where(F.col("n") > max_share * F.col("pages"))
-    by_site = common.groupBy("host").agg(F.collect_list("line").alias("__common")).persist()
-    try:
-        small = by_site.agg(F.coalesce(F.sum(F.size("__common")), F.lit(0))).first()[0] <= SMALL_SITES
-    finally:
-        by_site.unpersist()
+    by_site = checkpoint_result(common.groupBy("host").agg(F.collect_list("line").alias("__common")))
+    small = by_site.agg(F.coalesce(F.sum(F.size("__common")), F.lit(0))).first()[0] <= SMALL_SITES
     joined = rows.join(F.broadcast(by_site) if small else by_site, "host", "left")
     keep = F.when(F.col("__common").isNull(), F.col("__lines")).otherwise(
         F.filter("__lines", lambda line: ~F.array_contains("__common", F.unhex(F.md5(line)))))
