@@ -100,6 +100,16 @@ def scan_columns(cells: DataFrame, family: str, columns: dict[str, str]) -> Data
     return picked.select("rowkey", *[DECODERS[kind](F.col(q)).alias(q) for q, kind in columns.items()])
 
 
+def latest_columns(writes: DataFrame, family: str, columns: dict[str, str]) -> DataFrame:
+    """``scan_columns`` over a log of writes: the newest write to each cell is picked for
+    all columns of a row key at once, so the log is shuffled once."""
+    wanted = writes.where((F.col("family") == family) & F.col("qualifier").isin(list(columns)))
+    picked = wanted.groupBy("rowkey").agg(*[
+        F.max(F.when(F.col("qualifier") == q, F.struct("version", "value"))).alias(q) for q in columns
+    ])
+    return picked.select("rowkey", *[DECODERS[kind](F.col(q)["value"]).alias(q) for q, kind in columns.items()])
+
+
 def dump_cells(cells: DataFrame) -> DataFrame:
     """Every cell as readable text: hexadecimal and UTF-8 forms of key and value."""
     return cells.select(

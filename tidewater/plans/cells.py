@@ -74,10 +74,7 @@ def scan_info_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Current ``info`` cells as one row per row key with decoded name, count,
     country and age; a missing cell or a wrong-width value gives null. The family
     and qualifier filter is applied before resolution and reaches the scan."""
-    writes = cell_writes(spark, folder).where(
-        (F.col("family") == "info") & F.col("qualifier").isin(list(INFO_COLUMNS))
-    )
-    return ops.scan_columns(ops.current_cells(writes), "info", INFO_COLUMNS)
+    return ops.latest_columns(cell_writes(spark, folder), "info", INFO_COLUMNS)
 
 
 def dump_cells(spark: SparkSession, folder: str) -> DataFrame:

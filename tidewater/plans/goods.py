@@ -3,12 +3,17 @@ goods_ename, goods_price), a table landed from a relational database."""
 
 from __future__ import annotations
 
+import uuid
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.codec import bytes_int, bytes_long, long_bytes, low_bytes, utf8_bytes, utf8_text
 from tidewater.functions.text import contains_text, tab_join
 from tidewater.operators.ranking import top_k
+from tidewater.operators.rowwise import map_batches
 from tidewater.sources.tables import read_table
 from tidewater.sources.topics import encode_records
 
@@ -129,3 +134,25 @@ def encoded_goods(spark: SparkSession, folder: str) -> DataFrame:
     for c in GOODS_COLUMNS:
         same = same & back[c].eqNullSafe(F.col(c))
     return enc.select("id", "value", F.coalesce(same, F.lit(False)).alias("decoded_ok"))
+
+
+class PartitionSetup:
+    """What is made once for a partition: an id, and the number of rows seen so far."""
+
+    def __init__(self):
+        self.id, self.seen = uuid.uuid4().hex, 0
+
+
+def doubled_prices(spark: SparkSession, folder: str, partitions: int = 4) -> DataFrame:
+    """Goods run through Python partition by partition: the doubled price, the id of the
+    partition's one setup, and the row's place in its partition."""
+
+    def double(batch: pa.RecordBatch, setup: PartitionSetup) -> pa.RecordBatch:
+        n, before = batch.num_rows, setup.seen
+        setup.seen += n
+        return pa.RecordBatch.from_arrays(
+            [batch.column("id"), pc.multiply(batch.column("goods_price"), 2.0), pa.array([setup.id] * n, pa.string()),
+             pa.array(range(before + 1, before + n + 1), pa.int64())], ["id", "price2", "setup_id", "seq"])
+
+    rows = goods(spark, folder).select("id", "goods_price").repartition(partitions)
+    return map_batches(rows, double, "id bigint, price2 double, setup_id string, seq bigint", PartitionSetup)

@@ -12,6 +12,7 @@ from tidewater.functions.time import utc_day
 from tidewater.operators import aggregates as agg
 from tidewater.operators import setops
 from tidewater.operators.joins import cogroup
+from tidewater.operators.sampling import sample_rows
 from tidewater.session import run_dir
 from tidewater.sources.tables import read_table
 
@@ -147,3 +148,8 @@ def priority_total_while_writing(spark: SparkSession, folder: str, out: str | No
 PRIORITY_TOTAL_SQL = """
 SELECT CAST(coalesce(sum(priority), 0) AS BIGINT) AS total, CAST(count(*) AS BIGINT) AS rows FROM seed_queue
 """
+
+
+def redrawn_seeds(spark: SparkSession, folder: str, fraction: float = 1, seed: int = 4) -> DataFrame:
+    """Crawl seeds drawn with replacement, each ``fraction`` times on average."""
+    return sample_rows(web_seeds(spark, folder), fraction, seed, with_replacement=True)

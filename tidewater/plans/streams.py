@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tidewater.plans.dictionaries import load_dictionary
 from tidewater.plans.installs import DICTIONARY_SQL
+from tidewater.plans.topics import STORED_SQL
 from tidewater.session import run_dir
 from tidewater.sources.tables import read_table, table_path
 from tidewater.sources.topics import assign, assign_all
@@ -169,3 +170,34 @@ SELECT 0 AS batch, k.key,
        coalesce((SELECT list(n) FROM counts c WHERE c.key = k.key), []) AS counts
 FROM keys k
 """
+
+
+def stream_country_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Running totals per country code of the ``country_codes`` stream, kept in a keyed
+    cell table under ``spark_country_<code>``."""
+    work = run_dir(spark, "stream_totals")
+    records = assign_all(topic_stream(spark, folder), CODES_TOPIC)
+    jobs.running_token_totals(spark, records, f"{work}/table", f"{work}/checkpoint", "spark_country_")
+    return jobs.read_cell_table(spark, f"{work}/table").select("rowkey", "family", "qualifier", "value")
+
+
+STREAM_COUNTRY_TOTALS_SQL = f"""WITH {_TOKENS_SQL.format(topic='country_codes')}
+SELECT encode('spark_country_' || code) AS rowkey, 'info' AS family, 'count' AS qualifier,
+       unhex(printf('%016X', count(*))) AS value
+FROM tok GROUP BY code"""
+
+
+def stream_from_offsets(spark: SparkSession, folder: str, group: str = "wordcount-app", topic: str = TEXT_TOPIC,
+                        work: str | None = None) -> DataFrame:
+    """Word counts of a topic streamed from where the group's stored offsets left off. The
+    new offsets go to a copy of the commit history in ``<work>/ledger``."""
+    work = work or run_dir(spark, "stream_from_offsets")
+    read_table(spark, folder, "offset_commits").write.parquet(f"{work}/ledger")
+    jobs.count_unread_words(spark, topic_stream(spark, folder), f"{work}/ledger", group, topic, f"{work}/out", f"{work}/checkpoint")
+    return read_batches(spark, f"{work}/out", "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+STREAM_FROM_OFFSETS_SQL = f"""WITH {STORED_SQL}, {_TOKENS_SQL.format(topic='text_lines')}
+SELECT tok.code AS word, count(*) AS n
+FROM tok LEFT JOIN stored s ON s."group" = 'wordcount-app' AND s.topic = tok.topic AND s.partition = tok.partition
+WHERE s.next_offset IS NULL OR tok."offset" >= s.next_offset GROUP BY 1"""

@@ -197,3 +197,21 @@ SELECT 'enrich-app' AS "group", 'country_codes' AS topic, p.partition,
             ELSE greatest(m.next_offset, r.upto) END AS next_offset
 FROM parts p LEFT JOIN mine m ON m.partition = p.partition LEFT JOIN recs r ON r.partition = p.partition
 """
+
+
+def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Unread records and expired offsets of every consumer group, by topic partition."""
+    return off.consumer_lag(topic_records(spark, folder), offset_commits(spark, folder))
+
+
+CONSUMER_LAG_SQL = f"""
+WITH {STORED_SQL},
+parts AS (SELECT "group", topic, partition FROM stored
+          UNION SELECT s."group", s.topic, r.partition FROM stored s JOIN topic_records r ON r.topic = s.topic)
+SELECT p."group", p.topic, p.partition, any_value(s.next_offset) AS next_offset, min(r."offset") AS earliest,
+       max(r."offset") AS last_offset, count(r."offset") FILTER (s.next_offset IS NULL OR r."offset" >= s.next_offset) AS unread,
+       coalesce(any_value(s.next_offset) < min(r."offset"), false) AS expired
+FROM parts p LEFT JOIN stored s USING ("group", topic, partition)
+LEFT JOIN topic_records r ON r.topic = p.topic AND r.partition = p.partition
+GROUP BY 1, 2, 3
+"""

@@ -87,3 +87,25 @@ def next_commits(records: DataFrame, commits: DataFrame, group: str, topic: str,
         F.greatest(F.col("stored"), F.col("upto")).alias("next_offset"),
         F.lit(now).cast("timestamp").alias("committed_at"),
     )
+
+
+def consumer_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
+    """How far each group is behind on every partition of the topics it has commits for:
+    its next offset, the partition's first and last offsets, the records still unread
+    (offsets may have gaps, so records are counted), and whether its next offset has
+    expired. Records meet only the stored offsets, one row per group and partition."""
+    key = ["group", "topic", "partition"]
+    stored = stored_offsets(commits).select(*key, "next_offset")
+    live = offset_ranges(records)
+    there = stored.select("group", "topic").distinct().join(live.select("topic", "partition"), "topic").select(*key)
+    unread = records.select("topic", "partition", "offset").join(
+        sized_broadcast(stored, PARTITION_ROW_LIMIT), ["topic", "partition"]
+    ).where(F.col("offset") >= F.col("next_offset")).groupBy(*key).agg(F.count(F.lit(1)).alias("unread"))
+    rows = there.unionByName(stored.select(*key)).distinct().join(stored, key, "left").join(
+        live, ["topic", "partition"], "left").join(unread, key, "left")
+    everything = F.when(F.col("next_offset").isNull(), F.col("records"))
+    return rows.select(
+        *key, "next_offset", F.col("from_offset").alias("earliest"), (F.col("until_offset") - 1).alias("last_offset"),
+        F.coalesce("unread", everything, F.lit(0)).cast("bigint").alias("unread"),
+        F.coalesce(F.col("next_offset") < F.col("from_offset"), F.lit(False)).alias("expired"),
+    )
