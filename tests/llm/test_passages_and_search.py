@@ -52,6 +52,25 @@ def test_cut_repeats(spark, monkeypatch, block):
     assert repeats.cut_repeats(docs.limit(0)).count() == 0
 
 
+def test_common_passage_is_searched_in_bounded_shards(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "BLOCK", 32)
+    monkeypatch.setattr(repeats, "SHARD_BYTES", 20_000)
+    search = repeats.repeated_bytes
+
+    def bounded(bodies, length):
+        assert sum(map(len, bodies)) <= 2 * 20_000
+        return search(bodies, length)
+
+    monkeypatch.setattr(repeats, "repeated_bytes", bounded)
+    rnd = random.Random(8)
+    prose = lambda n: "".join(rnd.choices("abcdefgh ", k=n))
+    passage = prose(500)
+    texts = [prose(250) + passage + prose(250) for _ in range(600)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = sorted(map(tuple, repeats.cut_repeats(docs).collect()))
+    assert [(*r[1:4], bytes(r[4])) for r in got] == list(without_repeats([t.encode() for t in texts], 200))
+
+
 def test_drop_site_lines(spark):
     pages = [(i, "http://A.example/x", f"Menu\nstory {i}\n\n  Menu \nend {i % 2}") for i in range(10)]
     pages += [(20 + i, "http://small.example/", "Menu\nsame") for i in range(3)] + [(30, None, "Menu"), (31, "not a url", None), (0, "http://a.example/", "Menu\nextra")]

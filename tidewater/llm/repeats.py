@@ -4,26 +4,29 @@ Every window of ``length`` bytes has an anchor: the gram in it whose hash is sma
 Equal windows have equal anchors, so windows meet by anchor. Consecutive windows with the
 same anchor travel as one segment. Segments that are equal as a whole are counted; the
 others, where a repeated passage begins or ends, are put together by anchor into shards of
-bounded size and searched with a suffix array."""
+bounded size and searched with a suffix array. Where too many of them have one anchor,
+their windows get anchors from longer grams, which tell more of them apart, until few
+enough meet; a gram as long as the window leaves only equal ones together."""
 
 from __future__ import annotations
 
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.components import paired_blocks
 from tidewater.llm.suffixes import common_prefixes, suffix_array
 from tidewater.operators.layout import checkpoint_result
 
-GRAM = 64  # a power of two
+GRAM = 64
 PIECE = 1 << 19  # bytes looked at together
-SHARD_BYTES = 2_000_000
-BLOCK = 4096  # segments of one anchor in a shard: at most about twice as many
+SHARD_BYTES = 2_000_000  # at most twice as many are searched together
+BLOCK = 4096  # most segments of one anchor that are searched together
 BITS = np.uint64((1 << 20) - 1)
 ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
 
@@ -34,20 +37,23 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def segments(text: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
+def segments(text: np.ndarray, ends: np.ndarray, length: int, gram: int = GRAM) -> np.ndarray:
     """Runs of windows with the same anchor, over texts that lie end to end: start of the
-    first and of the last window, the anchor's hash, and a hash of all bytes covered."""
+    first and of the last window, the anchor's hash, and a hash of all bytes covered.
+    Anchors are ``gram`` bytes long, at most ``length``."""
     if len(text) < length:
         return np.zeros((4, 0), np.uint64)
     grams = mixed(text.astype(np.uint64) + np.uint64(1))
     size = 1
-    while size < GRAM:
+    while 2 * size <= gram:
         grams = grams[:-size] * (ODD[0] + np.uint64(2 * size)) + grams[size:]
         size *= 2
+    if gram > size:
+        grams = grams[:size - gram] * (ODD[0] + np.uint64(2 * gram)) + grams[gram - size:]
     grams = mixed(grams)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(grams)])
     least = (grams & ~BITS) | np.arange(len(grams), dtype=np.uint64)
-    span, size = length - GRAM + 1, 1
+    span, size = length - gram + 1, 1
     while 2 * size <= span:
         least, size = np.minimum(least[:-size], least[size:]), 2 * size
     if span > size:
@@ -90,29 +96,34 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         raise ValueError(f"length must be at least {2 * GRAM}")
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("body"))
 
-    def anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def anchored(gram: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
         def flush(pieces: list) -> pa.RecordBatch:
             ids, offsets, parts = zip(*pieces)
             ends = np.cumsum(list(map(len, parts)))
-            first, last, anchor, covered = segments(np.concatenate(parts), ends, length)
+            first, last, anchor, covered = segments(np.concatenate(parts), ends, length, gram)
             own = np.searchsorted(ends, first.astype(np.int64), "right")
             shift = np.array(offsets)[own] - (ends - list(map(len, parts)))[own]
             return pa.RecordBatch.from_arrays([pa.array(np.array(ids)[own]), pa.array(first.astype(np.int64) + shift),
                                                pa.array(last.astype(np.int64) + length + shift),
                                                pa.array(anchor.view(np.int64)), pa.array(covered.view(np.int64))],
                                               ["id", "from", "to", "anchor", "print"])
-        pieces, size = [], 0
-        for batch in batches:
-            for i, body in zip(batch.column("id").to_pylist(), batch.column("body")):
-                body = np.frombuffer(body.as_buffer(), np.uint8)
-                for start in range(0, max(0, len(body) - length + 1), PIECE - length):
-                    pieces.append((i, start, body[start:start + PIECE - 1]))
-                    size += len(pieces[-1][2])
-                    if size >= PIECE:
-                        yield flush(pieces)
-                        pieces, size = [], 0
-        if pieces:
-            yield flush(pieces)
+
+        def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            pieces, size = [], 0
+            for batch in batches:
+                parts = batch.column("parts").to_pylist() if "parts" in batch.schema.names else [None] * len(batch)
+                for i, body, own in zip(batch.column("id").to_pylist(), batch.column("body"), parts):
+                    body = np.frombuffer(body.as_buffer(), np.uint8)
+                    for a, b in [(0, len(body))] if own is None else [(p["from"], p["to"]) for p in own]:
+                        for start in range(a, max(a, b - length + 1), PIECE - length):
+                            pieces.append((i, start, body[start:min(b, start + PIECE - 1)]))
+                            size += len(pieces[-1][2])
+                            if size >= PIECE:
+                                yield flush(pieces)
+                                pieces, size = [], 0
+            if pieces:
+                yield flush(pieces)
+        return found
 
     def bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -122,7 +133,16 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     def searched(shard: pa.Table) -> pa.Table:
         place = np.stack([shard.column("id").to_numpy(), shard.column("from").to_numpy()])
-        own = np.unique(place, axis=1, return_index=True)[1]  # a segment may come for several of its anchor's parts
+        own = np.unique(place, axis=1, return_index=True)[1]  # rows that repeat an id bring its segments again
+        anchors = shard.column("anchor").to_numpy()
+        own = own[np.argsort(anchors[own], kind="stable")]
+        # anchors together until they fill SHARD_BYTES, each of them whole
+        sizes = pc.binary_length(shard.column("body")).to_numpy()[own]
+        before = (np.cumsum(sizes, dtype=np.int64) - sizes)[np.searchsorted(anchors[own], anchors[own])]
+        found = [edges_in(shard, place, some) for some in np.split(own, np.flatnonzero(np.diff(before // SHARD_BYTES)) + 1)]
+        return pa.concat_tables(found)
+
+    def edges_in(shard: pa.Table, place: np.ndarray, own: np.ndarray) -> pa.Table:
         texts = shard.column("body").take(own).to_pylist()
         gone = repeated_bytes(texts, length)
         starts = np.cumsum([0, *(len(t) + 1 for t in texts)])
@@ -151,25 +171,35 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     cut_schema = pa.schema([("anchor", long), ("id", long), ("from", long), ("alone", pa.bool_()), ("body", binary)])
     result_schema = pa.schema([("id", long), ("n_bytes", long), ("n_removed", long), ("n_spans", long), ("kept", binary)])
 
-    found = rows.mapInArrow(anchored, "id long, `from` long, `to` long, anchor long, print long")
     same, meeting = Window.partitionBy("anchor", "print"), Window.partitionBy("anchor")
-    judged = found.select("*", F.count(F.lit(1)).over(same).alias("n"), F.min(F.struct("id", "from")).over(same).alias("one"),
-                          (F.min("print").over(meeting) < F.max("print").over(meeting)).alias("varied"))
-    judged = checkpoint_result(judged.where("n > 1 or varied").select(
-        "id", "from", "to", "anchor", (F.col("n") == 1).alias("alone"), (F.col("varied") & (F.col("one") == F.struct("id", "from"))).alias("compare")))
-
-    compare = judged.where("compare")
-    members = compare.select("anchor", "id", "from", "to", "alone").distinct().withColumn("segment", F.struct("id", "from"))
-    size = compare.agg(F.coalesce(F.sum(F.col("to") - F.col("from")), F.lit(0))).first()[0]
+    found_schema = "id long, `from` long, `to` long, anchor long, print long"
+    found, gram, whole, few = rows.mapInArrow(anchored(GRAM), found_schema), GRAM, [], []
+    while True:
+        judged = found.select("*", F.count(F.lit(1)).over(same).alias("n"), F.min(F.struct("id", "from")).over(same).alias("one"),
+                              (F.min("print").over(meeting) < F.max("print").over(meeting)).alias("varied"))
+        judged = checkpoint_result(judged.where("n > 1 or varied").select(
+            "id", "from", "to", "anchor", (F.col("n") == 1).alias("alone"), (F.col("varied") & (F.col("one") == F.struct("id", "from"))).alias("compare")))
+        whole.append(judged.where("not alone").select("id", "from", "to"))
+        members = judged.where("compare").select("anchor", "id", "from", "to", "alone").distinct()
+        met = members.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("to") - F.col("from")).alias("size"))
+        crowded = checkpoint_result(met.where((F.col("n") > BLOCK) | (F.col("size") > SHARD_BYTES)).select("anchor"))
+        if crowded.isEmpty():
+            few.append(members)
+            break
+        few.append(members.join(crowded, "anchor", "left_anti"))
+        again = members.join(crowded, "anchor", "left_semi").groupBy("id").agg(F.collect_list(F.struct("from", "to")).alias("parts"))
+        gram = length - (length - gram) // 4
+        found = rows.join(again, "id").mapInArrow(anchored(gram), found_schema)
+
+    members = reduce(DataFrame.unionByName, few)
+    size = members.agg(F.coalesce(F.sum(F.col("to") - F.col("from")), F.lit(0))).first()[0]
     shards = max(1, -(-size // SHARD_BYTES))
     wanted = members.groupBy("id").agg(F.collect_list(F.struct("from", "to", "anchor", "alone")).alias("parts"))
     texts = rows.join(wanted, "id").mapInArrow(bodies, "anchor long, id long, `from` long, alone boolean, body binary")
-    parts = paired_blocks(members.select("anchor", "segment"), "anchor", "segment", BLOCK).select(
-        "part", "anchor", F.col("segment.id").alias("id"), F.col("segment.from").alias("from"))
-    dealt = texts.join(parts, ["anchor", "id", "from"]).withColumn("shard", F.pmod("part", F.lit(shards)))
+    dealt = texts.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
     edges = dealt.groupBy("shard").applyInArrow(searched, "id long, `from` long, `to` long")
 
-    spans = judged.where("not alone").select("id", "from", "to").unionByName(edges).distinct()
+    spans = reduce(DataFrame.unionByName, [*whole, edges]).distinct()
     by_text = spans.groupBy("id").agg(F.collect_list(F.struct("from", "to")).alias("spans"))
     made = rows.join(by_text, "id", "left").mapInArrow(cut, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
     return made.withColumnRenamed("id", id_col)
