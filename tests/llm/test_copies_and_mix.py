@@ -111,6 +111,30 @@ def test_mix_reaches_its_targets(library):
         assert want <= 3 * source + 1e-6 and abs(taken[source] - want) <= 3 * 64 + 0.01 * want
 
 
+@pytest.fixture(scope="module")
+def small_sources(spark):
+    rows = [(i, "w " * 10, f"s{i}", "x") for i in range(300)] + [(1000 + i, "w " * 50, "large", "x") for i in range(200)]
+    return spark.createDataFrame(rows, SCHEMA)
+
+
+def test_mix_plays_small_sources(small_sources):
+    rows = mixing.words_taken(small_sources).collect()
+    small = [r for r in rows if r["size"] == 10]
+    assert all(r.taken > 0 and abs(r.taken - r.target) <= 1 for r in small)
+    assert sum(r.taken for r in rows) == 13_000
+    assert {r.doc_id for r in mixing.repeat_to_mix(small_sources).collect()} >= set(range(300))
+
+
+def test_mix_is_even_throughout(small_sources):
+    rows, plays = mixing.mix(small_sources)
+    large = {r.row for r in rows.where("source = 'large'").collect()}
+    slots = {p.slot: p.row in large for p in plays.collect()}
+    assert sorted(slots) == list(range(len(slots)))
+    share = sum(slots.values()) / len(slots)
+    for start in range(0, len(slots) - 50, 50):
+        assert abs(sum(slots[i] for i in range(start, start + 50)) - 50 * share) <= 5
+
+
 def test_mix_does_not_depend_on_row_order(library):
     assert sorted(mixing.words_taken(library).collect()) == sorted(mixing.words_taken(library.repartition(7, "text").orderBy(F.desc("doc_id"))).collect())
 

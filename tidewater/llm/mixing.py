@@ -1,10 +1,10 @@
 """Mixing sources to target weights with a low-discrepancy schedule.
 
-The mix is a sequence of equal slots. Slot ``i`` gets the point ``frac(i * golden
-ratio)``, which picks a source from the cumulative target shares, so every stretch of
-the mix holds the sources in nearly their target proportions. Each source's rows are
-shuffled, laid end to end and cut into blocks of as many words as a slot; its k-th slot
-plays its k-th block, starting over when the source runs out."""
+Each source's rows are shuffled and laid end to end, starting over when the source runs
+out, until its target is reached; that is cut into blocks. A source's blocks are spread
+evenly over the mix, so every stretch of the mix holds the sources in nearly their target
+proportions. Where the first block lies follows from ``frac(i * golden ratio)`` for the
+i-th source, so sources with few blocks are spread evenly too."""
 
 from __future__ import annotations
 
@@ -18,7 +18,6 @@ WORD = r"[^\x20\x09-\x0D]+"
 # the golden ratio, so products stay within 64 bits.
 POINTS = 1 << 31
 GOLDEN_STEP = 1327217885
-CELLS = 1024
 # Most sources whose table is sent whole to every task; more are joined by a shuffle.
 SMALL_SOURCES = 100_000
 
@@ -73,32 +72,22 @@ def _small(df: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(df) if rows <= SMALL_SOURCES else df
 
 
-def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), id_col: str = "doc_id", text_col: str = "text",
-        source_col: str = "source", block_words: int = 64, max_repeats: int = 3, seed: int = 1) -> tuple[DataFrame, DataFrame]:
-    """The rows with their source's target, and the mix itself.
-
-    Returns ``(rows, plays)``. ``rows`` has ``row`` (a number for each input row, so
-    repeated ids stay apart), the id, source, ``size`` in words, ``source_size`` and
-    ``target``. ``plays`` lists the mix: ``slot``, ``row``, ``first_word`` and ``words``
-    of each stretch of a row that a slot plays. A row is played at most ``max_repeats``
-    times. The same rows give the same mix whatever their order or partitioning.
-
-    A null source is a source of its own; a null or empty text has no words and is
-    never played. With no rows, or no words, the mix is empty."""
-    spark = docs.sparkSession
+def stretches(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), id_col: str = "doc_id", text_col: str = "text",
+              source_col: str = "source", block_words: int = 64, max_repeats: int = 3, seed: int = 1) -> tuple[DataFrame, DataFrame]:
+    """``mix`` with the place of each block, ``at`` (0 to 2^31), ``src`` and ``block``,
+    instead of its slot."""
     key = F.xxhash64(F.col(id_col), F.lit(seed))
     sized = checkpoint_result(docs.select(F.col(id_col).alias("__id"), F.col(source_col).alias("source"),
                                           word_count(F.col(text_col)).alias("size"), key.alias("__key")))
     by_source = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     shares = targets(cyclic_weights(by_source, weights), max_repeats)
     upto = Window.orderBy(F.col("source").asc_nulls_last())
-    total = F.sum("target").over(Window.partitionBy())
-    point = lambda c: F.coalesce(F.round(c / F.when(total > 0, total) * POINTS), F.lit(0)).cast("long")
-    sources = checkpoint_result(shares.select(
-        "*", F.row_number().over(upto).alias("src"), point(F.sum("target").over(upto)).alias("to"),
-        point(F.sum("target").over(upto) - F.col("target")).alias("from")))
+    # whole words whose sum over all sources is right; no source is left out
+    upto_here = F.sum("target").over(upto)
+    whole = (F.round(upto_here) - F.round(upto_here - F.col("target"))).cast("long")
+    sources = checkpoint_result(shares.select("*", F.row_number().over(upto).cast("long").alias("src"), F.least(
+        F.greatest(whole, F.ceil(F.least("target", F.lit(1.0)))), F.col("source_size") * max_repeats).alias("quota")))
     n_docs, n_sources = sized.count(), sources.count()
-    words = sources.agg(F.coalesce(F.sum("source_size"), F.lit(0))).first()[0]
 
     # rows of each source in shuffled order, with the words before each
     buckets = max(1, round(n_docs ** 0.5))
@@ -106,37 +95,50 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), id_col: str = "
     known = known.withColumn("__b", F.pmod(F.shiftright("__key", 20), F.lit(buckets)))
     order = known.withColumn("__order", F.struct("__key", "__id", "size"))
     lined = running_total(order, "src", "__b", "__order", F.col("size"), "start")
-    lined = checkpoint_result(lined.select("__id", "source", "size", "source_size", "target", "src", "start",
+    lined = checkpoint_result(lined.select("__id", "source", "size", "source_size", "target", "src", "quota", "start",
                                            F.monotonically_increasing_id().alias("row")))
 
-    # slots: a point for each, its source, and its place among that source's slots
-    slots = round(words / block_words) or int(words > 0)
-    chunk = max(1, round(slots ** 0.5))
-    at = F.pmod(F.pmod(F.col("id"), F.lit(POINTS)) * F.lit(GOLDEN_STEP), F.lit(POINTS))
-    points = spark.range(slots).select(F.col("id").alias("slot"), at.alias("at"), F.floor(at / (POINTS // CELLS)).alias("cell"))
-    owners = sources.where('"from" < "to"'.replace('"', "`")).select(
-        "src", F.ceil(F.col("source_size") / block_words).alias("blocks"), "from", "to",
-        F.explode(F.sequence(F.floor(F.col("from") / (POINTS // CELLS)), F.floor((F.col("to") - 1) / (POINTS // CELLS)))).alias("cell"))
-    owned = points.join(_small(owners, n_sources), "cell").where("at >= `from` and at < `to`")
-    owned = owned.select("slot", "src", "blocks", F.floor(F.col("slot") / chunk).alias("chunk"))
-    ranked = running_total(owned, "src", "chunk", "slot", F.lit(1), "rank").where(F.col("rank") < F.col("blocks") * max_repeats)
-    schedule = ranked.select("slot", "src", (F.col("rank") % F.col("blocks")).alias("block"))
-
-    # the stretch of each row that lies in each block of its source
-    end = F.col("start") + F.col("size")
-    pieces = lined.where("size > 0").select("src", "row", "start", end.alias("end"), F.explode(F.sequence(
-        F.floor(F.col("start") / block_words), F.floor((end - 1) / block_words))).alias("block"))
-    first = F.greatest(F.col("start"), F.col("block") * block_words)
+    # each time that a row comes up before its source's quota is reached, and the blocks it lies in
+    size, quota = F.col("source_size"), F.col("quota")
+    rounds = lined.where("size > 0 and start < quota").select("src", "row", "size", "quota", F.explode(F.sequence(
+        F.col("start"), quota - 1, size)).alias("begin"))
+    end = F.least(F.col("begin") + F.col("size"), quota)
+    pieces = rounds.select("src", "row", "quota", "begin", end.alias("end"), F.explode(F.sequence(
+        F.floor(F.col("begin") / block_words), F.floor((end - 1) / block_words))).alias("block"))
+    first = F.greatest(F.col("begin"), F.col("block") * block_words)
     words_in = F.least(F.col("end"), (F.col("block") + 1) * block_words) - first
-    pieces = pieces.select("src", "block", "row", (first - F.col("start")).alias("first_word"), words_in.alias("words"))
-    plays = schedule.join(pieces, ["src", "block"]).select("slot", "row", "first_word", "words")
+    shift = F.pmod(F.col("src") * F.lit(GOLDEN_STEP), F.lit(POINTS))
+    at = F.floor((F.col("block") * F.lit(float(POINTS)) + shift) / F.ceil(quota / block_words))
+    plays = pieces.select(at.alias("at"), "src", "block", "row", (first - F.col("begin")).alias("first_word"), words_in.alias("words"))
     return lined.select("row", F.col("__id").alias(id_col), "source", "size", "source_size", "target"), plays
 
 
+def mix(docs: DataFrame, **options) -> tuple[DataFrame, DataFrame]:
+    """The rows with their source's target, and the mix itself.
+
+    Returns ``(rows, plays)``. ``rows`` has ``row`` (a number for each input row, so
+    repeated ids stay apart), the id, source, ``size`` in words, ``source_size`` and
+    ``target``. ``plays`` lists the mix: ``slot``, ``row``, ``first_word`` and ``words``
+    of each stretch of a row that a slot plays. Slots are numbered from 0 and hold
+    ``block_words`` words, the last one of a source what is left of its target. Every
+    source with words is played, for its target in whole words, and a row at most
+    ``max_repeats`` times. The same rows give the same mix whatever their order or
+    partitioning. See ``stretches`` for options.
+
+    A null source is a source of its own; a null or empty text has no words and is
+    never played. With no rows, or no words, the mix is empty."""
+    rows, plays = stretches(docs, **options)
+    blocks = checkpoint_result(plays.select("at", "src", "block").distinct())
+    chunks = max(1, round(blocks.count() ** 0.5))
+    placed = blocks.select("*", F.lit(0).alias("all"), F.floor(F.col("at") * chunks / POINTS).alias("chunk"), F.struct("at", "src", "block").alias("place"))
+    slots = running_total(placed, "all", "chunk", "place", F.lit(1), "slot").select("src", "block", "slot")
+    return rows, plays.join(slots, ["src", "block"]).select("slot", "row", "first_word", "words")
+
+
 def words_taken(docs: DataFrame, **options) -> DataFrame:
     """Each row's id, size, source size and target with ``taken``, the words of it that
-    the mix plays, repeats counted (0 when it plays none). See ``mix`` for options."""
-    rows, plays = mix(docs, **options)
+    the mix plays, repeats counted (0 when it plays none). See ``stretches`` for options."""
+    rows, plays = stretches(docs, **options)
     taken = plays.groupBy("row").agg(F.sum("words").alias("taken"))
     return rows.join(taken, "row", "left").select(
         *[c for c in rows.columns if c not in ("row", "source")], F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
@@ -146,7 +148,7 @@ def repeat_to_mix(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFra
     """The whole rows of the mix: each row as many times as the mix plays its first
     word, so a source's rows make up its target share, and rows it never starts go.
     Ids must be unique."""
-    rows, plays = mix(docs, id_col=id_col, **options)
+    rows, plays = stretches(docs, id_col=id_col, **options)
     starts = plays.where("first_word = 0").groupBy("row").agg(F.count(F.lit(1)).cast("int").alias("__times"))
     times = rows.join(starts, "row").select(F.col(id_col).alias("__times_id"), "__times")
     played = docs.join(times, F.col(id_col) == F.col("__times_id"))
