@@ -4,6 +4,7 @@ import hashlib
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -72,6 +73,15 @@ def test_similar_groups_miss_no_link(spark, words, percent):
     assert {r.doc_id for r in kept.collect()} == {i for i, r in enumerate(root) if i == r}
 
 
+@pytest.mark.parametrize("percent,small,large", [(80, 8, 10), (80, 12, 15), (85, 13, 15)])
+def test_similar_sets_share_enough_keys(percent, small, large):
+    keys, rnd = similar_sets.Keys(percent), np.random.default_rng(large)
+    for _ in range(20_000):
+        whole = rnd.integers(0, 1 << 64, large, np.uint64)
+        one, other = ({level: (least, set(found.tolist())) for level, least, found in keys.of(np.sort(s))} for s in (whole, whole[:small]))
+        assert any(len(one[level][1] & other[level][1]) >= max(one[level][0], other[level][0]) for level in one.keys() & other.keys())
+
+
 def test_similar_groups_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(similar_sets, "BLOCK", 3)
     words = [f"w{i}" for i in range(50)]

@@ -157,10 +157,12 @@ class Keys:
                 keys = mixed(sums[at[1:]] - sums[at[:-1]] + ODD[0] * (np.arange(cells, dtype=np.uint64) + np.uint64(level << 32)))
                 filled = at[1:] > at[:-1]
                 # Cells that agree because they are empty tell nothing; they are left out
-                # unless a similar set might agree in no others.
+                # unless a similar set might agree in no others. Such a set may have left
+                # out its own, so only one key is sure to be shared then.
+                least = max(1, int(filled.sum()) - self.differing(largest))
                 if filled.sum() > self.differing(largest):
                     keys = keys[filled]
-                made.append((level, len(keys) - self.differing(largest), keys))
+                made.append((level, least, keys))
         return made
 
 
