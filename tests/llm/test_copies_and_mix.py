@@ -39,6 +39,16 @@ def test_drop_copies_keeps_whole_rows(copies):
     assert exact_copies.copy_groups(copies.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("keep", ["smallest", "largest"])
+def test_rows_without_id_stay(spark, keep):
+    rows = [(None, "one two"), (None, "one two"), (None, "three four"), (5, "five six"), (None, "five six"), (7, "seven")]
+    docs = spark.createDataFrame([(*r, "s", "x") for r in rows], SCHEMA)
+    want = {(None, "one two"), (None, "three four"), (5, "five six"), (7, "seven")}
+    for step in (lambda d: exact_copies.drop_copies(d, keep=keep), similar_sets.drop_similar, mixing.repeat_to_mix):
+        docs = step(docs).localCheckpoint()
+        assert docs.count() == 4 and {(r.doc_id, r.text) for r in docs.collect()} == want
+
+
 def shingles(text, n):
     words = (text or "").lower().split()
     return {tuple(words[i:i + n]) for i in range(len(words) - n + 1)} if len(words) >= n else {tuple(words)} - {()}

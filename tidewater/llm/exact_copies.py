@@ -54,13 +54,16 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     The other columns ride along as one struct picked by id, so the texts are moved
     once. A null text counts as empty and comes back as null if its row is the one
-    kept; among rows equal in id and text any one stays."""
+    kept; among rows equal in id and text any one stays. A row without an id stays only if
+    no copy has one."""
     body = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
     others = [c for c in docs.columns if c != text_col]
     row = F.struct(F.col(text_col).isNull().alias("no_text"), *[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(others)])
     pick = F.min_by if keep == "smallest" else F.max_by
     _kept(keep)
-    picked = docs.groupBy(F.md5(body).alias("__digest"), body.alias("__body")).agg(pick(row, F.col(id_col)).alias("__row"))
+    missing = F.col(id_col).isNull()
+    order = F.struct(missing if keep == "smallest" else ~missing, F.col(id_col))  # never null, so no row is passed over
+    picked = docs.groupBy(F.md5(body).alias("__digest"), body.alias("__body")).agg(pick(row, order).alias("__row"))
     text = F.when(~F.col("__row.no_text"), F.col("__body").cast("string"))
     return picked.select(*[text.alias(c) if c == text_col else F.col(f"__row.c{others.index(c)}").alias(c)
                            for c in docs.columns])

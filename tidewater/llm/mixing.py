@@ -144,12 +144,14 @@ def words_taken(docs: DataFrame, **options) -> DataFrame:
         *[c for c in rows.columns if c not in ("row", "source")], F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
 
 
-def repeat_to_mix(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+def repeat_to_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """The whole rows of the mix: each row as many times as the mix plays its first
     word, so a source's rows make up its target share, and rows it never starts go.
-    Ids must be unique."""
-    rows, plays = stretches(docs, id_col=id_col, **options)
+    Ids must be unique; rows without one are told apart by their texts."""
+    unnamed = F.when(F.col(id_col).isNull(), F.sha2(F.coalesce(F.col(text_col), F.lit("")).cast("binary"), 256))
+    keyed = docs.withColumn("__key_id", F.struct(F.col(id_col).alias("id"), unnamed.alias("text")))
+    rows, plays = stretches(keyed, id_col="__key_id", text_col=text_col, **options)
     starts = plays.where("first_word = 0").groupBy("row").agg(F.count(F.lit(1)).cast("int").alias("__times"))
-    times = rows.join(starts, "row").select(F.col(id_col).alias("__times_id"), "__times")
-    played = docs.join(times, F.col(id_col) == F.col("__times_id"))
+    times = rows.join(starts, "row").select(F.col("__key_id").alias("__times_id"), "__times")
+    played = keyed.join(times, F.col("__key_id") == F.col("__times_id"))
     return played.withColumn("__times", F.explode(F.array_repeat(F.lit(0), F.col("__times")))).select(*[F.col(f"`{c}`") for c in docs.columns])

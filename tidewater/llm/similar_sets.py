@@ -200,7 +200,8 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     Words are split at ASCII white space, with A-Z in lower case. A text with fewer words
     is one shingle; a null text or one without words has none and is linked with nothing.
-    Ids are whole numbers; rows that repeat an id share its component. No pair is missed:
+    Ids are whole numbers; rows that repeat an id share its component, and rows without
+    one have none. No pair is missed:
     candidates are found by keys that all similar sets share, and a group that shares a
     key is compared in blocks of bounded size, however large it is."""
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
@@ -240,7 +241,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     sized = checkpoint_result(rows.mapInArrow(prints, "id long, size long, p1 long, p2 long"))
     equal = sized.where("size > 0").groupBy("p1", "p2", "size").agg(F.min("id").alias("first"))
     same = checkpoint_result(sized.join(equal, ["p1", "p2", "size"]).select("id", "first").where("id <> first"))
-    texts = rows.join(_sent_if_small(same.select("id").distinct()), "id", "left_anti")
+    texts = rows.where("id is not null").join(_sent_if_small(same.select("id").distinct()), "id", "left_anti")
 
     lists = Window.partitionBy("key")
     found = texts.mapInArrow(keyed, "key long, id long, level int, least int")
