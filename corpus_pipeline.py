@@ -14,8 +14,12 @@ from tidewater.sources.tables import read_table
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose language cannot be told: no text, no letter, or no language
-    with half of the probability."""
-    judged = language.identify(docs, language.train(docs, word_pieces()))
+    with half of the probability. If no document has a language label to learn from, all
+    that have a letter stay."""
+    model = language.train(docs, word_pieces())
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    judged = language.identify(docs, model)
     return judged.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= 0.5)).select(docs.columns)
 
 

@@ -3,6 +3,12 @@ import os
 import corpus_pipeline
 
 
+def test_documents_stay_when_none_has_a_language_label(spark, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "word_pieces", lambda: ["▁", "a", "b"])
+    docs = spark.createDataFrame([(1, "a b", None), (2, "12 -", None), (3, None, None), (4, "é", None)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {1, 4}
+
+
 def test_pipeline_over_odd_rows(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
