@@ -99,6 +99,13 @@ def test_similar_groups_in_blocks(spark, monkeypatch):
     assert {r.component_id for r in similar_sets.similar_groups(docs, words=1, percent=90).collect()} == {0}
 
 
+def test_similar_groups_of_an_id_with_two_texts(spark):
+    one, two = (" ".join(f"{c}{i}" for i in range(40)) for c in "ab")
+    docs = spark.createDataFrame([(1, one), (2, one), (2, two), (3, two + " more"), (4, "else")], "doc_id long, text string")
+    got = {(r.doc_id, r.component_id) for r in similar_sets.similar_groups(docs).collect()}
+    assert got == {(1, 1), (2, 1), (3, 1), (4, 4)}
+
+
 def test_similar_groups_of_nothing(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert similar_sets.similar_groups(docs).count() == 0

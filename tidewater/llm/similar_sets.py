@@ -232,16 +232,19 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             yield pa.RecordBatch.from_arrays([batch.column("id"), sets], ["id", "shingles"])
 
     def compared(part: pa.Table) -> pa.Table:
-        ids, first = np.unique(part.column("id").to_numpy(), return_index=True)
-        sets = part.column("shingles").take(first)
-        links = similar_within(ids, [np.frombuffer(s.as_buffer(), np.uint64) for s in sets], percent)
+        own = part.select(["id", "shingles"]).group_by(["id", "shingles"]).aggregate([])  # an id may have several texts
+        sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in own.column("shingles")]
+        links = similar_within(own.column("id").to_numpy(), sets, percent)
         a, b = np.array(links, np.int64).reshape(-1, 2).T
         return pa.table({"a": a, "b": b})
 
     sized = checkpoint_result(rows.mapInArrow(prints, "id long, size long, p1 long, p2 long"))
     equal = sized.where("size > 0").groupBy("p1", "p2", "size").agg(F.min("id").alias("first"))
-    same = checkpoint_result(sized.join(equal, ["p1", "p2", "size"]).select("id", "first").where("id <> first"))
-    texts = rows.where("id is not null").join(_sent_if_small(same.select("id").distinct()), "id", "left_anti")
+    placed = checkpoint_result(sized.join(equal, ["p1", "p2", "size"]).select("id", "first"))
+    same = placed.where("id <> first")
+    # an id goes only if all of its texts are compared under another one
+    copies = checkpoint_result(placed.groupBy("id").agg(F.every(F.col("id") != F.col("first")).alias("copy")).where("copy").select("id"))
+    texts = rows.where("id is not null").join(_sent_if_small(copies), "id", "left_anti")
 
     lists = Window.partitionBy("key")
     found = texts.mapInArrow(keyed, "key long, id long, level int, least int")
