@@ -10,7 +10,8 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import bpe, exact_copies, language, mixing, nearest, repeats, similar_sets, site_lines, token_counts
+from tidewater.llm import (bpe, exact_copies, importance, language, mixing, nearest, quality, repeats, similar_sets,
+                           site_lines, token_counts)
 from tidewater.sources.tables import read_table
 
 
@@ -25,6 +26,13 @@ def word_pieces() -> list[str]:
             if not (pieces.is_control(i) or pieces.is_unknown(i) or pieces.is_byte(i))]
 
 
+def whole_vectors(table: DataFrame, scale: int, *columns: str) -> DataFrame:
+    """The given columns and ``vector``: every component times ``scale``, rounded down.
+    Rows whose ``embedding`` is null or holds a null or non-finite component are left out."""
+    finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)) & ~F.isnan(x))
+    return table.where(finite).select(*columns, F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)).alias("vector"))
+
+
 def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Identical documents: the one with the largest id stays."""
     return exact_copies.copy_groups(read_table(spark, folder, "documents"), keep="largest")
@@ -71,10 +79,7 @@ def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """For every hundredth vector, the ten others with the largest inner product, all
     components taken as whole 1024ths."""
-    table = read_table(spark, folder, "embeddings")
-    whole = table.select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024)).alias("vector"),
-                         F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)) & ~F.isnan(x)).alias("finite"))
-    points = whole.where("finite").drop("finite")
+    points = whole_vectors(read_table(spark, folder, "embeddings"), 1024, "vec_id")
     return nearest.top_k(points, points.where(F.col("vec_id") % 100 == 0), k=10)
 
 
@@ -82,3 +87,18 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of every document without passages of 200 bytes that occur twice."""
     cut = repeats.cut_repeats(read_table(spark, folder, "documents"))
     return cut.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document, learned from three quarters of the labelled ones;
+    ``held_out`` marks the quarter that was kept from training."""
+    docs, held_out = read_table(spark, folder, "documents"), F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = quality.train(docs, read_table(spark, folder, "labels").where(~held_out))
+    scored = quality.score(docs.select("doc_id", "text"), model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of all documents with at least 20 words, drawn to resemble the benchmark
+    texts, with the scores behind the draw."""
+    return importance.draw_ranks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
