@@ -14,8 +14,10 @@ from tidewater.functions.codec import bytes_int, bytes_long, long_bytes, low_byt
 from tidewater.functions.text import contains_text, tab_join
 from tidewater.operators.ranking import top_k
 from tidewater.operators.rowwise import map_batches
+from tidewater.sources.custom_sink import Sink, load_rows
 from tidewater.sources.tables import read_table
 from tidewater.sources.topics import encode_records
+from tidewater.streaming.runner import read_batches
 
 GOODS_COLUMNS = ["id", "goods_sn", "goods_cname", "goods_ename", "goods_price"]
 
@@ -156,3 +158,26 @@ def doubled_prices(spark: SparkSession, folder: str, partitions: int = 4) -> Dat
 
     rows = goods(spark, folder).select("id", "goods_price").repartition(partitions)
     return map_batches(rows, double, "id bigint, price2 double, setup_id string, seq bigint", PartitionSetup)
+
+
+LOADED_CELL = "rowkey binary, family string, qualifier string, value binary, load int"
+
+
+def load_goods_cells(spark: SparkSession, folder: str, sink: Sink, load: int, partitions: int = 4) -> None:
+    """Put every goods id as an 8-byte cell under ``spark_Batch_<id>`` into a sink of the
+    caller's own, marked with the load's number: all of them, or none if the load fails."""
+    cells = goods(spark, folder).select(
+        utf8_bytes(F.concat(F.lit("spark_Batch_"), F.col("id").cast("string"))).alias("rowkey"), F.lit("info").alias("family"),
+        F.lit("count").alias("qualifier"), long_bytes(F.col("id")).alias("value"), F.lit(load).alias("load"))
+    load_rows(cells.repartition(partitions), sink)
+
+
+def loaded_cells(spark: SparkSession, target: str) -> DataFrame:
+    """What ``load_goods_cells`` has put into the folder of a ``FolderSink`` so far."""
+    return read_batches(spark, f"{target}/published/*", LOADED_CELL).select("rowkey", "family", "qualifier", "value", "load")
+
+
+GOODS_CELLS_SQL = """
+SELECT encode('spark_Batch_' || id) AS rowkey, 'info' AS family, 'count' AS qualifier,
+       unhex(printf('%016X', id)) AS value, 2 AS load FROM goods
+"""

@@ -18,6 +18,7 @@ from tidewater.plans.installs import DICTIONARY_SQL
 from tidewater.plans.topics import STORED_SQL
 from tidewater.session import run_dir
 from tidewater.sources.tables import read_table, table_path
+from tidewater.sources import topic_archive as archive
 from tidewater.sources.topics import assign, assign_all
 from tidewater.streaming import jobs
 from tidewater.streaming.lookup import RefreshingLookup
@@ -201,3 +202,19 @@ STREAM_FROM_OFFSETS_SQL = f"""WITH {STORED_SQL}, {_TOKENS_SQL.format(topic='text
 SELECT tok.code AS word, count(*) AS n
 FROM tok LEFT JOIN stored s ON s."group" = 'wordcount-app' AND s.topic = tok.topic AND s.partition = tok.partition
 WHERE s.next_offset IS NULL OR tok."offset" >= s.next_offset GROUP BY 1"""
+
+
+def stream_device_latest(spark: SparkSession, folder: str, start: dict[int, int] | None = None, work: str | None = None) -> DataFrame:
+    """Each device's newest message of the ``country_codes`` topic, kept in a keyed table
+    while the archived topic streams in from the offsets ``start`` (default: the earliest)."""
+    work = work or run_dir(spark, "stream_device_latest")
+    archive.archive_topic(assign_all(read_table(spark, folder, "topic_records"), CODES_TOPIC), f"{work}/topic")
+    jobs.keep_newest_messages(spark, archive.topic_stream(spark, f"{work}/topic", start), f"{work}/table", f"{work}/checkpoint")
+    return jobs.device_table(spark, f"{work}/table").read()
+
+
+STREAM_DEVICE_LATEST_SQL = """
+SELECT decode(key) AS device, decode(value) AS value, timestamp, partition, "offset" FROM (
+  SELECT *, row_number() OVER (PARTITION BY key ORDER BY timestamp DESC, partition DESC, "offset" DESC) AS place
+  FROM topic_records WHERE topic = 'country_codes' AND key IS NOT NULL AND value IS NOT NULL)
+WHERE place = 1"""
