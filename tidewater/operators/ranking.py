@@ -57,3 +57,17 @@ def global_positions(df: DataFrame, order: list[Column], pos_col: str = "pos") -
         pos_col, F.col("__off") + local_index + 1
     )
     return out.drop("__pid", "__mid", "__off")
+
+
+def running_total(df: DataFrame, order: list[Column], value: str, total_col: str = "total") -> DataFrame:
+    """Every row with the sum of ``value`` over all rows up to it in a global sort, without
+    moving all rows into one task: totals within each range of the sort, plus those of the
+    ranges before, one number for each range. ``order`` should end in a unique tie-break."""
+    from tidewater.operators.layout import checkpoint_result
+
+    ordered = checkpoint_result(df.orderBy(*order).withColumn("__range", F.spark_partition_id()).withColumn("__at", F.monotonically_increasing_id()))
+    sums = ordered.groupBy("__range").agg(F.sum(value).alias("__sum"))
+    earlier = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select("__range", F.coalesce(F.sum("__sum").over(earlier), F.lit(0)).alias("__before"))
+    within = F.sum(value).over(Window.partitionBy("__range").orderBy("__at").rowsBetween(Window.unboundedPreceding, 0))
+    return ordered.join(F.broadcast(offsets), "__range").withColumn(total_col, F.col("__before") + within).drop("__range", "__at", "__before")
