@@ -1,10 +1,12 @@
 """Jobs over devices, running totals and stored offsets, against SQL and their own laws."""
 
+import datetime as dt
 from collections import defaultdict
 
 import pytest
 
 from tests.helpers import assert_same_rows, duck_rows, spark_rows
+from tidewater.operators.activity import ActivityLog
 from tidewater.plans import devices, goods, seeds, streams, topics
 from tidewater.streaming import jobs
 
@@ -14,6 +16,8 @@ SQL_PAIRS = [
     (devices.device_retention, devices.DEVICE_RETENTION_SQL),
     (devices.packages_installed_together, devices.PACKAGES_INSTALLED_TOGETHER_SQL),
     (devices.catalog_category_report, devices.CATALOG_CATEGORY_REPORT_SQL),
+    (devices.active_devices, devices.ACTIVE_DEVICES_SQL),
+    (devices.country_moves, devices.COUNTRY_MOVES_SQL),
     (topics.consumer_lag, topics.CONSUMER_LAG_SQL),
     (streams.stream_country_totals, streams.STREAM_COUNTRY_TOTALS_SQL),
     (streams.stream_from_offsets, streams.STREAM_FROM_OFFSETS_SQL),
@@ -88,3 +92,12 @@ def test_new_offsets_leave_nothing_to_read(spark, odd, tmp_path):
     jobs.count_unread_words(spark, streams.topic_stream(spark, odd), f"{work}/ledger", "wordcount-app", "text_lines",
                             f"{work}/again", f"{work}/second")
     assert not (tmp_path / "work" / "again").exists()
+
+
+def test_late_and_repeated_deliveries(spark, tmp_path):
+    log = ActivityLog(spark, str(tmp_path))
+    day = lambda n: dt.date(2026, 3, n)
+    deliveries = [[("a", day(1)), ("b", day(3)), (None, day(3)), ("a", None)], [("c", day(1)), ("b", day(3)), ("a", day(9))], []]
+    for rows in [*deliveries, deliveries[1]]:
+        log.add(spark.createDataFrame(rows, "member string, day date"))
+    assert sorted(map(tuple, log.report().collect())) == [(day(1), 2, 2, 2), (day(3), 1, 3, 3), (day(9), 1, 2, 3)]

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.codec import utf8_bytes
-from tidewater.functions.text import normalize_null, prefixed
+from tidewater.functions.text import is_blank, normalize_null, prefixed
 from tidewater.functions.time import utc_day_millis
+from tidewater.operators.activity import ActivityLog
 from tidewater.operators.cells import latest_columns, range_scan
 from tidewater.operators.joins import lookup_left, name_found, observe_matches
 from tidewater.operators.ranking import top_n_per_group
@@ -169,3 +170,45 @@ SELECT i.gpcategory, count(*) AS installs, count(DISTINCT aid) + max(CASE WHEN a
 FROM install_status i JOIN ranked r ON r.rk = 1 AND r.gpcategory IS NOT DISTINCT FROM i.gpcategory
 GROUP BY i.gpcategory
 """
+
+
+def active_devices(spark: SparkSession, folder: str, deliveries: int = 2) -> DataFrame:
+    """Devices active on each UTC day, in the seven days up to it, and ever. The install
+    records are added in several deliveries, none of which reads the earlier ones again."""
+    log, rows = ActivityLog(spark, run_dir(spark, "active_devices")), installs(spark, folder)
+    for number in range(deliveries):
+        delivery = rows.where(F.pmod(F.xxhash64("pkgname", "uptime"), F.lit(deliveries)) == number)
+        log.add(delivery.select(F.col("aid").alias("member"), utc_day_millis("uptime").alias("day")))
+    return log.report()
+
+
+ACTIVE_DEVICES_SQL = """
+WITH seen AS (SELECT DISTINCT aid, CAST(timezone('UTC', make_timestamptz(uptime * 1000)) AS DATE) AS day FROM install_status WHERE aid IS NOT NULL),
+days AS (SELECT DISTINCT day FROM seen)
+SELECT d.day, count(DISTINCT aid) FILTER (WHERE s.day = d.day) AS active, count(DISTINCT aid) FILTER (WHERE s.day > d.day - 7) AS active_7d,
+       count(DISTINCT aid) AS so_far
+FROM days d JOIN seen s ON s.day <= d.day GROUP BY d.day"""
+
+
+def country_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """How often devices turn up in another country than before, by pair of countries:
+    ``moves``, and how many ``devices`` made them.
+
+    Rows are looked at by device and day, so that a device with very many rows is dealt over
+    many tasks; a day's first row follows the device's last country of an earlier day."""
+    usable = ~is_blank("country") & (F.lower("country") != "null")
+    rows = installs(spark, folder).where(F.col("aid").isNotNull() & usable).select("aid", utc_day_millis("uptime").alias("day"), "uptime", "country").distinct()
+    today, earlier = Window.partitionBy("aid", "day").orderBy("uptime", "country"), Window.partitionBy("aid").orderBy("day")
+    days = rows.groupBy("aid", "day").agg(F.max(F.struct("uptime", "country")).alias("last")).select(
+        "aid", "day", F.lag("last.country").over(earlier).alias("before"))
+    moved = rows.join(days, ["aid", "day"]).select("aid", F.coalesce(F.lag("country").over(today), "before").alias("from_country"),
+                                                   F.col("country").alias("to_country")).where("from_country <> to_country")
+    pairs = ["from_country", "to_country"]
+    return moved.groupBy("aid", *pairs).agg(F.count(F.lit(1)).alias("n")).groupBy(*pairs).agg(F.sum("n").alias("moves"), F.count(F.lit(1)).alias("devices"))
+
+
+COUNTRY_MOVES_SQL = """
+WITH rows AS (SELECT DISTINCT aid, uptime, country FROM install_status
+              WHERE aid IS NOT NULL AND country IS NOT NULL AND NOT regexp_full_match(country, '[\\x00-\\x20]*') AND lower(country) <> 'null'),
+steps AS (SELECT aid, lag(country) OVER (PARTITION BY aid ORDER BY uptime, country) AS from_country, country AS to_country FROM rows)
+SELECT from_country, to_country, count(*) AS moves, count(DISTINCT aid) AS devices FROM steps WHERE from_country <> to_country GROUP BY 1, 2"""
