@@ -155,3 +155,19 @@ def test_simple_upper_is_one_to_one(spark):
     df = spark.createDataFrame([("abcß",), ("\u1fb3x",), ("\u01c5",), ("\U0001F600a",), ("\ufb01",), ("",)], "s string")
     got = [r[0] for r in df.select(simple_upper(F.col("s"))).collect()]
     assert got == ["ABCß", "\u1fbcX", "\u01c4", "\U0001F600A", "\ufb01", ""]
+
+
+def test_odd_lines_keep_their_rows(spark):
+    from pyspark.sql import functions as F
+
+    from tidewater.functions.json_fields import json_fields
+
+    # lines made up for the test: numbers as written, text after the value, deep nesting
+    lines = {'{"a": 1.0, "t": ["x", 1, null, ["y"]]}': (True, "1.0", ["x", None, None, None]), '{"a": 12345678901234567890123}': (True, "12345678901234567890123", None),
+             '{"a": "é\\n\\"", "t": []}': (True, '"é\\n\\""', []), '{"a": null, "t": {}}': (True, "null", None), '{"a": {"b": [1, true]}}': (True, '{"b":[1,true]}', None),
+             "1] [2": (False, None, None), "1} {": (False, None, None), "1, 2": (False, None, None), '1, "v": 2': (False, None, None), '{"a": NaN}': (False, None, None),
+             "{'a': 1}": (False, None, None), '"text"': (True, None, None), '{"a": ' + "[" * 1200 + "]" * 1200 + "}": (False, None, None)}
+    table = spark.createDataFrame([(line,) for line in lines], "line string")
+    j = json_fields(F.col("line"), texts=["a"], string_lists=["t"])
+    rows = table.select("line", j.alias("j")).select("line", "j.valid", "j.a__json", "j.t").collect()
+    assert {r.line: tuple(r[1:]) for r in rows} == lines

@@ -29,6 +29,7 @@ SQL_PAIRS = [
     (s.queued_by_both, s.QUEUED_BY_BOTH_SQL),
     (s.queued_only_from_sitemaps, s.QUEUED_ONLY_FROM_SITEMAPS_SQL),
     (s.priority_total_while_writing, s.PRIORITY_TOTAL_SQL),
+    (s.crawl_plan, s.CRAWL_PLAN_SQL),
     (d.load_dictionary, d.LOAD_DICTIONARY_SQL),
     (d.names_folded_by_initial, d.NAMES_FOLDED_BY_INITIAL_SQL),
 ]
@@ -43,3 +44,13 @@ def test_matches_sql_on_odd_rows(spark, odd, duck_odd, job, sql):
 @pytest.mark.parametrize("job,sql", SQL_PAIRS, ids=IDS)
 def test_matches_sql_at_scale(spark, sf001, duck001, job, sql):
     assert_same_rows(spark_rows(job(spark, sf001)), duck_rows(duck001, sql))
+
+
+def test_bucketed_tables_join_without_a_shuffle(spark, odd, tmp_path):
+    from tidewater.sources.catalog import create_database
+
+    create_database(spark, "crawl_test", str(tmp_path))
+    seeds, entries = s.save_crawl_tables(spark, odd, "crawl_test", buckets=8)
+    joined = seeds.hint("merge").join(entries, "digest")
+    assert joined.count() > 0
+    assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString()

@@ -1,21 +1,15 @@
-"""Strict parsing of JSON text lines.
-
-Spark's JSON readers stop after the first value and ignore what follows, so a line
-such as ``{"a": 1} x`` would pass as valid. This helper checks that the whole line
-is exactly one JSON value (surrounding JSON white space allowed, ``NaN`` and
-``Infinity`` rejected) and pulls named top-level fields out of objects. It runs as
-an Arrow-batched pandas UDF, one batch of lines per call; everything after it
-(typing, filtering, counting) is ordinary Spark expressions.
+"""Strict parsing of JSON text lines with Spark's variant type.
+
+Spark's JSON parsers stop after the first value and ignore what follows, so a line such as
+``{"a": 1} x`` would pass as valid. A line is exactly one JSON value if it parses both as the
+only element of an array and as the only field of an object: text after the value would have
+to close the one or the other, and cannot close both.
 """
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
 from tidewater.functions._cols import as_col
 
@@ -23,72 +17,43 @@ from tidewater.functions._cols import as_col
 def json_fields(line, strings=(), texts=(), string_lists=()) -> Column:
     """A struct describing one JSON line.
 
-    ``valid``: the line is exactly one JSON value. ``is_object``: that value is an
-    object. ``keys``: its top-level keys, ascending (null unless an object).
-    For each name in ``strings``: the field's value when it is a JSON string, else
-    null. For each name in ``texts``: the field's value as compact JSON text
-    (``31``, ``"31"``, ``null``), null when absent. For each name in
-    ``string_lists``: when the field is an array, its elements with non-string
-    elements as null (so positions are kept), else null.
+    ``valid``: the line is exactly one JSON value, with JSON white space around it allowed.
+    Values nested more than 1,000 levels deep do not count as valid, nor do objects that
+    repeat a key, unless the session sets ``spark.sql.variant.allowDuplicateKeys``.
+    ``is_object``: that value is an object. ``keys``: its top-level keys, ascending (null
+    unless an object). For each name in ``strings``: the field's value when it is a JSON
+    string, else null. For each name in ``texts``: the field's value as compact JSON text
+    (``31``, ``"31"``, ``null``), null when absent. For each name in ``string_lists``: when
+    the field is an array, its elements with non-string elements as null (so positions are
+    kept), else null.
     """
-    strings, texts, string_lists = list(strings), list(texts), list(string_lists)
-    fields = ["valid boolean", "is_object boolean", "keys array<string>"]
-    fields += [f"`{n}` string" for n in strings]
-    fields += [f"`{n}__json` string" for n in texts]
-    fields += [f"`{n}` array<string>" for n in string_lists]
-    schema = "struct<" + ", ".join(f.replace(" ", ":", 1) for f in fields) + ">"
-
-    # The batch function and its helpers are closures, so they travel to the
-    # Python workers by value; workers need only the standard library and pandas.
-    def reject_constant(name):
-        raise ValueError(f"not JSON: {name}")
-
-    def decode(line):
-        if line is None:
-            return False, None
-        try:
-            return True, json.loads(line, parse_constant=reject_constant, parse_int=Number, parse_float=Number)
-        except (ValueError, RecursionError):
-            return False, None
-
-    class Number:
-        """A number as it is written, which no numeric type keeps in every case."""
-
-        def __init__(self, text):
-            self.text = text
-
-    def compact(value) -> str:
-        if isinstance(value, Number):
-            return value.text
-        if isinstance(value, dict):
-            return "{" + ",".join(f"{compact(k)}:{compact(v)}" for k, v in value.items()) + "}"
-        if isinstance(value, list):
-            return "[" + ",".join(map(compact, value)) + "]"
-        return json.dumps(whole(value), ensure_ascii=False)
-
-    def whole(value):
-        """Text with a replacement character for each half of a surrogate pair."""
-        return value.encode("utf-16", "surrogatepass").decode("utf-16", "replace") if isinstance(value, str) else value
-
-    def probe(lines: pd.Series) -> pd.DataFrame:
-        rows = []
-        for line in lines:
-            ok, value = decode(line)
-            obj = value if ok and isinstance(value, dict) else None
-            row = [ok, obj is not None, sorted(map(whole, obj)) if obj is not None else None]
-            for n in strings:
-                v = obj.get(n) if obj is not None else None
-                row.append(whole(v) if isinstance(v, str) else None)
-            for n in texts:
-                row.append(compact(obj[n]) if obj is not None and n in obj else None)
-            for n in string_lists:
-                v = obj.get(n) if obj is not None else None
-                row.append([whole(e) if isinstance(e, str) else None for e in v] if isinstance(v, list) else None)
-            rows.append(row)
-        cols = ["valid", "is_object", "keys"] + strings + [f"{n}__json" for n in texts] + string_lists
-        return pd.DataFrame(rows, columns=cols)
-
-    return pandas_udf(probe, schema)(as_col(line))
+    line = as_col(line)
+    as_field = F.try_parse_json(F.concat(F.lit('{"v":'), line, F.lit("}")))
+    as_element = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
+    valid = as_field.isNotNull() & as_element.isNotNull()
+    value = F.when(valid, F.try_variant_get(as_field, "$.v", "variant"))
+    is_object = F.coalesce(kind(value).startswith("OBJECT"), F.lit(False))
+    fields = [valid.alias("valid"), is_object.alias("is_object"),
+              F.when(is_object, F.array_sort(F.array_distinct(F.json_object_keys(line)))).alias("keys")]
+    field = lambda name: F.when(is_object, F.try_variant_get(value, f'$["{name}"]', "variant"))
+    fields += [string_of(field(name)).alias(name) for name in strings]
+    for name in texts:
+        number = kind(field(name)).rlike("^(DECIMAL|DOUBLE)")  # as written, not as a variant keeps it
+        fields.append(F.when(number, F.get_json_object(line, f"$['{name}']")).otherwise(F.to_json(field(name))).alias(f"{name}__json"))
+    for name in string_lists:
+        elements = F.when(kind(field(name)).startswith("ARRAY"), field(name).try_cast("array<variant>"))
+        fields.append(F.transform(elements, string_of).alias(name))
+    return F.struct(*fields)
+
+
+def kind(value: Column) -> Column:
+    """The type of a variant, as ``STRING``, ``BIGINT``, ``ARRAY<...>`` and so on."""
+    return F.schema_of_variant(value)
+
+
+def string_of(value: Column) -> Column:
+    """A variant's text if it is a string, else null."""
+    return F.when(kind(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
 
 def integral_from_json(text, bits: int = 64) -> Column:

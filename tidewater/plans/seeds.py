@@ -12,8 +12,10 @@ from tidewater.functions.time import utc_day
 from tidewater.operators import aggregates as agg
 from tidewater.operators import setops
 from tidewater.operators.joins import cogroup
+from tidewater.operators.ranking import global_positions
 from tidewater.operators.sampling import sample_rows
 from tidewater.session import run_dir
+from tidewater.sources.catalog import create_database, save_bucketed
 from tidewater.sources.tables import read_table
 
 
@@ -153,3 +155,39 @@ SELECT CAST(coalesce(sum(priority), 0) AS BIGINT) AS total, CAST(count(*) AS BIG
 def redrawn_seeds(spark: SparkSession, folder: str, fraction: float = 1, seed: int = 4) -> DataFrame:
     """Crawl seeds drawn with replacement, each ``fraction`` times on average."""
     return sample_rows(web_seeds(spark, folder), fraction, seed, with_replacement=True)
+
+
+def save_crawl_tables(spark: SparkSession, folder: str, database: str, buckets: int = 64) -> tuple[DataFrame, DataFrame]:
+    """The seeds, and for each queued digest its greatest priority and earliest entry, as
+    catalog tables in equal buckets of the lower-case digest. Queue entries are combined
+    first, so a seed that is queued very often is a single row."""
+    digest = F.lower("md5").alias("digest")
+    entries = seed_queue(spark, folder).groupBy(digest).agg(F.max("priority").alias("priority"), F.min("enqueued").alias("enqueued"))
+    seeds = web_seeds(spark, folder).select(digest, "md5", "url", F.lower("host").alias("host"))
+    return save_bucketed(seeds, database, "seeds", "digest", buckets), save_bucketed(entries, database, "entries", "digest", buckets)
+
+
+def crawl_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """The order in which to crawl: every queued seed once, hosts taking turns, each host's
+    most urgent seeds first.
+
+    Seeds and entries lie in equal buckets and are joined without a shuffle. A seed's turn
+    is its place in a sort of all seeds by host, less its host's first place, so that a host
+    with very many seeds is sorted by many tasks."""
+    location = run_dir(spark, "crawl_plan")
+    database = f"crawl_{location.rpartition('/')[2]}"
+    create_database(spark, database, location)
+    seeds, entries = save_crawl_tables(spark, folder, database)
+    urgency = [F.desc("priority"), F.asc("enqueued"), F.asc("md5")]
+    by_host = global_positions(seeds.join(entries, "digest").drop("digest"), [F.asc("host"), *urgency], "place")
+    first = by_host.groupBy("host").agg(F.min("place").alias("first")).withColumnRenamed("host", "of_host")
+    turns = by_host.join(first, F.col("host").eqNullSafe(F.col("of_host"))).withColumn("turn", F.col("place") - F.col("first") + 1)
+    planned = global_positions(turns.select("turn", "host", "md5", "url", "priority", "enqueued"), [F.asc("turn"), *urgency], "pos")
+    return planned.select("pos", "turn", "host", "md5", "url", "priority", "enqueued")
+
+
+CRAWL_PLAN_SQL = """
+WITH entries AS (SELECT lower(md5) AS digest, max(priority) AS priority, min(enqueued) AS enqueued FROM seed_queue GROUP BY 1),
+turns AS (SELECT row_number() OVER (PARTITION BY lower(host) ORDER BY priority DESC, enqueued, md5) AS turn, lower(host) AS host,
+                 md5, url, priority, enqueued FROM web_seeds JOIN entries ON digest = lower(md5))
+SELECT row_number() OVER (ORDER BY turn, priority DESC, enqueued, md5) AS pos, * FROM turns"""

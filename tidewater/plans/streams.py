@@ -71,14 +71,15 @@ def stream_hourly_sink(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_resume(spark: SparkSession, folder: str, restarts: int = 2) -> DataFrame:
-    """Copy the ``country_codes`` stream into a record-keyed table, stopping and
-    restarting from the checkpoint ``restarts`` times; every record ends up exactly
-    once."""
+    """Copy the ``country_codes`` stream into a table, stopping and restarting from the
+    checkpoint ``restarts`` times; every record ends up exactly once, even if it is
+    delivered again."""
     work = run_dir(spark, "stream_resume")
     for _ in range(restarts + 1):
         records = assign_all(topic_stream(spark, folder), CODES_TOPIC)
-        jobs.keyed_records(spark, records, f"{work}/out", f"{work}/checkpoint")
-    return jobs.latest_per_record(spark, f"{work}/out")
+        jobs.records_once(spark, records, f"{work}/out", f"{work}/checkpoint")
+    copy = read_batches(spark, f"{work}/out", "topic string, partition int, offset bigint, value string")
+    return copy.select("topic", "partition", "offset", "value")
 
 
 def stream_union(spark: SparkSession, folder: str) -> DataFrame:

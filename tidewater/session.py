@@ -28,6 +28,7 @@ def build_session(master: str = "local[*]", app_name: str = "tidewater",
         # estimates from file sizes
         .config("spark.sql.autoBroadcastJoinThreshold", "-1")
         .config("spark.sql.adaptive.autoBroadcastJoinThreshold", "32MB")
+        .config("spark.sql.variant.allowDuplicateKeys", "true")  # JSON objects that repeat a key
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")

@@ -50,3 +50,14 @@ def run_sql(spark: SparkSession, query: str, views: dict[str, DataFrame] | None
     for name, df in (views or {}).items():
         df.createOrReplaceTempView(name)
     return spark.sql(query, args=args)
+
+
+def save_bucketed(df: DataFrame, database: str, table: str, key: str, buckets: int) -> DataFrame:
+    """Save ``df`` as a catalog table divided by a hash of ``key`` into sorted buckets,
+    replacing an earlier one; returns the table. Tables with the same key and number of
+    buckets are joined and grouped by that key without moving their rows again.
+
+    ``df`` should hold few rows for each key, since all rows of a key share a bucket."""
+    (df.repartition(buckets, key).write.mode("overwrite").bucketBy(buckets, key).sortBy(key)
+     .saveAsTable(f"`{database}`.`{table}`"))
+    return df.sparkSession.table(f"`{database}`.`{table}`")
