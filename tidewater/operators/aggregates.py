@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tidewater.operators.joins import fits_broadcast
 from tidewater.operators.layout import checkpoint_result
 from tidewater.functions._cols import as_col
 
@@ -154,8 +155,7 @@ def _value_ranks(df: DataFrame, value: str, time: str):
         F.count_if(F.col(time).isNull()).alias("__nulls"),
     ).persist()
     try:
-        n = values.count()
-        if n >= (1 << PACK_BITS):
+        if not fits_broadcast(values.select(value), (1 << PACK_BITS) - 1):
             return None
         lo, hi, nulls = values.agg(F.min("__tmin"), F.max("__tmax"), F.sum("__nulls")).collect()[0]
         if nulls or (lo is not None and (lo < 0 or hi >= (1 << (62 - PACK_BITS)))):

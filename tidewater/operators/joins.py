@@ -4,21 +4,31 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType
 
-# Largest lookup side, in rows, that is shipped whole to every task. Beyond it the
-# join falls back to a shuffled join, which adaptive execution can split on skew.
+# Largest lookup side, in rows and in bytes of text, that is shipped whole to every task.
+# Beyond it the join falls back to a shuffled join, which adaptive execution can split on skew.
 BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTE_LIMIT = 256 << 20
+
+
+def fits_broadcast(side: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, max_bytes: int = BROADCAST_BYTE_LIMIT) -> bool:
+    """Whether a count proves that ``side`` has at most ``max_rows`` rows and ``max_bytes``
+    bytes in its text and binary columns."""
+    texts = [F.coalesce(F.octet_length(F.col(f"`{f.name}`")), F.lit(0)) for f in side.schema if isinstance(f.dataType, (StringType, BinaryType))]
+    rows, size = side.agg(F.count(F.lit(1)), F.sum(sum(texts, F.lit(0).cast("long")))).first()
+    return rows <= max_rows and (size or 0) <= max_bytes
 
 
 def sized_broadcast(side: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``side`` marked for broadcast only when a count proves it has at most
-    ``max_rows`` rows; otherwise returned unmarked so the planner shuffles it.
+    """``side`` marked for broadcast only when it ``fits_broadcast``; otherwise returned
+    unmarked so the planner shuffles it.
 
     Use it on lookup sides whose source is small but not fixed (dictionaries,
     per-partition summaries). Nothing is kept in the session's cache, so a later call
     sees what the source files hold by then.
     """
-    return F.broadcast(side) if side.count() <= max_rows else side
+    return F.broadcast(side) if fits_broadcast(side, max_rows) else side
 
 
 def lookup_left(facts: DataFrame, lookup: DataFrame, fact_key: str, lookup_key: str,

@@ -55,7 +55,7 @@ FROM install_status WHERE aid IS NOT NULL AND gpcategory IS NOT NULL AND country
 
 
 def merge_cells(spark: SparkSession, writes: DataFrame, out: str, target: DataFrame | None = None) -> DataFrame:
-    """Resolve ``writes`` on top of ``target`` (if any) and write the current cells
+    """Resolve ``writes`` on top of ``target`` (cells or a log of writes, if any) and write the current cells
     to ``out``, a folder that must differ from every input. Returns the written table."""
     merged = ops.current_cells(writes) if target is None else ops.upsert_cells(target, writes)
     merged.write.mode("overwrite").parquet(out)
@@ -160,8 +160,7 @@ def bulk_load_package_country(spark: SparkSession, folder: str, out: str | None
     overlaps = ops.overlapping_files(ops.file_key_ranges(spark, f"{out}/load"))
     if overlaps.limit(1).count():
         raise RuntimeError("load files have overlapping key ranges")
-    target = ops.current_cells(log)
-    return merge_cells(spark, spark.read.parquet(f"{out}/load"), f"{out}/table", target)
+    return merge_cells(spark, spark.read.parquet(f"{out}/load"), f"{out}/table", target=log)
 
 
 BULK_LOAD_PACKAGE_COUNTRY_SQL = f"""

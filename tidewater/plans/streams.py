@@ -22,6 +22,7 @@ from tidewater.sources import topic_archive as archive
 from tidewater.sources.topics import assign, assign_all
 from tidewater.streaming import jobs
 from tidewater.streaming.lookup import RefreshingLookup
+from tidewater.streaming.offsets import group_offsets
 from tidewater.streaming.runner import keyed_batches, read_batches, run_available, stream_files
 
 CODES_TOPIC = "country_codes"
@@ -191,11 +192,15 @@ FROM tok GROUP BY code"""
 
 def stream_from_offsets(spark: SparkSession, folder: str, group: str = "wordcount-app", topic: str = TEXT_TOPIC,
                         work: str | None = None) -> DataFrame:
-    """Word counts of a topic streamed from where the group's stored offsets left off. The
-    new offsets go to a copy of the commit history in ``<work>/ledger``."""
+    """Word counts of a topic streamed from where the group's stored offsets left off; the
+    source reads nothing below them. The new offsets go to a copy of the commit history in
+    ``<work>/ledger``."""
     work = work or run_dir(spark, "stream_from_offsets")
     read_table(spark, folder, "offset_commits").write.parquet(f"{work}/ledger")
-    jobs.count_unread_words(spark, topic_stream(spark, folder), f"{work}/ledger", group, topic, f"{work}/out", f"{work}/checkpoint")
+    archive.archive_topic(assign_all(read_table(spark, folder, "topic_records"), topic), f"{work}/topic")
+    start = dict(group_offsets(spark.read.parquet(f"{work}/ledger"), group, topic).collect())  # one row per topic partition
+    records = archive.topic_stream(spark, f"{work}/topic", start)
+    jobs.count_unread_words(spark, records, f"{work}/ledger", group, topic, f"{work}/out", f"{work}/checkpoint")
     return read_batches(spark, f"{work}/out", "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 

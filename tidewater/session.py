@@ -69,6 +69,12 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"
 
 
+def delete_run_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder that came from ``run_dir`` in this session and is no longer needed."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jvm_path, True)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python code can open a local path."""
     if path.startswith("file:"):

@@ -23,9 +23,9 @@ from tidewater.operators.layout import checkpoint_result
 class KeyedTable:
     """A table of rows under ``key`` (a string or binary column without nulls).
 
-    ``resolve`` turns several writes into what the table keeps of them. It must treat keys
-    independently of each other, and give the same result when it is applied again to its
-    own output together with writes it has seen."""
+    ``resolve`` turns several writes into what the table keeps of them, such as the newest one
+    or their sum. It treats keys independently of each other, and may be applied to writes in
+    parts and then to the results."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: str, resolve: Callable[[DataFrame], DataFrame],
                  rows_per_file: int = 1_000_000):
