@@ -52,6 +52,14 @@ def test_cut_repeats(spark, monkeypatch, block):
     assert repeats.cut_repeats(docs.limit(0)).count() == 0
 
 
+def test_same_parts_in_another_order_are_kept(spark):
+    rnd = random.Random(6)
+    w, a, b = ("".join(rnd.choices("abcdefgh ", k=n)) for n in (63, 5, 6))
+    texts = [w + a + w + b + w, w + b + w + a + w]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.n_removed for r in repeats.cut_repeats(docs).collect()] == [0, 0]
+
+
 def test_common_passage_is_searched_in_bounded_shards(spark, monkeypatch):
     monkeypatch.setattr(repeats, "BLOCK", 32)
     monkeypatch.setattr(repeats, "SHARD_BYTES", 20_000)

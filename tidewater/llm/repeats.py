@@ -10,7 +10,6 @@ enough meet; a gram as long as the window leaves only equal ones together."""
 
 from __future__ import annotations
 
-
 from collections.abc import Callable, Iterator
 from functools import reduce
 
@@ -22,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.suffixes import common_prefixes, suffix_array
 from tidewater.operators.layout import checkpoint_result
+from tidewater.session import run_dir
 
 GRAM = 64
 PIECE = 1 << 19  # bytes looked at together
@@ -29,6 +29,7 @@ SHARD_BYTES = 2_000_000  # at most twice as many are searched together
 BLOCK = 4096  # most segments of one anchor that are searched together
 BITS = np.uint64((1 << 20) - 1)
 ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
+PLACE = np.uint64(0xD6E8FEB86659FD93)
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -39,8 +40,8 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 def segments(text: np.ndarray, ends: np.ndarray, length: int, gram: int = GRAM) -> np.ndarray:
     """Runs of windows with the same anchor, over texts that lie end to end: start of the
-    first and of the last window, the anchor's hash, and a hash of all bytes covered.
-    Anchors are ``gram`` bytes long, at most ``length``."""
+    first and of the last window, the anchor's hash, and a hash of the bytes covered in their
+    order. Anchors are ``gram`` bytes long, at most ``length``."""
     if len(text) < length:
         return np.zeros((4, 0), np.uint64)
     grams = mixed(text.astype(np.uint64) + np.uint64(1))
@@ -51,7 +52,9 @@ def segments(text: np.ndarray, ends: np.ndarray, length: int, gram: int = GRAM)
     if gram > size:
         grams = grams[:size - gram] * (ODD[0] + np.uint64(2 * gram)) + grams[gram - size:]
     grams = mixed(grams)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(grams)])
+    # sums of grams, each times a power for its place; the inverse power takes a run's place out
+    powers = np.cumprod(np.full(len(grams), PLACE))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(grams * powers)])
     least = (grams & ~BITS) | np.arange(len(grams), dtype=np.uint64)
     span, size = length - gram + 1, 1
     while 2 * size <= span:
@@ -63,7 +66,8 @@ def segments(text: np.ndarray, ends: np.ndarray, length: int, gram: int = GRAM)
     new = np.concatenate([[True], (least[1:] != least[:-1]) | ~fits[:-1]]) & fits
     first = np.flatnonzero(new)
     last = np.concatenate([np.flatnonzero(fits[:-1] & (new[1:] | ~fits[1:])), np.flatnonzero(fits[-1:]) + len(least) - 1])
-    covered = mixed(sums[last + span] - sums[first] + (last - first).astype(np.uint64))
+    unplaced = np.cumprod(np.full(len(grams), pow(int(PLACE), -1, 1 << 64), np.uint64))[first]
+    covered = mixed((sums[last + span] - sums[first]) * unplaced + (last - first).astype(np.uint64))
     return np.stack([first.astype(np.uint64), last.astype(np.uint64), grams[(least[first] & BITS).astype(np.int64)], covered])
 
 
@@ -97,30 +101,29 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("body"))
 
     def anchored(gram: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        """Segments of rows (``id``, ``part``: where the body begins in its text, ``body``)."""
         def flush(pieces: list) -> pa.RecordBatch:
-            ids, offsets, parts = zip(*pieces)
-            ends = np.cumsum(list(map(len, parts)))
-            first, last, anchor, covered = segments(np.concatenate(parts), ends, length, gram)
-            own = np.searchsorted(ends, first.astype(np.int64), "right")
-            shift = np.array(offsets)[own] - (ends - list(map(len, parts)))[own]
-            return pa.RecordBatch.from_arrays([pa.array(np.array(ids)[own]), pa.array(first.astype(np.int64) + shift),
-                                               pa.array(last.astype(np.int64) + length + shift),
-                                               pa.array(anchor.view(np.int64)), pa.array(covered.view(np.int64))],
-                                              ["id", "from", "to", "anchor", "print"])
+            ids, parts_of, offsets, parts = zip(*pieces)
+            text, sizes = np.concatenate(parts), np.array(list(map(len, parts)))
+            ends = np.cumsum(sizes)
+            first, last, anchor, covered = segments(text, ends, length, gram)
+            first, stop = first.astype(np.int64), last.astype(np.int64) + length
+            own = np.searchsorted(ends, first, "right")
+            shift = np.array(offsets)[own] - (ends - sizes)[own]
+            columns = [np.array(ids)[own], np.array(parts_of)[own], first + shift, stop + shift, anchor.view(np.int64), covered.view(np.int64)]
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "part", "from", "to", "anchor", "print"])
 
         def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pieces, size = [], 0
             for batch in batches:
-                parts = batch.column("parts").to_pylist() if "parts" in batch.schema.names else [None] * len(batch)
-                for i, body, own in zip(batch.column("id").to_pylist(), batch.column("body"), parts):
+                for i, offset, body in zip(batch.column("id").to_pylist(), batch.column("part").to_pylist(), batch.column("body")):
                     body = np.frombuffer(body.as_buffer(), np.uint8)
-                    for a, b in [(0, len(body))] if own is None else [(p["from"], p["to"]) for p in own]:
-                        for start in range(a, max(a, b - length + 1), PIECE - length):
-                            pieces.append((i, start, body[start:min(b, start + PIECE - 1)]))
-                            size += len(pieces[-1][2])
-                            if size >= PIECE:
-                                yield flush(pieces)
-                                pieces, size = [], 0
+                    for start in range(0, max(0, len(body) - length + 1), PIECE - length):
+                        pieces.append((i, offset, offset + start, body[start:start + PIECE - 1]))
+                        size += len(pieces[-1][3])
+                        if size >= PIECE:
+                            yield flush(pieces)
+                            pieces, size = [], 0
             if pieces:
                 yield flush(pieces)
         return found
@@ -131,6 +134,20 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 yield pa.RecordBatch.from_pylist([{"anchor": p["anchor"], "id": i, "from": p["from"], "alone": p["alone"],
                                                    "body": body[p["from"]:p["to"]]} for p in parts], cut_schema)
 
+    def judged(found: DataFrame) -> DataFrame:
+        """Segments that may repeat: whether each is ``alone``, none being equal to it, and
+        whether to ``compare`` it with others of its anchor, for one of each equal set."""
+        same, meeting = Window.partitionBy("anchor", "print"), Window.partitionBy("anchor")
+        seen = found.select("*", F.count(F.lit(1)).over(same).alias("n"), F.min(F.struct("id", "from")).over(same).alias("one"),
+                            (F.min("print").over(meeting) < F.max("print").over(meeting)).alias("varied"))
+        compare = F.col("varied") & (F.col("one") == F.struct("id", "from"))
+        return saved(seen.where("n > 1 or varied").withColumns({"alone": F.col("n") == 1, "compare": compare}).drop("n", "one", "varied", "print"))
+
+    def saved(df: DataFrame) -> DataFrame:
+        path = run_dir(df.sparkSession, "repeats")
+        df.write.parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
+
     def searched(shard: pa.Table) -> pa.Table:
         place = np.stack([shard.column("id").to_numpy(), shard.column("from").to_numpy()])
         own = np.unique(place, axis=1, return_index=True)[1]  # rows that repeat an id bring its segments again
@@ -171,32 +188,28 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     cut_schema = pa.schema([("anchor", long), ("id", long), ("from", long), ("alone", pa.bool_()), ("body", binary)])
     result_schema = pa.schema([("id", long), ("n_bytes", long), ("n_removed", long), ("n_spans", long), ("kept", binary)])
 
-    same, meeting = Window.partitionBy("anchor", "print"), Window.partitionBy("anchor")
-    found_schema = "id long, `from` long, `to` long, anchor long, print long"
-    found, gram, whole, few = rows.mapInArrow(anchored(GRAM), found_schema), GRAM, [], []
+    found_schema = "id long, part long, `from` long, `to` long, anchor long, print long"
+    seen = judged(rows.withColumn("part", F.lit(0)).mapInArrow(anchored(GRAM), found_schema))
+    whole, few, gram = [seen.where("not alone").select("id", "from", "to")], [], GRAM
+    wanted = seen.where("compare").groupBy("id").agg(F.collect_set(F.struct("from", "to", "anchor", "alone")).alias("parts"))
+    meeting = saved(rows.join(wanted, "id").mapInArrow(bodies, "anchor long, id long, `from` long, alone boolean, body binary"))
     while True:
-        judged = found.select("*", F.count(F.lit(1)).over(same).alias("n"), F.min(F.struct("id", "from")).over(same).alias("one"),
-                              (F.min("print").over(meeting) < F.max("print").over(meeting)).alias("varied"))
-        judged = checkpoint_result(judged.where("n > 1 or varied").select(
-            "id", "from", "to", "anchor", (F.col("n") == 1).alias("alone"), (F.col("varied") & (F.col("one") == F.struct("id", "from"))).alias("compare")))
-        whole.append(judged.where("not alone").select("id", "from", "to"))
-        members = judged.where("compare").select("anchor", "id", "from", "to", "alone").distinct()
-        met = members.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("to") - F.col("from")).alias("size"))
+        met = meeting.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.sum(F.length("body")).alias("size"))
         crowded = checkpoint_result(met.where((F.col("n") > BLOCK) | (F.col("size") > SHARD_BYTES)).select("anchor"))
         if crowded.isEmpty():
-            few.append(members)
+            few.append(meeting)
             break
-        few.append(members.join(crowded, "anchor", "left_anti"))
-        again = members.join(crowded, "anchor", "left_semi").groupBy("id").agg(F.collect_list(F.struct("from", "to")).alias("parts"))
+        few.append(meeting.join(crowded, "anchor", "left_anti"))
         gram = length - (length - gram) // 4
-        found = rows.join(again, "id").mapInArrow(anchored(gram), found_schema)
+        again = saved(meeting.join(crowded, "anchor", "left_semi").select("id", F.col("from").alias("part"), "body").dropDuplicates(["id", "part"]))
+        seen = judged(again.mapInArrow(anchored(gram), found_schema))
+        whole.append(seen.where("not alone").select("id", "from", "to"))
+        cut_out = F.substring("body", F.col("from") - F.col("part") + 1, F.col("to") - F.col("from"))
+        meeting = saved(seen.where("compare").join(again, ["id", "part"]).select("anchor", "id", "from", "alone", cut_out.alias("body")))
 
     members = reduce(DataFrame.unionByName, few)
-    size = members.agg(F.coalesce(F.sum(F.col("to") - F.col("from")), F.lit(0))).first()[0]
-    shards = max(1, -(-size // SHARD_BYTES))
-    wanted = members.groupBy("id").agg(F.collect_list(F.struct("from", "to", "anchor", "alone")).alias("parts"))
-    texts = rows.join(wanted, "id").mapInArrow(bodies, "anchor long, id long, `from` long, alone boolean, body binary")
-    dealt = texts.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
+    size = members.agg(F.coalesce(F.sum(F.length("body")), F.lit(0))).first()[0]
+    dealt = members.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(max(1, -(-size // SHARD_BYTES)))))
     edges = dealt.groupBy("shard").applyInArrow(searched, "id long, `from` long, `to` long")
 
     spans = reduce(DataFrame.unionByName, [*whole, edges]).distinct()
