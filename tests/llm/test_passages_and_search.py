@@ -81,11 +81,11 @@ def test_common_passage_is_searched_in_bounded_shards(spark, monkeypatch):
 
 def test_drop_site_lines(spark):
     pages = [(i, "http://A.example/x", f"Menu\nstory {i}\n\n  Menu \nend {i % 2}") for i in range(10)]
-    pages += [(20 + i, "http://small.example/", "Menu\nsame") for i in range(3)] + [(30, None, "Menu"), (31, "not a url", None), (0, "http://a.example/", "Menu\nextra")]
+    pages += [(20 + i, "http://small.example/", "Menu\nsame") for i in range(3)] + [(40, "http://single.example/", "Menu\nonly"), (30, None, "Menu"), (31, "not a url", None), (0, "http://a.example/", "Menu\nextra")]
     table = spark.createDataFrame(pages, "page_id long, url string, n_lines string")
     rows = site_lines.drop_site_lines(table, "page_id", site_lines.host_of(F.col("url")), F.col("n_lines"), max_share=0.6).collect()
     got = Counter((r.page_id, r.n_lines, r.n_dropped, r.text) for r in rows)
-    want = Counter([(i, 4, 2, f"story {i}\nend {i % 2}") for i in range(10)] + [(20 + i, 2, 0, "Menu\nsame") for i in range(3)]
+    want = Counter([(i, 4, 2, f"story {i}\nend {i % 2}") for i in range(10)] + [(20 + i, 2, 2, "") for i in range(3)] + [(40, 2, 0, "Menu\nonly")]
                    + [(30, 1, 0, "Menu"), (31, 0, 0, ""), (0, 2, 1, "extra")])
     assert got == want
     assert site_lines.drop_site_lines(table.limit(0), "page_id", F.col("url"), F.col("n_lines")).count() == 0

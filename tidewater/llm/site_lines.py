@@ -26,13 +26,12 @@ def html_lines(html: Column) -> Column:
 
 
 def drop_site_lines(pages: DataFrame, id_col: str, host: Column, text: Column,
-                    max_share: float = 0.3, min_pages: int = 5) -> DataFrame:
+                    max_share: float = 0.3) -> DataFrame:
     """Each page's id, host, ``n_lines`` (not blank), ``n_dropped`` and its remaining
     ``text``, lines trimmed and in order.
 
-    A line is dropped if more than ``max_share`` of its site's pages hold it and the
-    site has at least ``min_pages`` pages; a line counts once for a page. Lines are
-    compared by 128-bit digest. A site has at most (mean distinct lines of a page) /
+    A line is dropped if more than ``max_share`` of its site's pages, and at least two of
+    them, hold it; a line counts once for a page. Lines are compared by 128-bit digest. A site has at most (mean distinct lines of a page) /
     ``max_share`` such lines, however many pages it has, so they are gathered into one
     array for each site; pages themselves are never grouped.
 
@@ -42,8 +41,8 @@ def drop_site_lines(pages: DataFrame, id_col: str, host: Column, text: Column,
     rows = pages.select(F.col(id_col).alias("__id"), host.alias("host"), F.filter(trimmed, lambda line: line.rlike(r"(?U)\S")).alias("__lines"))
     digests = F.transform("__lines", lambda line: F.unhex(F.md5(line)))
     sited = rows.where("host is not null")
-    totals = sited.groupBy("host").agg(F.count(F.lit(1)).alias("pages")).where(F.col("pages") >= min_pages)
-    held = sited.select("host", F.explode(F.array_distinct(digests)).alias("line")).groupBy("host", "line").agg(F.count(F.lit(1)).alias("n"))
+    totals = sited.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
+    held = sited.select("host", F.explode(F.array_distinct(digests)).alias("line")).groupBy("host", "line").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     common = held.join(totals, "host").where(F.col("n") > max_share * F.col("pages"))
     by_site = checkpoint_result(common.groupBy("host").agg(F.collect_list("line").alias("__common")))
     small = by_site.agg(F.coalesce(F.sum(F.size("__common")), F.lit(0))).first()[0] <= SMALL_SITES
