@@ -2,6 +2,8 @@
 round trips and held-out texts."""
 
 import os
+import random
+import time
 
 import numpy as np
 import pytest
@@ -36,6 +38,15 @@ def test_bpe_is_exact_on_odd_texts(codec, library):
     same(codec, library, TEXTS)
 
 
+@pytest.mark.parametrize("letters", ["abcdefghijklmnopqrstuvwxyz", "aab", "a"])
+def test_bpe_of_a_very_long_word(codec, library, letters):
+    word = "".join(random.Random(1).choices(letters, k=200_000))
+    started = time.monotonic()
+    ids = codec.encode([word])[0]
+    assert time.monotonic() - started < 60
+    assert np.frombuffer(ids, "<u4").tolist() == library.encode(word, add_special_tokens=False).ids
+
+
 @settings(max_examples=150, deadline=None)
 @given(st.lists(st.text(st.sampled_from("aeinrsth'é1.,- \nßΣ")), max_size=5))
 def test_bpe_is_exact_on_any_text(codec, library, texts):

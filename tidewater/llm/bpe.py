@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.words import WordMemo, opened, ship, slices
+from tidewater.llm.words import WordMemo, add_columns, opened, ship, slices
 
 END = "</w>"
 NEVER = 1 << 60
@@ -74,6 +74,7 @@ class WordBpe:
         for ends, own in ((False, self.inner), (True, self.final)):
             tokens = {t.removesuffix(END): i for t, i in self.ids.items() if t.endswith(END) == ends}
             own.update((t, i) for (t, i), ids in zip(tokens.items(), self.merge(list(tokens), ends)) if ids == [i])
+        self.longest = max(map(len, self.final))
         self.reach: dict[str, int] = {}  # the longest token that begins with these two letters
         for token in self.inner:
             self.reach[token[:2]] = max(len(token), self.reach.get(token[:2], 1))
@@ -88,7 +89,9 @@ class WordBpe:
 
     def merge(self, words: list[str], ends: bool = True) -> list[list[int]]:
         """Exact merging of words given in byte letters: in each word always the earliest
-        merge in the list, leftmost first, all words side by side."""
+        merge in the list, all words side by side. A token takes part only in merges later
+        than its own, so all places of a merge in a word are merged at once, from the left;
+        only pairs beside them are looked up anew."""
         if not words:
             return []
         sizes = np.fromiter(map(len, words), np.int64, len(words))
@@ -97,19 +100,28 @@ class WordBpe:
         if ends:
             last = np.cumsum(sizes) - 1
             ids[last] = self.symbols[1][letters[last]]
+        def looked_up(at: np.ndarray) -> np.ndarray:
+            after = np.minimum(at + 1, len(ids) - 1)
+            return np.where((after > at) & (word[after] == word[at]), self.ranks(ids[at], ids[after]), NEVER)
+
         done: list[tuple[np.ndarray, np.ndarray]] = []
+        rank = looked_up(np.arange(len(ids)))
         while ids.size:
             starts = np.flatnonzero(np.diff(word, prepend=-1))
-            rank = np.append(np.where(word[1:] == word[:-1], self.ranks(ids[:-1], ids[1:]), NEVER), NEVER)
             best = np.repeat(np.minimum.reduceat(rank, starts), np.diff(starts, append=ids.size))
             over = best == NEVER
-            done.append((word[over], ids[over]))
+            if over.any():
+                done.append((word[over], ids[over]))
             at = np.flatnonzero((rank == best) & ~over)
-            at = at[np.diff(word[at], prepend=-1) != 0]
+            place = np.arange(len(at))  # of overlapping places every other one
+            at = at[(place - np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, place, 0))) % 2 == 0]
             ids[at] = self.merged[rank[at]]
             keep = ~over
             keep[at + 1] = False
-            ids, word = ids[keep], word[keep]
+            moved = np.cumsum(keep)[at] - 1
+            ids, word, rank = ids[keep], word[keep], rank[keep]
+            beside = np.concatenate([moved, moved[moved > 0] - 1])
+            rank[beside] = looked_up(beside)
         word, ids = (np.concatenate(x) for x in zip(*done))
         order = np.argsort(word, kind="stable")
         stops = np.cumsum(np.bincount(word, minlength=len(words))).tolist()
@@ -119,7 +131,7 @@ class WordBpe:
     def guess(self, word: str) -> list[int]:
         """Greedy longest match, the last token being one that ends a word."""
         ids, at, n = [], 0, len(word)
-        while (last := self.final.get(word[at:])) is None:
+        while n - at > self.longest or (last := self.final.get(word[at:])) is None:
             for stop in range(min(n - 1, at + self.reach.get(word[at:at + 2], 1)), at, -1):
                 if (token := self.inner.get(word[at:stop])) is not None:
                     break
@@ -209,7 +221,6 @@ def encode(docs: DataFrame, codec: WordBpe, text_col: str = "text", ids_col: str
     """Every row with its text's token ids (an array of integers). A null or empty text
     has no ids. An existing column named ``ids_col`` is replaced; others pass through."""
     shared = ship(docs.sparkSession, codec)
-    kept = docs.drop(ids_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -219,8 +230,7 @@ def encode(docs: DataFrame, codec: WordBpe, text_col: str = "text", ids_col: str
                 column = pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(ids), "<i4")))
                 yield pa.RecordBatch.from_arrays([*part.columns, column], [*part.schema.names, ids_col])
 
-    schema = kept.withColumn(ids_col, F.lit(None).cast("array<int>")).schema
-    return kept.mapInArrow(run, schema)
+    return add_columns(docs, run, {ids_col: "array<int>"})
 
 
 def round_trip(docs: DataFrame, codec: WordBpe, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

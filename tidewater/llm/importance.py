@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.spans import SPACE, SpanChecksums, byte_slices, lay_out_words
-from tidewater.llm.words import opened, ship
+from tidewater.llm.words import add_columns, opened, ship
 from tidewater.operators.layout import checkpoint_result
 from tidewater.operators.ranking import global_positions
 
@@ -77,7 +77,6 @@ def weigh(docs: DataFrame, gains: np.ndarray, runs: RunBuckets, text_col: str =
     mean gain of its runs, rounded down (no runs: 0). Columns of these names are replaced."""
     tool = ship(docs.sparkSession, (runs, gains))
     names = ["n_words", "n_features", "weight"]
-    kept = docs.drop(*names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs, gains = opened(tool)
@@ -91,7 +90,7 @@ def weigh(docs: DataFrame, gains: np.ndarray, runs: RunBuckets, text_col: str =
                 made = [pa.array(column) for column in (words, n, total // np.maximum(n, 1))]
                 yield pa.RecordBatch.from_arrays([*part.columns, *made], [*part.schema.names, *names])
 
-    return kept.mapInArrow(run, kept.withColumns({c: F.lit(None).cast("long") for c in names}).schema)
+    return add_columns(docs, run, dict.fromkeys(names, "long"))
 
 
 def noise(key: Column, seed: int) -> Column:

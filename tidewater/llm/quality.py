@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.spans import SPACE, SpanChecksums, byte_slices, lay_out_words
-from tidewater.llm.words import opened, ship
+from tidewater.llm.words import add_columns, opened, ship
 
 FEATURES = ["words (log)", "characters a word", "capitals a letter", "digits a character", "punctuation a character",
             "symbols a character", "lines a word", "words like the one before", "distinct words", "short words"]
@@ -163,7 +163,6 @@ def score(docs: DataFrame, model: AdditiveModel, text_col: str = "text", score_c
     """Every row with the chance, from 0 to 1, that its whole text is of good quality. Only
     the text is looked at; a null text is empty. A column named ``score_col`` is replaced."""
     tool = ship(docs.sparkSession, (TextMeasures(), model))
-    kept = docs.drop(score_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         measure, model = opened(tool)
@@ -171,4 +170,4 @@ def score(docs: DataFrame, model: AdditiveModel, text_col: str = "text", score_c
             for part, data, edges in byte_slices(batch, text_col):
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(model(measure(data, edges)))], [*part.schema.names, score_col])
 
-    return kept.mapInArrow(run, kept.withColumn(score_col, F.lit(None).cast("double")).schema)
+    return add_columns(docs, run, {score_col: "double"})

@@ -6,7 +6,8 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Texts are handled in slices of about this many characters, which bounds the memory a
 # worker needs whatever the size of an Arrow batch.
@@ -53,6 +54,16 @@ def slices(batch: pa.RecordBatch, text: str) -> Iterator[tuple[pa.RecordBatch, l
         yield batch.slice(start), texts
 
 
+def add_columns(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], made: dict[str, str]) -> DataFrame:
+    """``df`` with the columns ``made`` (type by name), which ``run`` appends to its batches.
+    Columns that already have these names are replaced. Others may have any name: Arrow maps
+    refuse dots and backticks, so these are taken out on the way."""
+    kept = df.drop(*made)
+    plain = kept.toDF(*[f"column {i}" if set(c) & set(".`") else c for i, c in enumerate(kept.columns)])
+    schema = plain.withColumns({name: F.lit(None).cast(kind) for name, kind in made.items()}).schema
+    return plain.mapInArrow(run, schema).toDF(*kept.columns, *made)
+
+
 def ship(spark: SparkSession, tool: object) -> Broadcast:
     """Send a tool (with its code) to every worker once; ``opened`` gives it back there."""
     return spark.sparkContext.broadcast([cloudpickle.dumps(tool)])
