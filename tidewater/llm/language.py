@@ -12,10 +12,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.words import WordMemo, opened, ship, slices
+from tidewater.llm.words import WordMemo, add_columns, opened, ship, slices
+from tidewater.operators.joins import sized_broadcast
 
 UNDETERMINED = "und"
 # Probability of a character that no piece holds, and added count of each piece.
@@ -145,8 +146,8 @@ class PieceModel:
 
 def train(labelled: DataFrame, pieces: list[str], id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
           max_texts: int = 1000, max_letters: int = 40) -> PieceModel:
-    """Piece probabilities from at most ``max_texts`` texts of each language, chosen by a
-    hash of their ids.
+    """Piece probabilities from about ``max_texts`` texts of each language at most, chosen by
+    a hash of their ids.
 
     Words are counted by language, then cut in all ways under equal piece probabilities;
     the expected uses of each piece, smoothed, give its probability. Words of more than
@@ -154,12 +155,19 @@ def train(labelled: DataFrame, pieces: list[str], id_col: str = "doc_id", text_c
     number for each piece and language. Rows with a null text or language are not used."""
     spark = labelled.sparkSession
     usable = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
-    place = F.row_number().over(Window.partitionBy(lang_col).orderBy(F.xxhash64(id_col), id_col))
-    chosen = usable.select(id_col, lang_col).withColumn("__place", place).where(F.col("__place") <= max_texts).select(id_col)
-    sample = usable.join(F.broadcast(chosen), id_col, "left_semi")
-    words = F.explode(F.split(F.regexp_replace(F.lower(text_col), r"[^\p{L}]+", " "), " "))
-    counted = sample.select(F.col(lang_col).alias("lang"), words.alias("word")).where(
-        F.length("word").between(1, max_letters)).groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n"))
+    texts = usable.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
+    shares = texts.groupBy("lang").agg((F.lit(float(max_texts)) / F.count(F.lit(1))).alias("share"))
+    chance = F.pmod(F.xxhash64("id"), F.lit(1 << 32)) / F.lit(float(1 << 32))
+    sample = texts.join(sized_broadcast(shares), "lang").where(chance < F.col("share"))
+
+    def words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, texts in slices(batch, "text"):
+                words = [(lang, word) for lang, text in zip(part.column("lang").to_pylist(), texts) for word in letter_words(text)]
+                yield pa.RecordBatch.from_arrays([pa.array([pair[i] for pair in words], pa.string()) for i in (0, 1)], ["lang", "word"])
+
+    counted = sample.select("lang", "text").mapInArrow(words_of, "lang string, word string").where(
+        F.length("word") <= max_letters).groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n"))
     start = ship(spark, PieceModel(pieces, ["any"], np.full((len(pieces), 1), 1 / len(pieces))))
 
     def expected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,13 +186,12 @@ def train(labelled: DataFrame, pieces: list[str], id_col: str = "doc_id", text_c
     return PieceModel(pieces, languages, table / table.sum(0))
 
 
-def identify(docs: DataFrame, model: PieceModel, text_col: str = "text") -> DataFrame:
-    """Every row with ``lang_pred`` and ``score``, the language's share of the text's
+def identify(docs: DataFrame, model: PieceModel, text_col: str = "text", lang_out: str = "lang_pred", score_out: str = "score") -> DataFrame:
+    """Every row with its language, ``lang_out``, and ``score_out``, the language's share of the text's
     probability over all languages. Only the text is looked at. A text that is null or
     has no letter is ``und`` with score 0, as is every text if no language was learned.
     Columns that already have these names are replaced."""
     shared = ship(docs.sparkSession, model)
-    kept = docs.drop("lang_pred", "score")
 
     def judged(tool: PieceModel, texts: list[str]) -> Iterator[tuple[str, float]]:
         if not tool.languages:
@@ -203,7 +210,6 @@ def identify(docs: DataFrame, model: PieceModel, text_col: str = "text") -> Data
             for part, texts in slices(batch, text_col):
                 picks, scores = zip(*judged(opened(shared), texts))
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(picks, pa.string()), pa.array(scores, pa.float64())],
-                                                 [*part.schema.names, "lang_pred", "score"])
+                                                 [*part.schema.names, lang_out, score_out])
 
-    empty = kept.withColumns({"lang_pred": F.lit(None).cast("string"), "score": F.lit(None).cast("double")})
-    return kept.mapInArrow(run, empty.schema)
+    return add_columns(docs, run, {lang_out: "string", score_out: "double"})
