@@ -1,23 +1,25 @@
 """Mixing sources to target weights with a low-discrepancy schedule.
 
-Each source's rows are shuffled and laid end to end, starting over when the source runs
-out, until its target is reached; that is cut into blocks. A source's blocks are spread
-evenly over the mix, so every stretch of the mix holds the sources in nearly their target
-proportions. Where the first block lies follows from ``frac(i * golden ratio)`` for the
-i-th source, so sources with few blocks are spread evenly too."""
+The mix is a row of slots, each for one block of words. Slot i points at i times the golden
+ratio, in whole numbers: i * step modulo the number of slots, with a step that has no factor
+in common with it, so that every point is met once. The points are shared out among the
+sources by their cumulative numbers of blocks; a source's slots then lie evenly in the mix.
+
+Each source's rows are shuffled and laid end to end, starting over when the source runs out,
+until its target is reached. That is cut into blocks, and the source's first slot plays its
+first block, and so on."""
 
 from __future__ import annotations
 
+from math import gcd
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.layout import checkpoint_result
 
 WORD = r"[^\x20\x09-\x0D]+"
-# Points are integers below 2^31; the step is the odd integer nearest to 2^31 divided by
-# the golden ratio, so products stay within 64 bits.
-POINTS = 1 << 31
-GOLDEN_STEP = 1327217885
+STEP = 100_000  # most blocks made from one row at once
 # Most sources whose table is sent whole to every task; more are joined by a shuffle.
 SMALL_SOURCES = 100_000
 
@@ -72,10 +74,40 @@ def _small(df: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(df) if rows <= SMALL_SOURCES else df
 
 
-def stretches(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), id_col: str = "doc_id", text_col: str = "text",
-              source_col: str = "source", block_words: int = 64, max_repeats: int = 3, seed: int = 1) -> tuple[DataFrame, DataFrame]:
-    """``mix`` with the place of each block, ``at`` (0 to 2^31), ``src`` and ``block``,
-    instead of its slot."""
+def schedule(sources: DataFrame) -> DataFrame:
+    """The slots of each source, for ``sources`` with ``src`` and its number of ``blocks``:
+    ``src``, ``slot`` and ``block``, the slot's rank among those of its source."""
+    total = sources.agg(F.coalesce(F.sum("blocks"), F.lit(0))).first()[0]
+    step = max(1, round(total * 0.6180339887498949))
+    while gcd(step, total) > 1:
+        step += 1
+    back = pow(step, -1, total) if total else 0  # leads from a point to its slot
+    before = F.coalesce(F.sum("blocks").over(Window.orderBy("src").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    parts = sources.select("src", "blocks", before.alias("before")).where("blocks > 0").withColumn(
+        "part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1, F.lit(STEP).cast("long"))))
+    points = parts.select("src", F.explode(F.sequence(F.col("before") + F.col("part"), F.col("before") + F.least(F.col("part") + STEP, "blocks") - 1)).alias("point"))
+    wide = "decimal(38,0)"  # the product may not fit 64 bits
+    slots = points.select("src", (F.col("point").cast("decimal(18,0)") * F.lit(back).cast("decimal(18,0)") % F.lit(max(total, 1)).cast(wide)).cast("long").alias("slot"))
+    chunks = max(1, round(total ** 0.5))
+    ranked = running_total(slots.withColumn("chunk", F.floor(F.col("slot") / -(-max(total, 1) // chunks))), "src", "chunk", "slot", F.lit(1), "block")
+    return ranked.select("src", "slot", "block")
+
+
+def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), id_col: str = "doc_id", text_col: str = "text",
+        source_col: str = "source", block_words: int = 64, max_repeats: int = 3, seed: int = 1) -> tuple[DataFrame, DataFrame]:
+    """The rows with their source's target, and the mix itself.
+
+    Returns ``(rows, plays)``. ``rows`` has ``row`` (a number for each input row, so
+    repeated ids stay apart), the id, source, ``size`` in words, ``source_size`` and
+    ``target``. ``plays`` lists the mix: ``slot``, ``row``, ``first_word`` and ``words``
+    of each stretch of a row that a slot plays. Slots are numbered from 0 and hold
+    ``block_words`` words, the last one of a source what is left of its target. Every
+    source with words is played, for its target in whole words, and a row at most
+    ``max_repeats`` times. The same rows give the same mix whatever their order or
+    partitioning.
+
+    A null source is a source of its own; a null or empty text has no words and is
+    never played. With no rows, or no words, the mix is empty."""
     key = F.xxhash64(F.col(id_col), F.lit(seed))
     sized = checkpoint_result(docs.select(F.col(id_col).alias("__id"), F.col(source_col).alias("source"),
                                           word_count(F.col(text_col)).alias("size"), key.alias("__key")))
@@ -107,51 +139,32 @@ def stretches(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), id_col: s
         F.floor(F.col("begin") / block_words), F.floor((end - 1) / block_words))).alias("block"))
     first = F.greatest(F.col("begin"), F.col("block") * block_words)
     words_in = F.least(F.col("end"), (F.col("block") + 1) * block_words) - first
-    shift = F.pmod(F.col("src") * F.lit(GOLDEN_STEP), F.lit(POINTS))
-    at = F.floor((F.col("block") * F.lit(float(POINTS)) + shift) / F.ceil(quota / block_words))
-    plays = pieces.select(at.alias("at"), "src", "block", "row", (first - F.col("begin")).alias("first_word"), words_in.alias("words"))
+    stretches = pieces.select("src", "block", "row", (first - F.col("begin")).alias("first_word"), words_in.alias("words"))
+    slots = schedule(sources.select("src", F.ceil(quota / block_words).alias("blocks")))
+    plays = slots.join(stretches, ["src", "block"]).select("slot", "row", "first_word", "words")
     return lined.select("row", F.col("__id").alias(id_col), "source", "size", "source_size", "target"), plays
 
 
-def mix(docs: DataFrame, **options) -> tuple[DataFrame, DataFrame]:
-    """The rows with their source's target, and the mix itself.
-
-    Returns ``(rows, plays)``. ``rows`` has ``row`` (a number for each input row, so
-    repeated ids stay apart), the id, source, ``size`` in words, ``source_size`` and
-    ``target``. ``plays`` lists the mix: ``slot``, ``row``, ``first_word`` and ``words``
-    of each stretch of a row that a slot plays. Slots are numbered from 0 and hold
-    ``block_words`` words, the last one of a source what is left of its target. Every
-    source with words is played, for its target in whole words, and a row at most
-    ``max_repeats`` times. The same rows give the same mix whatever their order or
-    partitioning. See ``stretches`` for options.
-
-    A null source is a source of its own; a null or empty text has no words and is
-    never played. With no rows, or no words, the mix is empty."""
-    rows, plays = stretches(docs, **options)
-    blocks = checkpoint_result(plays.select("at", "src", "block").distinct())
-    chunks = max(1, round(blocks.count() ** 0.5))
-    placed = blocks.select("*", F.lit(0).alias("all"), F.floor(F.col("at") * chunks / POINTS).alias("chunk"), F.struct("at", "src", "block").alias("place"))
-    slots = running_total(placed, "all", "chunk", "place", F.lit(1), "slot").select("src", "block", "slot")
-    return rows, plays.join(slots, ["src", "block"]).select("slot", "row", "first_word", "words")
-
-
 def words_taken(docs: DataFrame, **options) -> DataFrame:
     """Each row's id, size, source size and target with ``taken``, the words of it that
-    the mix plays, repeats counted (0 when it plays none). See ``stretches`` for options."""
-    rows, plays = stretches(docs, **options)
+    the mix plays, repeats counted (0 when it plays none). See ``mix`` for options."""
+    rows, plays = mix(docs, **options)
     taken = plays.groupBy("row").agg(F.sum("words").alias("taken"))
     return rows.join(taken, "row", "left").select(
         *[c for c in rows.columns if c not in ("row", "source")], F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
 
 
-def repeat_to_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+def repeat_to_mix(docs: DataFrame, text_col: str = "text", **options) -> DataFrame:
     """The whole rows of the mix: each row as many times as the mix plays its first
-    word, so a source's rows make up its target share, and rows it never starts go.
-    Ids must be unique; rows without one are told apart by their texts."""
-    unnamed = F.when(F.col(id_col).isNull(), F.sha2(F.coalesce(F.col(text_col), F.lit("")).cast("binary"), 256))
-    keyed = docs.withColumn("__key_id", F.struct(F.col(id_col).alias("id"), unnamed.alias("text")))
-    rows, plays = stretches(keyed, id_col="__key_id", text_col=text_col, **options)
-    starts = plays.where("first_word = 0").groupBy("row").agg(F.count(F.lit(1)).cast("int").alias("__times"))
-    times = rows.join(starts, "row").select(F.col("__key_id").alias("__times_id"), "__times")
+    word, so a source's rows make up its target share, and rows it never starts go. See
+    ``mix`` for options.
+
+    Rows are told apart by their id and all other columns; rows equal in everything come
+    back equally often. Without rows or words the result is empty."""
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    keyed = docs.withColumn("__key_id", F.struct(F.xxhash64(*columns), F.xxhash64(F.lit(1), *columns)))
+    rows, plays = mix(keyed, id_col="__key_id", text_col=text_col, **options)
+    starts = plays.where("first_word = 0").groupBy("row").agg(F.count(F.lit(1)).cast("int").alias("n"))
+    times = rows.join(starts, "row").groupBy(F.col("__key_id").alias("__times_id")).agg(F.max("n").alias("__times"))
     played = keyed.join(times, F.col("__key_id") == F.col("__times_id"))
-    return played.withColumn("__times", F.explode(F.array_repeat(F.lit(0), F.col("__times")))).select(*[F.col(f"`{c}`") for c in docs.columns])
+    return played.withColumn("__times", F.explode(F.array_repeat(F.lit(0), F.col("__times")))).select(*columns)
