@@ -45,7 +45,7 @@ def test_rows_without_id_stay(spark, keep):
     docs = spark.createDataFrame([(*r, "s", "x") for r in rows], SCHEMA)
     want = {(None, "one two"), (None, "three four"), (5, "five six"), (7, "seven")}
     for step in (lambda d: exact_copies.drop_copies(d, keep=keep), similar_sets.drop_similar, mixing.repeat_to_mix):
-        docs = step(docs).localCheckpoint()
+        docs = step(docs).checkpoint()
         assert docs.count() == 4 and {(r.doc_id, r.text) for r in docs.collect()} == want
 
 
@@ -134,6 +134,20 @@ def test_mix_reaches_its_targets(library):
         taken[r.source_size] += r.taken
         target[r.source_size] = r.target
     assert sum(target.values()) == pytest.approx(total)
+    sizes = defaultdict(int)
+    for r in library.collect():
+        sizes[r.source] += len((r.text or "").split())
+    weight = {s: (5, 2, 1)[i % 3] for i, s in enumerate(sorted(sizes, key=lambda s: (s is None, s)))}
+    share, full = {}, set()
+    while True:  # what a source cannot take is shared out again
+        free = [s for s in sizes if s not in full]
+        rest = total - sum(3 * sizes[s] for s in full)
+        share = {s: 3 * sizes[s] if s in full else rest * weight[s] / sum(weight[f] for f in free) for s in sizes}
+        over = {s for s in free if share[s] > 3 * sizes[s]}
+        if not over:
+            break
+        full |= over
+    assert {sizes[s]: share[s] for s in sizes} == pytest.approx(target)
     for source, want in target.items():
         assert want <= 3 * source + 1e-6 and abs(taken[source] - want) <= 3 * 64 + 0.01 * want
 

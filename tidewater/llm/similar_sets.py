@@ -280,9 +280,18 @@ def _sent_if_small(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= SMALL_CANDIDATES else ids
 
 
-def drop_similar(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+def drop_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """The whole rows that stay when of each group of similar texts only the one with the
-    smallest id does. See ``similar_groups`` for options; ids must be unique."""
-    groups = similar_groups(docs, id_col, **options)
-    gone = checkpoint_result(groups.where(F.col(id_col) != F.col("component_id")).select(id_col))
-    return docs.join(_sent_if_small(gone), id_col, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    smallest id does. See ``similar_groups`` for options.
+
+    Rows are told apart by id and text, so the texts of a repeated id are judged one by one;
+    rows equal in both stay or go together. A row without an id stays if none of its group
+    has one. An empty table gives an empty one."""
+    own = F.xxhash64(F.col(id_col), F.col(text_col), F.lit(1))
+    keyed = docs.select(own.alias("key"), F.col(text_col).alias("text"))
+    groups = similar_groups(keyed, "key", **options)
+    ids = docs.select(own.alias("key"), F.struct(F.col(id_col).isNull(), F.col(id_col), own).alias("place"))
+    placed = groups.select("key", "component_id").distinct().join(ids, "key")
+    first = placed.groupBy("component_id").agg(F.min("place").alias("first"), F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
+    gone = checkpoint_result(placed.join(first, "component_id").where("place <> first").select(F.col("key").alias("__gone")).distinct())
+    return docs.join(_sent_if_small(gone), own == F.col("__gone"), "left_anti")
