@@ -1,5 +1,8 @@
 """Prepares a text corpus for training: language, exact copies, near copies, source mix,
-tokens. Each stage reads what the one before it wrote."""
+tokens. Each stage reads what the one before it wrote.
+
+Documents may repeat an id or have none; each row is judged by its own text. All columns
+keep their values, whatever their names. An empty table passes through every stage."""
 
 from __future__ import annotations
 
@@ -19,8 +22,8 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     model = language.train(docs, word_pieces())
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    judged = language.identify(docs, model)
-    return judged.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= 0.5)).select(docs.columns)
+    judged = language.identify(docs, model, lang_out="__language", score_out="__share")
+    return judged.where((F.col("__language") != language.UNDETERMINED) & (F.col("__share") >= 0.5)).drop("__language", "__share")
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
