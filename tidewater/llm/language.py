@@ -65,7 +65,7 @@ class PieceModel:
         self.hashes = hashes[self.piece]
         self.likely = np.zeros(1 << 20, bool)  # whether any piece's hash begins with these 20 bits
         self.likely[self.hashes >> np.uint64(44)] = True
-        self.memo = WordMemo(self.score_rows, 400_000)
+        self.memo = WordMemo(self.score_rows)
 
     def matches(self, words: list[str]) -> np.ndarray:
         """Row of the piece that ends at each position with each length, by (word, end,

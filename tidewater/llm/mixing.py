@@ -141,7 +141,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), id_col: str = "
     words_in = F.least(F.col("end"), (F.col("block") + 1) * block_words) - first
     stretches = pieces.select("src", "block", "row", (first - F.col("begin")).alias("first_word"), words_in.alias("words"))
     slots = schedule(sources.select("src", F.ceil(quota / block_words).alias("blocks")))
-    plays = slots.join(stretches, ["src", "block"]).select("slot", "row", "first_word", "words")
+    plays = slots.hint("merge").join(stretches, ["src", "block"]).select("slot", "row", "first_word", "words")
     return lined.select("row", F.col("__id").alias(id_col), "source", "size", "source_size", "target"), plays
 
 

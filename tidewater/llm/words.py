@@ -18,7 +18,7 @@ class WordMemo:
     """Values of words, computed in bulk when first seen. Remembers at most ``limit``
     words besides those of the current slice; when full it starts over."""
 
-    def __init__(self, compute: Callable[[list[str]], list], limit: int = 500_000):
+    def __init__(self, compute: Callable[[list[str]], list], limit: int = 150_000):
         self.compute, self.limit, self.known = compute, limit, {}
 
     def __getstate__(self):
