@@ -110,6 +110,22 @@ def test_top_k(spark, monkeypatch):
         best = sorted((-int(vectors[i] @ vectors[q]), i) for i in range(len(rows)) if i != q)[:6]
         want += [(q, place + 1, i, -s) for place, (s, i) in enumerate(best)]
     assert got == want
+    twice = points.where("vec_id = 0")
+    assert nearest.top_k(points, twice.union(twice), k=6).count() == 6
     few = points.where("vec_id < 2")
     assert nearest.top_k(few, few, k=5).count() == 2
     assert nearest.top_k(points.limit(0), points, k=5).count() == 0
+
+
+def test_groups_out_of_reach_are_passed_over():
+    rnd = np.random.default_rng(2)
+    centres = rnd.integers(-100, 101, (12, 8)).astype(float)
+    groups = [c + rnd.integers(-9, 10, (40, 8)) for c in centres]
+    radii = np.array([np.sqrt(((g - c) ** 2).sum(1)).max() for g, c in zip(groups, centres)])
+    queries = np.concatenate([g[:2] for g in groups] + [np.zeros((1, 8))])
+    scores = np.stack([queries @ g.T for g in groups], axis=1)
+    least = np.sort(scores.reshape(len(queries), -1), axis=1)[:, -10]
+    reached = nearest.groups_in_reach(queries, least, centres, radii)
+    assert reached[(scores >= least[:, None, None]).any(axis=2)].all()
+    assert reached[:-1].mean() < 0.5
+    assert nearest.groups_in_reach(queries, np.full(len(queries), -np.inf), centres, radii).all()

@@ -1,10 +1,15 @@
 """Exact search for the largest inner products with M-trees.
 
-Points are dealt into trees of bounded size. Inner products become distances by one more
-coordinate that gives all points of a tree the same length. A tree is made of pages: each
-has a pivot, the radius that covers all points below it, and its entries' distances to the
-pivot. A query opens pages nearest first and uses the stored distances to pass over
-entries and pages that the triangle inequality rules out, without comparing them."""
+Points are grouped around the nearest of some centres, and each group is dealt into trees
+of bounded size. A query first searches one tree of its likeliest group. The score of the
+last point found there, with each group's centre and radius, tells which other groups can
+hold anything better; only their trees are searched.
+
+Within a tree, inner products become distances by one more coordinate that gives all points
+the same length. A tree is made of pages: each has a pivot, the radius that covers all
+points below it, and its entries' distances to the pivot. A query opens pages nearest first
+and uses the stored distances to pass over entries and pages that the triangle inequality
+rules out, without comparing them."""
 
 from __future__ import annotations
 
@@ -22,6 +27,8 @@ from tidewater.operators.layout import checkpoint_result
 PAGE = 64
 TREE_POINTS = 8192
 QUERY_CHUNK = 1024
+# Most centres that points are grouped around; every task knows them all.
+GROUPS = 256
 # Distances are compared with this relative allowance for rounding.
 SLACK = 1e-9
 
@@ -59,15 +66,15 @@ class MTree:
                 self.apart[number] = self.distances(np.array([p for p, _ in groups]), pivot)
         return number
 
-    def search(self, own: int, query: np.ndarray, k: int) -> list[tuple[int, int]]:
+    def search(self, own: int, query: np.ndarray, k: int, least: float = -np.inf) -> list[tuple[int, int]]:
         """The (score, id) of the ``k`` best points other than ``own``, best first, ties
-        by smaller id."""
+        by smaller id. Points that score below ``least`` may be missing."""
         length = float(query @ query) + self.reach
         score = lambda rows: self.vectors[rows] @ query
         away = lambda scores: np.sqrt(np.maximum(length - 2.0 * scores, 0))
         slack = SLACK * np.sqrt(length)
         best: list[tuple[int, int]] = []  # (score, -id), worst first
-        limit = np.inf
+        limit = known = float(away(least))
         first = float(away(score(np.array([self.pivot[self.root]]))[0]))
         todo = [(first - self.radius[self.root], self.root, first)]
         while todo and todo[0][0] <= limit + slack:
@@ -80,55 +87,107 @@ class MTree:
                     if i != own and (len(best) < k or (s, -i) > best[0]):
                         (heapq.heappush if len(best) < k else heapq.heapreplace)(best, (s, -i))
                 if len(best) == k:
-                    limit = float(away(best[0][0]))
+                    limit = min(known, float(away(best[0][0])))
             elif entries.size:
                 for e, d in zip(entries.tolist(), away(score(np.array([self.pivot[e] for e in entries]))).tolist()):
                     heapq.heappush(todo, (d - self.radius[e], e, d))
         return [(s, -i) for s, i in sorted(best, reverse=True)]
 
 
+def groups_in_reach(queries: np.ndarray, least: np.ndarray, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
+    """For each query (row) and group (column), whether a point no farther from the centre
+    than the radius can have an inner product of at least ``least`` with the query."""
+    lengths = np.sqrt((queries ** 2).sum(1))[:, None]
+    allowance = SLACK * lengths * (np.sqrt((centres ** 2).sum(1)) + radii)
+    return queries @ centres.T + lengths * radii + allowance >= least[:, None]
+
+
 def top_k(points: DataFrame, queries: DataFrame, k: int, id_col: str = "vec_id", vector_col: str = "vector") -> DataFrame:
     """For each query the ``k`` points with the largest inner product, its own id left
     out: ``query_id``, ``rank`` from 1, the point's id and ``score``; ties go to the
     smaller id. Fewer rows if there are fewer points.
 
     Vectors are arrays of whole numbers; those that are null, hold a null or are empty
-    take no part; a shorter vector counts as followed by zeros. Each tree is built once
-    and saved; blocks of queries then go to every tree, and each tree's best are merged."""
+    take no part; a shorter vector counts as followed by zeros. A query given twice counts
+    once. Each tree is built once and saved, and holds a bounded number of points however
+    many lie around one centre."""
     usable = lambda df: df.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<long>").alias("vector")).where(
         F.forall("vector", lambda x: x.isNotNull()) & (F.size("vector") > 0))
-    points, queries = usable(points), usable(queries)
+    points, queries = usable(points), usable(queries).distinct()
     n, width = points.agg(F.count(F.lit(1)), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
-    trees = max(1, -(-n // TREE_POINTS))
     chunks = max(1, -(-queries.count() // QUERY_CHUNK))
 
-    def matrix(part: pa.Table) -> np.ndarray:
-        made = np.zeros((part.num_rows, width), np.int64)
-        for row, vector in zip(made, part.column("vector")):
+    def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        made = np.zeros((len(vectors), width), np.int64)
+        for row, vector in zip(made, vectors):
             row[:len(vector)] = vector.values.to_numpy()[:width]
         return made
 
+    drawn = points.orderBy(F.xxhash64("id"), "vector").limit(max(1, min(GROUPS, -(-n // TREE_POINTS)))).select("vector").toArrow()
+    centres = np.unique(matrix(drawn.column("vector")), axis=0).astype(float)
+
+    def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            made = matrix(batch.column("vector")).astype(float)
+            group = np.argmin((centres ** 2).sum(1) - 2 * made @ centres.T, axis=1)
+            away = np.sqrt(((made - centres[group]) ** 2).sum(1))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(group), pa.array(away)], ["id", "vector", "group", "away"])
+
     def build(part: pa.Table) -> pa.Table:
-        tree = MTree(part.column("id").to_numpy(), matrix(part))
+        tree = MTree(part.column("id").to_numpy(), matrix(part.column("vector")))
         return pa.table({"tree": part.column("tree").slice(0, 1), "pages": pa.array([pickle.dumps(tree.__dict__)], pa.binary())})
 
+    def likeliest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(centres):
+                group = np.argmax(matrix(batch.column("vector")) @ centres.T, axis=1)
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(group)], ["id", "vector", "group"])
+
+    def in_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            least = batch.column("least").to_numpy(zero_copy_only=False)
+            reached = groups_in_reach(matrix(batch.column("vector")).astype(float), least, centres, radii)
+            groups = pa.array([np.flatnonzero(r) for r in reached], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([*batch.columns, groups], [*batch.schema.names, "groups"])
+
     def pack(part: pa.Table) -> pa.Table:
-        packed = pickle.dumps((part.column("id").to_numpy(), matrix(part)))
-        return pa.table({"chunk": part.column("chunk").slice(0, 1), "queries": pa.array([packed], pa.binary())})
+        packed = pickle.dumps((part.column("id").to_numpy(), matrix(part.column("vector")), part.column("least").to_numpy()))
+        return pa.table({"tree": part.column("tree").slice(0, 1), "queries": pa.array([packed], pa.binary())})
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for pages, packed in zip(batch.column("pages"), batch.column("queries")):
                 tree = object.__new__(MTree)
                 tree.__dict__ = pickle.loads(pages.as_py())
-                found = [(i, j, s) for i, q in zip(*pickle.loads(packed.as_py())) for s, j in tree.search(int(i), q, k)]
+                found = [(i, j, s) for i, q, least in zip(*pickle.loads(packed.as_py())) for s, j in tree.search(int(i), q, k, least)]
                 columns = np.array(found, np.int64).reshape(-1, 3).T
                 yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in columns], ["query_id", "id", "score"])
 
-    dealt = points.withColumn("tree", F.pmod(F.xxhash64("id"), F.lit(trees)))
+    tree = lambda part: F.shiftleft("group", 32) + part  # trees of a group are numbered from 0
+    near = checkpoint_result(points.mapInArrow(grouped, "id long, vector array<long>, group long, away double").withColumn(
+        "row", F.monotonically_increasing_id()))
+    sizes = near.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / TREE_POINTS).alias("trees"), F.max("away").alias("radius"))
+    radii = np.zeros(len(centres))
+    for size in sizes.collect():
+        radii[size.group] = size.radius
+    sizes = F.broadcast(sizes.select("group", "trees"))  # a row for each centre
+    dealt = near.join(sizes, "group").select(tree(F.pmod("row", "trees")).alias("tree"), "id", "vector")
     built = checkpoint_result(dealt.groupBy("tree").applyInArrow(build, "tree long, pages binary"))
-    blocks = queries.withColumn("chunk", F.pmod(F.xxhash64("id"), F.lit(chunks))).groupBy("chunk").applyInArrow(pack, "chunk long, queries binary")
-    everywhere = blocks.select("queries", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(trees - 1).cast("long"))).alias("tree"))
-    found = everywhere.join(built, "tree").select("pages", "queries").mapInArrow(search, "query_id long, id long, score long")
+
+    def searched(routed: DataFrame) -> DataFrame:
+        blocks = routed.select("tree", "id", "vector", "least", F.pmod(F.xxhash64("id"), F.lit(chunks)).alias("chunk")).groupBy(
+            "tree", "chunk").applyInArrow(pack, "tree long, queries binary")
+        return blocks.join(built, "tree").select("pages", "queries").mapInArrow(search, "query_id long, id long, score long")
+
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
+    home = queries.mapInArrow(likeliest, "id long, vector array<long>, group long").join(sizes, "group").select(
+        "id", "vector", tree(F.pmod(F.xxhash64("id"), "trees")).alias("home"))
+    first = checkpoint_result(searched(home.withColumns({"tree": F.col("home"), "least": F.lit(float("-inf"))})))
+    reached = first.withColumn("rank", place).where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").cast("double").alias("least"))
+    known = home.join(reached, "id", "left").fillna(float("-inf"), "least")
+    others = known.mapInArrow(in_reach, "id long, vector array<long>, home long, least double, groups array<long>").select(
+        "id", "vector", "home", "least", F.explode("groups").alias("group")).join(sizes, "group")
+    every = others.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("trees") - 1)))
+    routed = every.withColumn("tree", tree(F.col("part"))).where("tree <> home")
+    found = first.unionByName(searched(routed))
     return found.withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_col), "score")
