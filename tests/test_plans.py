@@ -31,9 +31,9 @@ def test_no_python_and_no_cartesian(spark, odd, job):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
-def test_python_only_where_json_is_parsed(spark, odd):
+def test_json_is_parsed_without_python(spark, odd):
     plan = plan_of(people.json_scan(spark, odd))
-    assert "ArrowEvalPython" in plan and "BatchEvalPython" not in plan
+    assert not any(op in plan for op in PYTHON_OPS), plan
 
 
 @pytest.mark.parametrize("job", [installs.top_packages_per_country, installs.lookup_country_names,
