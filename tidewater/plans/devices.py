@@ -14,7 +14,7 @@ from tidewater.functions.time import utc_day_millis
 from tidewater.operators.activity import ActivityLog
 from tidewater.operators.cells import latest_columns, range_scan
 from tidewater.operators.joins import lookup_left, name_found, observe_matches
-from tidewater.operators.ranking import top_n_per_group
+from tidewater.operators.together import most_together
 from tidewater.plans.cells import CURRENT_CELLS_SQL, cell_writes
 from tidewater.plans.installs import DICTIONARY_SQL, NORMALIZED_COUNTRY_SQL, catalog_create_load, dictionary, installs
 from tidewater.session import run_dir
@@ -107,30 +107,17 @@ FROM active JOIN firsts USING (aid) JOIN cohorts USING (first_day) GROUP BY firs
 """
 
 
-# Packages of a set that one task pairs with the others.
+# Packages that one task pairs with the others at once.
 PAIRED_AT_ONCE = 256
 
 
 def packages_installed_together(spark: SparkSession, folder: str, partners: int = 3) -> DataFrame:
     """For each package, the packages found on the most of the same devices.
 
-    Devices with the same packages are counted together first. Each pair of packages is
-    then made once per package set, in name order, and its devices are summed map-side,
-    so pairs are shuffled once for each task that meets them, not once per device."""
-    held = installs(spark, folder).where(F.col("aid").isNotNull()).groupBy("aid").agg(
-        F.array_sort(F.collect_set("pkgname")).alias("packages"))
-    # a large set is dealt into parts, so that many tasks make its pairs
-    parts = F.floor(F.size("packages") / PAIRED_AT_ONCE)
-    dealt = held.where(F.size("packages") > 1).select("packages", F.explode(F.sequence(F.lit(0).cast("long"), parts)).alias("part"))
-    sets = dealt.groupBy("packages", "part").agg(F.count(F.lit(1)).alias("n"))
-    firsts = sets.select("packages", "part", "n", F.posexplode("packages").alias("at", "a")).where(F.col("at") % (parts + 1) == F.col("part"))
-    later = F.slice("packages", F.col("at") + 2, F.size("packages"))
-    pairs = firsts.select("a", "n", F.explode(later).alias("b")).groupBy("a", "b").agg(F.sum("n").alias("devices"))
-    both = F.explode(F.array(F.struct(F.col("a").alias("pkgname"), F.col("b").alias("other")),
-                             F.struct(F.col("b").alias("pkgname"), F.col("a").alias("other"))))
-    ranked = top_n_per_group(pairs.select(both.alias("p"), "devices").select("p.*", "devices"),
-                             ["pkgname"], [F.desc("devices"), F.asc("other")], partners)
-    return ranked.select("pkgname", "rank", "other", "devices")
+    Every device counts, however many packages it has; its pairs are counted where they are
+    made, so what is sent between tasks grows with the packages of devices, not their pairs."""
+    held = installs(spark, folder).where(F.col("aid").isNotNull()).select("aid", "pkgname")
+    return most_together(held, "aid", "pkgname", partners, PAIRED_AT_ONCE).withColumnRenamed("groups", "devices")
 
 
 PACKAGES_INSTALLED_TOGETHER_SQL = """
