@@ -108,7 +108,7 @@ FROM active JOIN firsts USING (aid) JOIN cohorts USING (first_day) GROUP BY firs
 
 
 # Packages that one task pairs with the others at once.
-PAIRED_AT_ONCE = 256
+PAIRED_AT_ONCE = 1024
 
 
 def packages_installed_together(spark: SparkSession, folder: str, partners: int = 3) -> DataFrame:
