@@ -1,6 +1,7 @@
 """Repeated passages, site lines and vector search against plain Python."""
 
 import os
+import pickle
 import random
 from collections import Counter
 
@@ -117,6 +118,26 @@ def test_top_k(spark, monkeypatch):
     assert nearest.top_k(points.limit(0), points, k=5).count() == 0
 
 
+@pytest.mark.parametrize("largest, kinds", [(9, 4000), (2 ** 30, 4000), (9, 3)])
+def test_many_queries_search_a_tree_at_once(largest, kinds):
+    rnd = np.random.default_rng(3)
+    vectors = rnd.integers(-largest, largest + 1, (kinds, 5))[np.arange(4000) % kinds]
+    ids = rnd.permutation(4000)
+    tree = nearest.MTree(ids, vectors)
+    scores = vectors[:300] @ vectors.T
+    scores[ids[:300, None] == ids] = nearest.NONE
+    order = np.lexsort((np.broadcast_to(ids, scores.shape), -scores), axis=1)[:, :7]
+    want = np.take_along_axis(scores, order, 1)
+    for least in np.full(300, -np.inf), want[:, -1].astype(float):
+        got, names = tree.search(ids[:300], vectors[:300], 7, least)
+        assert (got == want).all() and (names == ids[order]).all()
+
+
+def test_saved_tree_is_smaller_than_its_points():
+    vectors = np.random.default_rng(4).integers(-1024, 1025, (3000, 64))
+    assert len(pickle.dumps(nearest.MTree(np.arange(3000), vectors).__dict__)) < vectors.nbytes / 2
+
+
 def test_groups_out_of_reach_are_passed_over():
     rnd = np.random.default_rng(2)
     centres = rnd.integers(-100, 101, (12, 8)).astype(float)

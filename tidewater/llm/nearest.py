nearest_embeddings: search each tree for many queries at once

Symptom: the exact vector search spent 1758 CPU seconds per GB of input, most of it in Python.
Evidence: the stage that searches the trees took 25 of the 34 task seconds in the slow stages; each query walked each tree alone and compared small pages with it one by one.
Fix: all queries of a block go through a tree together, and a page is compared with those that still need it in one matrix product; pages hold up to 512 points, and saved trees leave out what only building needs.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 278 -> 162 s, shuffle 0.09 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.08 GB, longest task 15 -> 3 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 8724 -> 374 s, shuffle 1.25 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 0.77 GB, longest task 699 -> 10 s, peak JVM execution memory of a task 235 -> 139 MB; with hot keys, at 0.6 GB of input CPU 260 -> 137 s, shuffle 0.07 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.07 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -7,13 +7,13 @@ hold anything better; only their trees are searched.
 
 Within a tree, inner products become distances by one more coordinate that gives all points
 the same length. A tree is made of pages: each has a pivot, the radius that covers all
-points below it, and its entries' distances to the pivot. A query opens pages nearest first
-and uses the stored distances to pass over entries and pages that the triangle inequality
-rules out, without comparing them."""
+points below it, and its entries' distances to the pivot. Many queries go through a tree
+together, each to its nearest page first. The stored distances tell which entries and pages
+the triangle inequality rules out; the others are compared with all queries that still need
+them in one matrix product."""
 
 from __future__ import annotations
 
-import heapq
 import pickle
 from collections.abc import Iterator
 
@@ -24,25 +24,30 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.layout import checkpoint_result
 
-PAGE = 64
+PAGE = 512
 TREE_POINTS = 8192
 QUERY_CHUNK = 1024
 # Most centres that points are grouped around; every task knows them all.
 GROUPS = 256
 # Distances are compared with this relative allowance for rounding.
 SLACK = 1e-9
+# Score of a place for which there is no point.
+NONE = -np.iinfo(np.int64).max
 
 
 class MTree:
     """Pages over the rows of ``vectors`` (whole numbers), whose ids are ``ids``."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        self.ids, self.vectors = ids, vectors
+        self.ids = ids
         squares = np.einsum("ij,ij->i", vectors, vectors).astype(float)
         self.reach = squares.max(initial=0.0)
         self.lifted = np.column_stack([vectors, np.sqrt(self.reach - squares)])
         self.pivot, self.radius, self.below, self.apart = [], [], [], []
         self.root = self.page(np.arange(len(ids)), 0) if len(ids) else None
+        self.pivot, self.radius = np.array(self.pivot), np.array(self.radius)
+        del self.lifted  # only building needs it
+        self.vectors = vectors.astype(np.min_scalar_type(-1 - int(np.abs(vectors).max(initial=0))))  # the smallest that holds all
 
     def distances(self, rows: np.ndarray, pivot: int) -> np.ndarray:
         return np.sqrt(((self.lifted[rows] - self.lifted[pivot]) ** 2).sum(1))
@@ -56,42 +61,68 @@ class MTree:
         self.radius.append(float(away.max()))
         self.below.append((True, rows))
         self.apart.append(away)
-        if len(rows) > PAGE and away.max() > 0:
+        if len(rows) > PAGE:
             pivots = rows[np.linspace(0, len(rows) - 1, min(PAGE, -(-len(rows) // PAGE) + 1)).astype(int)]
             nearest = np.argmin(np.stack([self.distances(rows, p) for p in pivots]), axis=0)
             groups = [(p, rows[nearest == i]) for i, p in enumerate(pivots) if (nearest == i).any()]
-            if len(groups) > 1:
-                pages = [self.page(group, p) for p, group in groups]
-                self.below[number] = (False, np.array(pages))
-                self.apart[number] = self.distances(np.array([p for p, _ in groups]), pivot)
+            if len(groups) == 1:  # the pivots are equal
+                groups = [(pivot, rows[i:i + PAGE]) for i in range(0, len(rows), PAGE)]
+            pages = [self.page(group, p) for p, group in groups]
+            self.below[number] = (False, np.array(pages))
+            self.apart[number] = self.distances(np.array([p for p, _ in groups]), pivot)
         return number
 
-    def search(self, own: int, query: np.ndarray, k: int, least: float = -np.inf) -> list[tuple[int, int]]:
-        """The (score, id) of the ``k`` best points other than ``own``, best first, ties
-        by smaller id. Points that score below ``least`` may be missing."""
-        length = float(query @ query) + self.reach
-        score = lambda rows: self.vectors[rows] @ query
-        away = lambda scores: np.sqrt(np.maximum(length - 2.0 * scores, 0))
-        slack = SLACK * np.sqrt(length)
-        best: list[tuple[int, int]] = []  # (score, -id), worst first
-        limit = known = float(away(least))
-        first = float(away(score(np.array([self.pivot[self.root]]))[0]))
-        todo = [(first - self.radius[self.root], self.root, first)]
-        while todo and todo[0][0] <= limit + slack:
-            _, page, here = heapq.heappop(todo)
+    def search(self, own: np.ndarray, queries: np.ndarray, k: int, least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each query (row) the scores and ids of the ``k`` best points, best first,
+        ties by smaller id; ``own`` holds the id that each query leaves out. Points that
+        score below ``least`` may be missing. Places without a point score ``NONE``."""
+        squares = (queries.astype(float) ** 2).sum(1)
+        lengths = squares + self.reach
+        slack = SLACK * np.sqrt(lengths)
+        # Products of floats are faster, and exact while no sum can exceed 53 bits.
+        kind = float if self.reach * squares.max(initial=0.0) < 2.0 ** 106 else np.int64
+        vectors, queries = self.vectors.astype(kind), queries.astype(kind)
+        scores, ids = np.full((len(queries), k), NONE), np.zeros((len(queries), k), self.ids.dtype)
+        least = least.astype(float)  # from here on what a point must score to be taken
+
+        def away(rows: np.ndarray, scores: np.ndarray) -> np.ndarray:
+            return np.sqrt(np.maximum(lengths[rows, None] - 2.0 * scores, 0))
+
+        def visit(page: int, rows: np.ndarray, here: np.ndarray) -> None:
+            """Search a page for the queries ``rows``, which are ``here`` away from its pivot."""
+            limit = away(rows, least[rows, None])[:, 0] + slack[rows]
+            near = here - self.radius[page] <= limit
+            rows, here, limit = rows[near], here[near, None], limit[near, None]
             leaf, entries = self.below[page]
-            spread = 0 if leaf else np.array([self.radius[e] for e in entries])
-            entries = entries[np.abs(here - self.apart[page]) - spread <= limit + slack]
+            near = np.abs(here - self.apart[page]) - (0 if leaf else self.radius[entries]) <= limit
+            needed = near.any(0)
+            if not needed.any():
+                return
+            entries, near = entries[needed], near[:, needed]
+            found = queries[rows] @ vectors[entries if leaf else self.pivot[entries]].T
             if leaf:
-                for s, i in zip(score(entries).tolist(), self.ids[entries].tolist()):
-                    if i != own and (len(best) < k or (s, -i) > best[0]):
-                        (heapq.heappush if len(best) < k else heapq.heapreplace)(best, (s, -i))
-                if len(best) == k:
-                    limit = min(known, float(away(best[0][0])))
-            elif entries.size:
-                for e, d in zip(entries.tolist(), away(score(np.array([self.pivot[e] for e in entries]))).tolist()):
-                    heapq.heappush(todo, (d - self.radius[e], e, d))
-        return [(s, -i) for s, i in sorted(best, reverse=True)]
+                take(rows, found, self.ids[entries])
+                return
+            distances = away(rows, found)
+            nearest = np.where(near, distances, np.inf).argmin(1)[:, None] == np.arange(len(entries))
+            for turn in near & nearest, near & ~nearest:  # what is found first narrows the rest
+                for i in np.flatnonzero(turn.any(0)):
+                    visit(entries[i], rows[turn[:, i]], distances[turn[:, i], i])
+
+        def take(rows: np.ndarray, found: np.ndarray, those: np.ndarray) -> None:
+            """Keep the best of what these queries have and the points ``those``, scored in ``found``."""
+            good = (found >= least[rows, None]) & (own[rows, None] != those)
+            some = good.any(1)
+            rows, found = rows[some], np.where(good[some], found[some].astype(np.int64), NONE)
+            both = np.hstack([scores[rows], found])
+            names = np.hstack([ids[rows], np.broadcast_to(those, found.shape)])
+            best = np.lexsort((names, -both), axis=1)[:, :k]
+            scores[rows], ids[rows] = np.take_along_axis(both, best, 1), np.take_along_axis(names, best, 1)
+            least[rows] = np.maximum(least[rows], scores[rows, -1])
+
+        every = np.arange(len(queries))
+        visit(self.root, every, away(every, queries @ vectors[self.pivot[self.root], None].T)[:, 0])
+        return scores, ids
 
 
 def groups_in_reach(queries: np.ndarray, least: np.ndarray, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
@@ -159,9 +190,11 @@ def top_k(points: DataFrame, queries: DataFrame, k: int, id_col: str = "vec_id",
             for pages, packed in zip(batch.column("pages"), batch.column("queries")):
                 tree = object.__new__(MTree)
                 tree.__dict__ = pickle.loads(pages.as_py())
-                found = [(i, j, s) for i, q, least in zip(*pickle.loads(packed.as_py())) for s, j in tree.search(int(i), q, k, least)]
-                columns = np.array(found, np.int64).reshape(-1, 3).T
-                yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in columns], ["query_id", "id", "score"])
+                own, vectors, least = pickle.loads(packed.as_py())
+                scores, ids = tree.search(own, vectors, k, least)
+                found = scores > NONE
+                columns = [np.repeat(own, found.sum(1)), ids[found], scores[found]]
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["query_id", "id", "score"])
 
     tree = lambda part: F.shiftleft("group", 32) + part  # trees of a group are numbered from 0
     near = checkpoint_result(points.mapInArrow(grouped, "id long, vector array<long>, group long, away double").withColumn(
