@@ -1,12 +1,15 @@
 """Jobs over devices, running totals and stored offsets, against SQL and their own laws."""
 
 import datetime as dt
-from collections import defaultdict
+import random
+from collections import Counter, defaultdict
+from itertools import pairwise
 
 import pytest
 
 from tests.helpers import assert_same_rows, duck_rows, spark_rows
 from tidewater.operators.activity import ActivityLog
+from tidewater.operators.aggregates import frequent_values
 from tidewater.plans import devices, goods, seeds, streams, topics
 from tidewater.streaming import jobs
 
@@ -49,6 +52,30 @@ def test_large_package_sets_give_the_same_pairs(spark, odd, duck_odd, monkeypatc
     assert_same_rows(got, duck_rows(duck_odd, devices.PACKAGES_INSTALLED_TOGETHER_SQL))
 
 
+def test_moves_of_devices_with_many_and_few_rows(spark, tmp_path):
+    day, rnd = 86_400_000, random.Random(3)
+    rows = [("busy", rnd.randrange(9 * day), rnd.choice("ABC")) for _ in range(1500)]
+    rows += [(f"device {i % 2500}", rnd.choice([None, rnd.randrange(9 * day)]), rnd.choice(["A", "B", " ", "null", None])) for i in range(6000)]
+    rows += rows[::7] + [("busy", None, "C"), (None, 5, "A"), (None, 6, "B")]
+    table = spark.createDataFrame(rows, "aid string, uptime long, country string")
+    table.write.parquet(str(tmp_path / "install_status.parquet"))
+    assert "busy" in {r.aid for r in frequent_values(table, "aid").collect()}
+    seen = defaultdict(set)
+    for aid, uptime, country in rows:
+        if aid is not None and country in {"A", "B", "C"}:
+            seen[aid].add((-1 if uptime is None else uptime, country))
+    moves = Counter((aid, a, b) for aid, steps in seen.items() for (_, a), (t, b) in pairwise(sorted(steps)) if a != b and t >= 0)
+    want = {(a, b): (sum(n for (_, *p), n in moves.items() if p == [a, b]), sum(p == [a, b] for _, *p in moves)) for _, a, b in moves}
+    assert {(r[0], r[1]): (r[2], r[3]) for r in devices.country_moves(spark, str(tmp_path)).collect()} == want
+
+
+def test_frequent_values_are_few_and_complete(spark):
+    rows = spark.range(20_000).selectExpr("CASE WHEN id % 5 = 0 THEN 'often' WHEN id % 7 > 0 THEN CAST(id AS STRING) END AS v").repartition(6)
+    found = [r.v for r in frequent_values(rows, "v", 0.01).collect()]
+    assert "often" in found and None not in found and len(found) == len(set(found)) <= 100
+    assert frequent_values(rows.limit(0), "v").count() == 0
+
+
 def test_partitions_have_one_setup_and_no_gaps(spark, sf001):
     places = defaultdict(list)
     for row in goods.doubled_prices(spark, sf001).collect():

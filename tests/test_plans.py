@@ -2,7 +2,7 @@
 
 import pytest
 
-from tidewater.plans import cells, dictionaries, goods, installs, people, seeds, text_jobs, topics
+from tidewater.plans import cells, devices, dictionaries, goods, installs, people, seeds, text_jobs, topics
 
 PYTHON_OPS = ("ArrowEvalPython", "BatchEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -44,6 +44,11 @@ def test_lookup_sides_are_broadcast(spark, odd, job):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_most_devices_are_sent_once_to_count_their_moves(spark, odd):
+    plan = plan_of(devices.country_moves(spark, odd))
+    assert plan[plan.index("Union"):plan.index("LeftAnti")].count("Exchange ") == 1
+
+
 def test_top_n_is_limited_before_the_shuffle(spark, odd):
     plan = plan_of(installs.top_packages_per_code(spark, odd))
     assert "WindowGroupLimit" in plan

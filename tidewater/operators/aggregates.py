country_moves: send each device's rows once

Symptom: the job shuffled 355 MB for 50 MB of input.
Evidence: all rows were sent to drop repeats, again to join them with each day's last country and again to count moves per device, only so that a device with very many rows is spread over tasks.
Fix: a device's rows now meet in one shuffle, which also serves to count its moves; only devices that Spark's frequent-items aggregate finds with a large share of the rows (at most a thousand, broadcast) are still looked at day by day.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 784 -> 469 s, shuffle 3.74 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 1.11 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 638 -> 504 MB; at 6 GB of input CPU 2908 -> 1369 s, shuffle 22.70 -> 4.48 GB, spill 0.00 -> 0.00 GB, read 4.97 -> 6.65 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 487 -> 437 MB; with hot keys, at 1 GB of input CPU 735 -> 455 s, shuffle 3.75 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 1.11 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 638 -> 504 MB.

@@ -26,6 +26,13 @@ def count_groups(df: DataFrame, cols: list[str], out: str = "n") -> DataFrame:
     return df.select(*cols).distinct().agg(F.count(F.lit(1)).alias(out))
 
 
+def frequent_values(df: DataFrame, col: str, share: float = 0.001) -> DataFrame:
+    """The values that more than ``share`` of the rows hold, null left out, perhaps with
+    some rarer ones. There are at most ``1 / share``, however large the table is."""
+    found = df.where(F.col(col).isNotNull()).select(col).freqItems([col], share)
+    return found.select(F.explode(f"{col}_freqItems").alias(col))
+
+
 def approx_distinct_by(df: DataFrame, keys: list[str], value: str, out: str,
                        log2_slots: int = 14) -> DataFrame:
     """Estimated distinct non-null ``value`` count per key with a HyperLogLog sketch.

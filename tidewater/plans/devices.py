@@ -12,8 +12,10 @@ from tidewater.functions.codec import utf8_bytes
 from tidewater.functions.text import is_blank, normalize_null, prefixed
 from tidewater.functions.time import utc_day_millis
 from tidewater.operators.activity import ActivityLog
+from tidewater.operators.aggregates import frequent_values, group_count
 from tidewater.operators.cells import latest_columns, range_scan
 from tidewater.operators.joins import lookup_left, name_found, observe_matches
+from tidewater.operators.setops import union_all
 from tidewater.operators.together import most_together
 from tidewater.plans.cells import CURRENT_CELLS_SQL, cell_writes
 from tidewater.plans.installs import DICTIONARY_SQL, NORMALIZED_COUNTRY_SQL, catalog_create_load, dictionary, installs
@@ -177,21 +179,34 @@ SELECT d.day, count(DISTINCT aid) FILTER (WHERE s.day = d.day) AS active, count(
 FROM days d JOIN seen s ON s.day <= d.day GROUP BY d.day"""
 
 
+def steps_by_day(rows: DataFrame) -> DataFrame:
+    """Each row with the country before it on the same device, ``from_country``. Rows are
+    looked at by device and day, so that a device with very many rows is dealt over many
+    tasks; a day's first row follows the device's last country of an earlier day."""
+    day = F.coalesce(utc_day_millis("uptime"), F.lit("0001-01-01").cast("date"))  # rows without a time come first
+    rows = rows.withColumn("day", day).distinct().repartition("aid", "day")  # sent once for both uses
+    today, earlier = Window.partitionBy("aid", "day").orderBy("uptime", "country"), Window.partitionBy("aid").orderBy("day")
+    days = rows.groupBy("aid", "day").agg(F.max(F.struct("uptime", "country")).alias("last")).select(
+        "aid", "day", F.lag("last.country").over(earlier).alias("before"))
+    return rows.join(days, ["aid", "day"]).withColumn("from_country", F.coalesce(F.lag("country").over(today), "before")).drop("day", "before")
+
+
 def country_moves(spark: SparkSession, folder: str) -> DataFrame:
     """How often devices turn up in another country than before, by pair of countries:
     ``moves``, and how many ``devices`` made them.
 
-    Rows are looked at by device and day, so that a device with very many rows is dealt over
-    many tasks; a day's first row follows the device's last country of an earlier day."""
+    A device's rows meet in one task, which also counts its moves; only the few devices with
+    a large share of all rows are looked at day by day. A row without a time is no move, but
+    can be where the next one starts."""
     usable = ~is_blank("country") & (F.lower("country") != "null")
-    rows = installs(spark, folder).where(F.col("aid").isNotNull() & usable).select("aid", utc_day_millis("uptime").alias("day"), "uptime", "country").distinct()
-    today, earlier = Window.partitionBy("aid", "day").orderBy("uptime", "country"), Window.partitionBy("aid").orderBy("day")
-    days = rows.groupBy("aid", "day").agg(F.max(F.struct("uptime", "country")).alias("last")).select(
-        "aid", "day", F.lag("last.country").over(earlier).alias("before"))
-    moved = rows.join(days, ["aid", "day"]).select("aid", F.coalesce(F.lag("country").over(today), "before").alias("from_country"),
-                                                   F.col("country").alias("to_country")).where("from_country <> to_country")
+    rows = installs(spark, folder).where(F.col("aid").isNotNull() & usable).select("aid", "uptime", "country")
+    busy = F.broadcast(frequent_values(installs(spark, folder), "aid"))
+    before = F.lag("country").over(Window.partitionBy("aid").orderBy("uptime", "country"))
+    steps = [rows.join(busy, "aid", "left_anti").withColumn("from_country", before), steps_by_day(rows.join(busy, "aid", "left_semi"))]
+    moved = [s.where("uptime IS NOT NULL AND from_country <> country").withColumnRenamed("country", "to_country") for s in steps]
     pairs = ["from_country", "to_country"]
-    return moved.groupBy("aid", *pairs).agg(F.count(F.lit(1)).alias("n")).groupBy(*pairs).agg(F.sum("n").alias("moves"), F.count(F.lit(1)).alias("devices"))
+    counted = union_all(*(group_count(m, ["aid", *pairs]) for m in moved))
+    return counted.groupBy(*pairs).agg(F.sum("n").alias("moves"), F.count(F.lit(1)).alias("devices"))
 
 
 COUNTRY_MOVES_SQL = """
