@@ -69,6 +69,15 @@ def test_moves_of_devices_with_many_and_few_rows(spark, tmp_path):
     assert {(r[0], r[1]): (r[2], r[3]) for r in devices.country_moves(spark, str(tmp_path)).collect()} == want
 
 
+def test_profiles_of_odd_devices_and_row_keys(spark, tmp_path):
+    installs = [("é", "p", 1), ("é", None, 3), ("é", "p", 2), ("", "q", 1), ("none", "q", 1), (None, "q", 9)]
+    cells = [(b"user_" + key, "info", "name", key + b"!", 1) for key in ("é".encode(), b"", b"\xff", b"other")] + [(b"user", "info", "name", b"?", 1)]
+    spark.createDataFrame(installs, "aid string, pkgname string, uptime long").write.parquet(str(tmp_path / "install_status.parquet"))
+    spark.createDataFrame([(bytearray(k), f, q, bytearray(v), n) for k, f, q, v, n in cells], "rowkey binary, family string, qualifier string, value binary, version long").write.parquet(str(tmp_path / "cell_writes.parquet"))
+    got = {tuple(r) for r in devices.device_profiles(spark, str(tmp_path)).collect()}
+    assert got == {("é", 3, 1, 3, "é!", None, None), ("", 1, 1, 1, "!", None, None), ("none", 1, 1, 1, None, None, None)}
+
+
 def test_frequent_values_are_few_and_complete(spark):
     rows = spark.range(20_000).selectExpr("CASE WHEN id % 5 = 0 THEN 'often' WHEN id % 7 > 0 THEN CAST(id AS STRING) END AS v").repartition(6)
     found = [r.v for r in frequent_values(rows, "v", 0.01).collect()]

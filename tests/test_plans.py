@@ -49,6 +49,11 @@ def test_most_devices_are_sent_once_to_count_their_moves(spark, odd):
     assert plan[plan.index("Union"):plan.index("LeftAnti")].count("Exchange ") == 1
 
 
+def test_profiles_join_devices_where_they_were_counted(spark, odd):
+    plan = plan_of(devices.device_profiles(spark, odd))
+    assert "SortMergeJoin" in plan and plan.count("Exchange ") == 3, plan
+
+
 def test_top_n_is_limited_before_the_shuffle(spark, odd):
     plan = plan_of(installs.top_packages_per_code(spark, odd))
     assert "WindowGroupLimit" in plan

@@ -8,8 +8,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.functions.codec import utf8_bytes
-from tidewater.functions.text import is_blank, normalize_null, prefixed
+from tidewater.functions.codec import utf8_text
+from tidewater.functions.text import is_blank, normalize_null
 from tidewater.functions.time import utc_day_millis
 from tidewater.operators.activity import ActivityLog
 from tidewater.operators.aggregates import frequent_values, group_count
@@ -60,15 +60,16 @@ def device_profiles(spark: SparkSession, folder: str) -> DataFrame:
     the row key ``user_<aid>``; nulls where nothing is stored.
 
     Installs are counted per device and package first, so a device with very many rows
-    leaves each task as a few. Only profile cells are read from the write log."""
+    leaves each task as a few. Only profile cells are read from the write log; they are
+    gathered by the device in their row key, so that the join sends neither side again."""
     per_package = installs(spark, folder).where(F.col("aid").isNotNull()).groupBy("aid", "pkgname").agg(
         F.count(F.lit(1)).alias("n"), F.max("uptime").alias("seen"))
     devices = per_package.groupBy("aid").agg(
         F.sum("n").alias("installs"), F.count("pkgname").alias("packages"), F.max("seen").alias("last_seen"))
     stored = range_scan(cell_writes(spark, folder), "info", b"user_", b"user`")
-    profiles = latest_columns(stored, "info", {"name": "string", "country": "string", "age": "int"})
-    keyed = devices.withColumn("rowkey", utf8_bytes(prefixed("user_", "aid")))
-    return keyed.join(profiles, "rowkey", "left").drop("rowkey")
+    by_device = stored.withColumn("rowkey", utf8_text(F.substr("rowkey", F.lit(len("user_") + 1)))).where(F.col("rowkey").isNotNull())
+    profiles = latest_columns(by_device, "info", {"name": "string", "country": "string", "age": "int"})
+    return devices.join(profiles.withColumnRenamed("rowkey", "aid"), "aid", "left")
 
 
 DEVICE_PROFILES_SQL = f"""
