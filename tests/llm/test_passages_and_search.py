@@ -118,6 +118,13 @@ def test_top_k(spark, monkeypatch):
     assert nearest.top_k(points.limit(0), points, k=5).count() == 0
 
 
+def test_vectors_of_other_lengths(spark):
+    points = spark.createDataFrame([(1, [2]), (2, [1, 3]), (3, [0, 4])], "vec_id long, vector array<long>")
+    queries = spark.createDataFrame([(7, [1, 1, 9, 9]), (8, [1])], "vec_id long, vector array<long>")
+    got = sorted(map(tuple, nearest.top_k(points, queries, k=2).collect()))
+    assert got == [(7, 1, 2, 4), (7, 2, 3, 4), (8, 1, 1, 2), (8, 2, 2, 1)]
+
+
 @pytest.mark.parametrize("largest, kinds", [(9, 4000), (2 ** 30, 4000), (9, 3)])
 def test_many_queries_search_a_tree_at_once(largest, kinds):
     rnd = np.random.default_rng(3)

nearest_embeddings: prepare the vectors fewer times

Symptom: once the search itself was cheap, most of the CPU time went into reading and converting vectors.
Evidence: the table was read six times, each time computing every vector anew (307692 rows read for 51282 vectors), and Python converted vectors one by one.
Fix: points are counted while centres are drawn, queries are saved with their first tree, and a batch of vectors is converted as a whole.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 278 -> 162 s, shuffle 0.09 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.08 GB, longest task 15 -> 3 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 8724 -> 374 s, shuffle 1.25 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 0.77 GB, longest task 699 -> 10 s, peak JVM execution memory of a task 235 -> 139 MB; with hot keys, at 0.6 GB of input CPU 260 -> 137 s, shuffle 0.07 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.07 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -19,7 +19,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.layout import checkpoint_result
@@ -145,17 +146,19 @@ def top_k(points: DataFrame, queries: DataFrame, k: int, id_col: str = "vec_id",
     usable = lambda df: df.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<long>").alias("vector")).where(
         F.forall("vector", lambda x: x.isNotNull()) & (F.size("vector") > 0))
     points, queries = usable(points), usable(queries).distinct()
-    n, width = points.agg(F.count(F.lit(1)), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
-    chunks = max(1, -(-queries.count() // QUERY_CHUNK))
+    seen = Observation()  # counts the points while centres are drawn from them
+    drawn = points.observe(seen, F.count(F.lit(1)).alias("points"), F.coalesce(F.max(F.size("vector")), F.lit(1)).alias("width")).orderBy(
+        F.xxhash64("id"), "vector").limit(GROUPS).select("vector").toArrow()
+    n, width = seen.get["points"], seen.get["width"]
 
     def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        vectors = pc.list_slice(vectors, 0, width)
         made = np.zeros((len(vectors), width), np.int64)
-        for row, vector in zip(made, vectors):
-            row[:len(vector)] = vector.values.to_numpy()[:width]
+        held = np.arange(width) < pc.list_value_length(vectors).to_numpy(zero_copy_only=False)[:, None]
+        made[held] = pc.list_flatten(vectors).to_numpy(zero_copy_only=False)
         return made
 
-    drawn = points.orderBy(F.xxhash64("id"), "vector").limit(max(1, min(GROUPS, -(-n // TREE_POINTS)))).select("vector").toArrow()
-    centres = np.unique(matrix(drawn.column("vector")), axis=0).astype(float)
+    centres = np.unique(matrix(drawn.column("vector")[:max(1, -(-n // TREE_POINTS))]), axis=0).astype(float)
 
     def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -213,8 +216,9 @@ def top_k(points: DataFrame, queries: DataFrame, k: int, id_col: str = "vec_id",
         return blocks.join(built, "tree").select("pages", "queries").mapInArrow(search, "query_id long, id long, score long")
 
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
-    home = queries.mapInArrow(likeliest, "id long, vector array<long>, group long").join(sizes, "group").select(
-        "id", "vector", tree(F.pmod(F.xxhash64("id"), "trees")).alias("home"))
+    home = checkpoint_result(queries.mapInArrow(likeliest, "id long, vector array<long>, group long").join(sizes, "group").select(
+        "id", "vector", tree(F.pmod(F.xxhash64("id"), "trees")).alias("home")))
+    chunks = max(1, -(-home.count() // QUERY_CHUNK))
     first = checkpoint_result(searched(home.withColumns({"tree": F.col("home"), "least": F.lit(float("-inf"))})))
     reached = first.withColumn("rank", place).where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").cast("double").alias("least"))
     known = home.join(reached, "id", "left").fillna(float("-inf"), "least")
