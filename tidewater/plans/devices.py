country_moves: sort moves instead of holding them in memory

Symptom: with a device's rows in one place, the last stage needed more memory in a task than any stage did when rows were sent several times (89 against 69 MB, with a fifth of the rows on one device).
Evidence: two hash tables held every device's pairs of countries beside the sorted rows.
Fix: a device's first move between two countries is found by sorting, which can spill, so only pairs of countries are held.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 784 -> 469 s, shuffle 3.74 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 1.11 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 638 -> 504 MB; at 6 GB of input CPU 2908 -> 1369 s, shuffle 22.70 -> 4.48 GB, spill 0.00 -> 0.00 GB, read 4.97 -> 6.65 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 487 -> 437 MB; with hot keys, at 1 GB of input CPU 735 -> 455 s, shuffle 3.75 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 1.11 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 638 -> 504 MB.

@@ -203,11 +203,12 @@ def country_moves(spark: SparkSession, folder: str) -> DataFrame:
     rows = installs(spark, folder).where(F.col("aid").isNotNull() & usable).select("aid", "uptime", "country")
     busy = F.broadcast(frequent_values(installs(spark, folder), "aid"))
     before = F.lag("country").over(Window.partitionBy("aid").orderBy("uptime", "country"))
-    steps = [rows.join(busy, "aid", "left_anti").withColumn("from_country", before), steps_by_day(rows.join(busy, "aid", "left_semi"))]
-    moved = [s.where("uptime IS NOT NULL AND from_country <> country").withColumnRenamed("country", "to_country") for s in steps]
+    moved = lambda steps: steps.where("uptime IS NOT NULL AND from_country <> country").withColumnRenamed("country", "to_country")
     pairs = ["from_country", "to_country"]
-    counted = union_all(*(group_count(m, ["aid", *pairs]) for m in moved))
-    return counted.groupBy(*pairs).agg(F.sum("n").alias("moves"), F.count(F.lit(1)).alias("devices"))
+    nth = F.row_number().over(Window.partitionBy("aid", *pairs).orderBy("uptime"))  # sorts rather than hold every device's moves
+    usual = moved(rows.join(busy, "aid", "left_anti").withColumn("from_country", before)).select(*pairs, F.lit(1).alias("n"), (nth == 1).cast("int").alias("first"))
+    often = group_count(moved(steps_by_day(rows.join(busy, "aid", "left_semi"))), ["aid", *pairs]).select(*pairs, "n", F.lit(1).alias("first"))
+    return union_all(usual, often).groupBy(*pairs).agg(F.sum("n").alias("moves"), F.sum("first").alias("devices"))
 
 
 COUNTRY_MOVES_SQL = """
